@@ -14,14 +14,19 @@ WHITESPACE_CLASS = (
     "[\\t\\n\\x0b\\x0c\\r\\x1c-\\x1f \\x85\\xa0\\u1680\\u2000-\\u200a"
     "\\u2028\\u2029\\u202f\\u205f\\u3000]"
 )
-EDGE_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"
+# The same characters as a plain set, for trimming without a regular expression.
+WHITESPACE_CHARS = (
+    "\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 MISSING_TEXT_LABEL = "NAN"
 
 
 def strip_edges(c: Column) -> Column:
     """Remove leading and trailing whitespace; inner runs stay."""
-    return F.regexp_replace(c, EDGE_WHITESPACE, "")
+    return F.btrim(c, F.lit(WHITESPACE_CHARS))
 
 
 def normalize_text(raw: Column | str, missing_label: str = MISSING_TEXT_LABEL) -> Column:

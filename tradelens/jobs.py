@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import enrich, metrics, rankings
+from tradelens.operators import enrich, metrics, rankings, trends
 from tradelens.sources.tables import lines as _lines
 
 
@@ -99,3 +99,47 @@ def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def value_share_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return rankings.value_share_by_dimension(_lines(spark, data_dir))
+
+
+def monthly_trend_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_trend_filled(_lines(spark, data_dir))
+
+
+def annual_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.annual_category_share(_lines(spark, data_dir))
+
+
+def ytd_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.ytd_value(_lines(spark, data_dir))
+
+
+def monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_change(_lines(spark, data_dir))
+
+
+def monthly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.monthly_timeline(_lines(spark, data_dir))
+
+
+def importer_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.importer_yoy_growth(_lines(spark, data_dir))
+
+
+def country_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.country_yoy_growth(_lines(spark, data_dir))
+
+
+def importer_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.importer_rank_by_year(_lines(spark, data_dir))
+
+
+def new_importers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.new_importers_by_year(_lines(spark, data_dir))
+
+
+def importer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.importer_retention(_lines(spark, data_dir))
+
+
+def importer_hhi_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.importer_hhi_by_year(_lines(spark, data_dir))

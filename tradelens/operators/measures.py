@@ -35,16 +35,18 @@ def derive(lines: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     The derived columns are pure expressions of one row, so they stay in the
     same whole-stage-generated code as the scan and need no shuffle.
     """
-    normalized = normalize_text(F.col("product_raw"))
-    return lines.withColumns(
+    # Normalize once in its own projection; the rule CASE then tests the stored
+    # text instead of re-evaluating the normalization in every branch.
+    normed = lines.withColumn("_normalized", normalize_text(F.col("product_raw")))
+    return normed.withColumns(
         {
             "year": full_year("year_raw"),
             "period": period_key(full_year("year_raw"), F.col("month")),
             "category": tariff_category("tariff_code"),
             "product_type": product_type("tariff_code"),
-            "product": classify(normalized, rules),
+            "product": classify(F.col("_normalized"), rules),
         }
-    )
+    ).drop("_normalized")
 
 
 def prepared(lines: DataFrame, rules=DEFAULT_RULES) -> DataFrame:

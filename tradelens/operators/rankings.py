@@ -18,15 +18,19 @@ from tradelens.operators.oracle_sql import LINES_CTE
 
 
 def top_groups(frame: DataFrame, keys: dict[str, Column | str], n: int,
-               extra: dict[str, Column] | None = None) -> DataFrame:
+               extra: dict[str, Column] | None = None, never_missing: tuple[str, ...] = ()) -> DataFrame:
     """Keep the n groups of greatest value; rows with any missing key join no group.
 
     ``frame`` holds cleaned lines. Output: the keys, value, ops, any extra
-    aggregates, and rank 1..n.
+    aggregates, and rank 1..n. Keys listed in ``never_missing`` are derived
+    columns that are never null and need no filter.
     """
     cols = {name: (F.col(c) if isinstance(c, str) else c) for name, c in keys.items()}
     names = list(cols)
-    grouped = frame.withColumns(cols).dropna(subset=names)
+    nullable = [k for k in names if k not in never_missing]
+    grouped = frame.withColumns(cols)
+    if nullable:
+        grouped = grouped.dropna(subset=nullable)
     aggs = [value_sum("fob_usd").alias("value"), ops_count("doc_no").alias("ops")]
     aggs += [agg.alias(name) for name, agg in (extra or {}).items()]
     agg = grouped.groupBy(*names).agg(*aggs)
@@ -59,7 +63,8 @@ def top_importers(lines: DataFrame, n: int = 20) -> DataFrame:
 
 
 def top_products(lines: DataFrame, n: int = 20) -> DataFrame:
-    return top_groups(prepared(lines), {"product": "product", "category": "category"}, n).select(
+    return top_groups(prepared(lines), {"product": "product", "category": "category"}, n,
+                      never_missing=("product", "category")).select(
         "product", "category", "value", "ops", "rank")
 
 
