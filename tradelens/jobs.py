@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import enrich, metrics, rankings, trends
+from tradelens.operators import enrich, metrics, parties, products, quality, rankings, trends
+from tradelens.sources.tables import EXPORTS, PRODUCT_RULES, SECONDARY_LINES, TARIFF_SCHEDULE, read_table
 from tradelens.sources.tables import lines as _lines
 
 
@@ -143,3 +144,92 @@ def importer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def importer_hhi_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.importer_hhi_by_year(_lines(spark, data_dir))
+
+
+def value_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.value_cube(_lines(spark, data_dir))
+
+
+def normalize_product_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.normalize_product_text(_lines(spark, data_dir))
+
+
+def classify_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.classify_product(_lines(spark, data_dir))
+
+
+def product_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.product_rule_hits(_lines(spark, data_dir))
+
+
+def unclassified_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.unclassified_descriptions(_lines(spark, data_dir))
+
+
+def unit_value_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.unit_value_by_product(_lines(spark, data_dir))
+
+
+def unit_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return products.unit_value_outliers(_lines(spark, data_dir))
+
+
+def importer_supplier_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parties.importer_supplier_pairs(_lines(spark, data_dir))
+
+
+def importer_multi_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parties.importer_multi_address(_lines(spark, data_dir))
+
+
+def importer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parties.importer_name_clusters(_lines(spark, data_dir))
+
+
+def office_origin_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parties.office_origin_flows(_lines(spark, data_dir))
+
+
+def declaration_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parties.declaration_rollup(_lines(spark, data_dir))
+
+
+def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_lines_report(_lines(spark, data_dir))
+
+
+def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.load_profile(_lines(spark, data_dir))
+
+
+def fx_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.fx_consistency_report(_lines(spark, data_dir))
+
+
+def tariff_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.tariff_coverage(_lines(spark, data_dir))
+
+
+def importer_directory(spark: SparkSession, data_dir: str, search: str = "mar") -> DataFrame:
+    return parties.importer_directory(_lines(spark, data_dir), search)
+
+
+def classify_with_rule_table(spark: SparkSession, data_dir: str, rule_set: str = "bebidas_v2") -> DataFrame:
+    return products.classify_with_rule_table(
+        _lines(spark, data_dir), read_table(spark, data_dir, PRODUCT_RULES), rule_set)
+
+
+def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.late_lines_report(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
+
+
+def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.line_quality_report(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
+
+
+def unknown_tariff_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unknown_tariff_codes(_lines(spark, data_dir), read_table(spark, data_dir, TARIFF_SCHEDULE))
+
+
+def export_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.export_overlap_report(read_table(spark, data_dir, SECONDARY_LINES), _lines(spark, data_dir))

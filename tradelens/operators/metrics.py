@@ -196,3 +196,22 @@ p AS (SELECT year, v, LAG(v) OVER (ORDER BY year) AS pv FROM t)
 SELECT year, CAST(round_even(v * 100, 0) / 100 AS DOUBLE) AS value,
        CAST(CASE WHEN pv IS NULL OR pv = 0 THEN NULL ELSE round_even((v / pv - 1) * 100 * 100, 0) / 100 END AS DOUBLE) AS growth
 FROM p"""
+
+
+def value_cube(lines: DataFrame) -> DataFrame:
+    """Value and operations for every subset of (year, category, country), with subtotals.
+
+    ``cube`` expands each line into the 8 grouping sets before the partial
+    aggregate, so one scan and one shuffle produce every subtotal. Lines with a
+    missing year or country are left out, so a null key always means "all".
+    """
+    c = with_year_category(lines).where(F.col("year").isNotNull() & F.col("origin_country").isNotNull())
+    return c.cube("year", "category", F.col("origin_country").alias("country")).agg(
+        value_sum("fob_usd").alias("value"), ops_count("doc_no").alias("ops"))
+
+
+VALUE_CUBE_SQL = f"""WITH {LINES_CTE}
+SELECT year, category, origin_country AS country, CAST(COALESCE(SUM(fob_usd), 0) AS DOUBLE) AS value,
+       CAST(COUNT(doc_no) AS BIGINT) AS ops
+FROM lines WHERE year IS NOT NULL AND origin_country IS NOT NULL
+GROUP BY CUBE (year, category, origin_country)"""

@@ -29,9 +29,18 @@ CLEAN_SELECT = ",\n  ".join(
                           "importer_city", "customs_office", "supplier_name")]
 )
 
-NORMALIZED_SQL = (
-    "CASE WHEN product_raw IS NULL THEN 'NAN' ELSE "
-    f"regexp_replace(regexp_replace(upper(product_raw), '^{WS_SQL}+', ''), '{WS_SQL}+$', '') END"
+def strip_upper_sql(c: str) -> str:
+    """Upper-cased text with edge whitespace removed."""
+    return f"regexp_replace(regexp_replace(upper({c}), '^{WS_SQL}+', ''), '{WS_SQL}+$', '')"
+
+
+# Normalized description of an already cleaned product_raw (tokens are null).
+NORMALIZED_SQL = f"CASE WHEN product_raw IS NULL THEN 'NAN' ELSE {strip_upper_sql('product_raw')} END"
+
+# Normalized description of a stored product_raw (tokens still present).
+RAW_NORMALIZED_SQL = (
+    f"CASE WHEN product_raw IS NULL OR product_raw IN ({TOKENS_SQL}) THEN 'NAN' "
+    f"ELSE {strip_upper_sql('product_raw')} END"
 )
 
 RULE_SQL = """CASE
