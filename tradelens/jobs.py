@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import enrich, metrics, parties, products, quality, rankings, trends
-from tradelens.sources.tables import EXPORTS, PRODUCT_RULES, SECONDARY_LINES, TARIFF_SCHEDULE, read_table
+from tradelens.plans import bundle, publish, refresh, upsert
+from tradelens.session import scratch_path
+from tradelens.sources import xlsx
+from tradelens.sources.tables import EXPORTS, PRODUCT_RULES, SECONDARY_LINES, TARIFF_SCHEDULE, WORKBOOKS, read_table
 from tradelens.sources.tables import lines as _lines
 
 
@@ -233,3 +236,36 @@ def unknown_tariff_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.export_overlap_report(read_table(spark, data_dir, SECONDARY_LINES), _lines(spark, data_dir))
+
+
+def _decoded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return xlsx.decode_workbooks(read_table(spark, data_dir, WORKBOOKS))
+
+
+def workbook_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return xlsx.workbook_check(_decoded_workbooks(spark, data_dir))
+
+
+def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return xlsx.workbook_rows(_decoded_workbooks(spark, data_dir))
+
+
+def declaration_report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh from pending primary workbooks; publishes under ``out_dir`` (default: a new shared folder)."""
+    out = out_dir or scratch_path(spark, "report")
+    facts, _, _ = refresh.declaration_report_refresh(
+        read_table(spark, data_dir, WORKBOOKS), read_table(spark, data_dir, EXPORTS), out)
+    return facts
+
+
+def publish_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    out = out_dir or scratch_path(spark, "publication")
+    return publish.publish_layers(_lines(spark, data_dir), out)
+
+
+def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bundle.report_bundle(_lines(spark, data_dir))
+
+
+def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    return upsert.current_rows(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
