@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import enrich, metrics, parties, products, quality, rankings, trends
+from tradelens.operators import approx, enrich, metrics, models, network, parties, products, quality, rankings, trends
 from tradelens.plans import bundle, publish, refresh, upsert
 from tradelens.session import scratch_path
 from tradelens.sources import xlsx
@@ -269,3 +269,31 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert.current_rows(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
+
+
+def approx_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_distinct_parties(_lines(spark, data_dir))
+
+
+def approx_unit_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_unit_value_quantiles(_lines(spark, data_dir))
+
+
+def approx_top_importers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_top_importers(_lines(spark, data_dir))
+
+
+def trade_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    return network.trade_network_components(_lines(spark, data_dir))
+
+
+def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_category_model(_lines(spark, data_dir))
+
+
+def product_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.product_label_model(_lines(spark, data_dir))
+
+
+def monthly_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.monthly_value_forecast(_lines(spark, data_dir))
