@@ -13,6 +13,9 @@ from tradelens.operators import approx, enrich, metrics, models, network, partie
 from tradelens.plans import bundle, publish, refresh, upsert
 from tradelens.session import scratch_path
 from tradelens.sources import xlsx
+from tradelens.streaming import jobs as streams
+from tradelens.streaming.sources import parquet_stream
+from tradelens.sources.tables import LINES, table_path
 from tradelens.sources.tables import EXPORTS, PRODUCT_RULES, SECONDARY_LINES, TARIFF_SCHEDULE, WORKBOOKS, read_table
 from tradelens.sources.tables import lines as _lines
 
@@ -297,3 +300,34 @@ def product_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.monthly_value_forecast(_lines(spark, data_dir))
+
+
+def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parquet_stream(spark, table_path(data_dir, LINES), max_files_per_trigger=1)
+
+
+def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the streaming monthly trend over the stored lines until caught up; return its snapshot."""
+    root = scratch_path(spark, "stream-monthly-trend")
+    streams.start_monthly_trend(_line_stream(spark, data_dir), f"{root}/store", f"{root}/checkpoint")
+    return streams.read_monthly_trend(spark, f"{root}/store")
+
+
+def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-kpi")
+    streams.start_kpi_summary(_line_stream(spark, data_dir), f"{root}/store", f"{root}/checkpoint")
+    return streams.read_kpi_summary(spark, f"{root}/store")
+
+
+def stream_late_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-late-alerts")
+    streams.start_late_line_alerts(_line_stream(spark, data_dir), read_table(spark, data_dir, EXPORTS),
+                                   f"{root}/alerts", f"{root}/checkpoint")
+    return streams.read_late_line_alerts(spark, f"{root}/alerts")
+
+
+def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = scratch_path(spark, "stream-workbooks")
+    wb = parquet_stream(spark, table_path(data_dir, WORKBOOKS), max_files_per_trigger=1)
+    streams.start_workbook_ingest(wb, f"{root}/store", f"{root}/checkpoint")
+    return streams.read_ingested_lines(spark, f"{root}/store")

@@ -31,7 +31,7 @@ def duplicate_lines_report(lines: DataFrame) -> DataFrame:
         .where(F.col("copies") >= 2)
 
 
-def _period_from_index(exports: DataFrame) -> DataFrame:
+def period_from_index(exports: DataFrame) -> DataFrame:
     return exports.select(
         "export_id", "period_from",
         (F.year("period_from") * 12 + F.month("period_from")).alias("from_idx"))
@@ -42,7 +42,7 @@ def late_lines_report(lines: DataFrame, exports: DataFrame) -> DataFrame:
     c = lines.select("export_id", "row_no", full_year("year_raw").alias("year"), "month") \
         .where(F.col("year").isNotNull() & F.col("month").isNotNull())
     c = c.withColumn("m_idx", month_index("year", "month"))
-    joined = c.join(_period_from_index(exports), "export_id")
+    joined = c.join(period_from_index(exports), "export_id")
     late = joined.where(F.col("m_idx") < F.col("from_idx")).dropDuplicates(["export_id", "row_no"])
     return late.select(
         "export_id", "row_no", period_key("year", "month").alias("period"), "period_from",
@@ -67,7 +67,7 @@ def line_quality_report(lines: DataFrame, exports: DataFrame) -> DataFrame:
     # Late rows: pre-aggregate lines per (export, month) before meeting the exports table.
     months = c.select("export_id", month_index(full_year("year_raw"), F.col("month")).alias("m_idx")) \
         .where(F.col("m_idx").isNotNull()).groupBy("export_id", "m_idx").agg(F.count(F.lit(1)).alias("n"))
-    late = months.join(_period_from_index(exports), "export_id").groupBy("export_id").agg(
+    late = months.join(period_from_index(exports), "export_id").groupBy("export_id").agg(
         F.coalesce(F.sum(F.when(F.col("m_idx") < F.col("from_idx"), F.col("n"))), F.lit(0)).cast("long")
         .alias("late_rows"))
     known = exports.select("export_id", F.lit(True).alias("_known"))
