@@ -3,11 +3,15 @@
 import pytest
 
 from tests.conftest import assert_same_rows, duck_views
-from tradelens.operators import metrics, parties, products, quality, rankings, trends
+from tradelens.operators import enrich, metrics, parties, products, quality, rankings, trends
 from tradelens.plans import upsert
 from tradelens.sources.tables import EXPORTS, SECONDARY_LINES, TARIFF_SCHEDULE, lines, read_table
 
 LINE_JOBS = {
+    "conform_lines": (enrich.conform_lines, enrich.CONFORM_LINES_SQL),
+    "enrich_lines": (enrich.enrich_lines, enrich.ENRICH_LINES_SQL),
+    "fact_table": (enrich.fact_table, enrich.FACT_TABLE_SQL),
+    "fact_explorer": (enrich.fact_explorer, enrich.FACT_EXPLORER_SQL),
     "grand_totals": (metrics.grand_totals, metrics.GRAND_TOTALS_SQL),
     "category_totals": (metrics.category_totals, metrics.CATEGORY_TOTALS_SQL),
     "distinct_parties": (metrics.distinct_parties, metrics.DISTINCT_PARTIES_SQL),

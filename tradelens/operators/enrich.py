@@ -109,3 +109,58 @@ def fact_explorer(lines: DataFrame, filters: dict | None = None) -> DataFrame:
     for name, value in filters.items():
         facts = facts.where(F.col(name) == F.lit(value)) if value is not None else facts.where(F.lit(False))
     return facts
+
+
+def _conform_sql() -> str:
+    from tradelens.operators.oracle_sql import TOKENS_SQL
+
+    def text(c):
+        return f"CASE WHEN {c} IN ({TOKENS_SQL}) THEN NULL ELSE {c} END AS {c}"
+
+    def amount(c):
+        return f"CAST(CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS DECIMAL(18,4)) AS {c}"
+
+    cols = []
+    for name in LINE_COLUMNS:
+        cols.append(text(name) if name in TEXT_COLUMNS else amount(name) if name in AMOUNT_COLUMNS else name)
+    return "SELECT " + ",\n  ".join(cols) + "\nFROM customs_lines"
+
+
+CONFORM_LINES_SQL = _conform_sql()
+
+
+def _enrich_sql() -> str:
+    from tradelens.operators.oracle_sql import CATEGORY_SQL, PRODUCT_TYPE_SQL, RAW_NORMALIZED_SQL, RULE_SQL
+    return f"""WITH n AS (
+  SELECT *, {RAW_NORMALIZED_SQL} AS norm,
+         CAST(CASE WHEN year_raw < 100 THEN year_raw + 2000 ELSE year_raw END AS INTEGER) AS year
+  FROM customs_lines),
+r AS (SELECT *, {RULE_SQL} AS rule FROM n)
+SELECT {", ".join("r." + c for c in LINE_COLUMNS)}, r.year,
+  CASE WHEN r.year IS NOT NULL AND r.month IS NOT NULL THEN printf('%d-%02d', r.year, r.month) END AS period,
+  {CATEGORY_SQL} AS category, {PRODUCT_TYPE_SQL} AS product_type,
+  COALESCE(l.label, substring(r.norm, 1, 50)) AS product
+FROM r LEFT JOIN (VALUES (1, 'APERITIVO APEROL'), (2, 'SANGRIA KIRKLAND'), (3, 'MIMOSA KIRKLAND'),
+  (4, 'BEBIDA JINRO (SOJU)'), (5, 'FERMENTADA DE MANZANA'), (6, 'BEBIDA BASE MALTA'), (7, 'SANGRIA'),
+  (8, 'TEQUILA'), (9, 'SAKE / VINO ARROZ'), (10, 'SIDRA'), (11, 'WHISKY CHIVAS REGAL'),
+  (12, 'BEBIDA STELLA ROSA'), (13, 'FERMENTADA ESPUMOSA VERDI'), (14, 'MOSCATO'),
+  (15, 'APERITIVO (OTROS)'), (16, 'ALCOHOL ETILICO'), (17, 'AGUARDIENTE')) AS l(rule, label) ON l.rule = r.rule"""
+
+
+ENRICH_LINES_SQL = _enrich_sql()
+
+
+def _fact_sql(where: str = "") -> str:
+    from tradelens.operators.oracle_sql import LINES_CTE
+    return f"""WITH {LINES_CTE}
+SELECT year AS anio, month AS mes, period AS fecha, category AS categoria, product_type AS tipo_producto,
+       product AS producto, importer AS importador, importer_state AS estado, customs_office AS aduana,
+       origin_country AS pais_origen, supplier_name AS proveedor, fob_usd, fob_mxn, fx_rate AS tasa_cambio,
+       quantity AS cantidad_litros, doc_no AS nro_doc
+FROM dated{where}"""
+
+
+FACT_TABLE_SQL = _fact_sql()
+FACT_EXPLORER_SQL = _fact_sql(
+    "\nWHERE year = 2022 AND category = 'Fermentadas (22.06)' AND origin_country = 'ITALIA'"
+    " AND importer_state = 'NUEVO LEON'")

@@ -8,6 +8,11 @@ tasks. Each task numbers its rows within its part of the group, a small table
 of per-part counts gives each part its starting offset, and the position is
 offset plus local number. Every task's work is bounded by its range
 partition; the offset table has at most one row per (partition, group).
+
+The range-partitioned rows are checkpointed to the shared folder before use.
+Both the local numbering and the per-part counts read that one copy; range
+bounds come from sampling, so recomputing the partitioning for each consumer
+could place a row in different parts and lose it in the join.
 """
 
 from __future__ import annotations
@@ -15,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.session import shared_dir
+
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column],
               pos_col: str = "pos", partitions: int | None = None) -> DataFrame:
@@ -27,7 +34,8 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column],
     spark = df.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
-    ranged = df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id())
+    shared_dir(spark)
+    ranged = df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
     local_w = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(local_w) - 1)
     counts = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
