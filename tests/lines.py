@@ -1,6 +1,6 @@
 """Helpers that build small customs-line tables for tests."""
 
-from tradelens.plans.upsert import LINE_SCHEMA
+from tradelens.sources.tables import LINE_SCHEMA
 
 
 def make_lines(spark, rows):

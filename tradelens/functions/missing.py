@@ -34,15 +34,42 @@ LINE_COLUMNS = (
 DATA_COLUMNS = LINE_COLUMNS[2:]
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+TOKENS_SQL = ", ".join(sql_string(t) for t in MISSING_TOKENS)
+
+
+def present_text_sql(name: str) -> str:
+    q = ident(name)
+    return f"CASE WHEN NOT ({q} IN ({TOKENS_SQL})) THEN {q} END"
+
+
+def present_amount_sql(name: str) -> str:
+    q = ident(name)
+    return f"CASE WHEN NOT isnan({q}) THEN {q} END"
+
+
+# Expressions are built as SQL text where possible: one parser call instead of
+# a remote call per literal keeps job construction on the driver cheap.
+
 def present_text(c: Column | str) -> Column:
     """The text, or null when it is null or a missing-value token."""
-    c = F.col(c) if isinstance(c, str) else c
+    if isinstance(c, str):
+        return F.expr(present_text_sql(c))
     return F.when(~c.isin(*MISSING_TOKENS), c)
 
 
 def present_amount(c: Column | str) -> Column:
     """The number, or null when it is null or NaN."""
-    c = F.col(c) if isinstance(c, str) else c
+    if isinstance(c, str):
+        return F.expr(present_amount_sql(c))
     return F.when(~F.isnan(c), c)
 
 
@@ -52,12 +79,12 @@ def clean_lines(lines: DataFrame) -> DataFrame:
     A pure projection: Catalyst prunes the columns a later step does not use,
     so a job that needs three columns still reads three columns.
     """
-    cols = []
+    exprs = []
     for name in lines.columns:
         if name in TEXT_COLUMNS:
-            cols.append(present_text(name).alias(name))
+            exprs.append(f"{present_text_sql(name)} AS {ident(name)}")
         elif name in AMOUNT_COLUMNS:
-            cols.append(present_amount(name).alias(name))
+            exprs.append(f"{present_amount_sql(name)} AS {ident(name)}")
         else:
-            cols.append(F.col(name))
-    return lines.select(*cols)
+            exprs.append(ident(name))
+    return lines.selectExpr(*exprs)

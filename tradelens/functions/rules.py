@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tradelens.functions.missing import ident, sql_string
+
 LABEL_LENGTH = 50
 NO_RULE_LABEL = "SIN REGLA"
 
@@ -60,9 +62,31 @@ def rule_condition(text: Column, rule: ProductRule) -> Column:
     return cond
 
 
+def rule_condition_sql(q: str, rule: ProductRule) -> str:
+    parts = [f"contains({q}, {sql_string(w)})" for w in rule.all_of]
+    if rule.any_of:
+        parts.append("(" + " OR ".join(f"contains({q}, {sql_string(w)})" for w in rule.any_of) + ")")
+    return " AND ".join(parts) if parts else "true"
+
+
+def first_rule_sql(name: str, rules=DEFAULT_RULES, value: str = "number") -> str:
+    q = ident(name)
+    if not rules:
+        return "CAST(NULL AS INT)" if value == "number" else "CAST(NULL AS STRING)"
+    branches = " ".join(
+        f"WHEN {rule_condition_sql(q, r)} THEN {r.number if value == 'number' else sql_string(r.label)}"
+        for r in rules)
+    return f"CASE {branches} END"
+
+
 def first_rule(text: Column | str, rules=DEFAULT_RULES, value: str = "number") -> Column:
-    """Number (or label, with value='label') of the first rule that fires; null if none."""
-    t = F.col(text) if isinstance(text, str) else text
+    """Number (or label, with value='label') of the first rule that fires; null if none.
+
+    Pass a column name to get one compiled SQL expression.
+    """
+    if isinstance(text, str):
+        return F.expr(first_rule_sql(text, rules, value))
+    t = text
     expr = None
     for rule in rules:
         out = F.lit(rule.number) if value == "number" else F.lit(rule.label)
@@ -75,8 +99,9 @@ def first_rule(text: Column | str, rules=DEFAULT_RULES, value: str = "number") -
 
 def classify(text: Column | str, rules=DEFAULT_RULES, width: int = LABEL_LENGTH) -> Column:
     """Label of the first rule that fires, else the first ``width`` characters of the text."""
-    t = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(first_rule(t, rules, value="label"), F.substring(t, 1, width))
+    if isinstance(text, str):
+        return F.expr(f"coalesce({first_rule_sql(text, rules, 'label')}, substring({ident(text)}, 1, {width}))")
+    return F.coalesce(first_rule(text, rules, value="label"), F.substring(text, 1, width))
 
 
 def rules_from_rows(rows) -> tuple[ProductRule, ...]:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradelens.functions.missing import MISSING_TOKENS
+from tradelens.functions.missing import MISSING_TOKENS, TOKENS_SQL, ident
 
 # Every character Unicode-aware text tools treat as whitespace when stripping:
 # ASCII controls tab to carriage return, the four information separators
@@ -34,10 +34,13 @@ def normalize_text(raw: Column | str, missing_label: str = MISSING_TEXT_LABEL) -
 
     Accents and inner spacing are kept, so 'SANGRÍA' and 'SANGRIA' stay apart.
     """
-    c = F.col(raw) if isinstance(raw, str) else raw
-    return F.when(c.isNull() | c.isin(*MISSING_TOKENS), F.lit(missing_label)).otherwise(
-        strip_edges(F.upper(c))
-    )
+    if isinstance(raw, str):
+        missing = F.expr(f"{ident(raw)} IS NULL OR {ident(raw)} IN ({TOKENS_SQL})")
+        c = F.col(raw)
+    else:
+        c = raw
+        missing = c.isNull() | c.isin(*MISSING_TOKENS)
+    return F.when(missing, F.lit(missing_label)).otherwise(strip_edges(F.upper(c)))
 
 
 def collapse_spaces(c: Column) -> Column:

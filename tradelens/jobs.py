@@ -15,7 +15,7 @@ from tradelens.session import scratch_path
 from tradelens.sources import xlsx
 from tradelens.streaming import jobs as streams
 from tradelens.streaming.sources import parquet_stream
-from tradelens.sources.tables import LINES, table_path
+from tradelens.sources.tables import LINES, SCHEMAS, table_path
 from tradelens.sources.tables import EXPORTS, PRODUCT_RULES, SECONDARY_LINES, TARIFF_SCHEDULE, WORKBOOKS, read_table
 from tradelens.sources.tables import lines as _lines
 
@@ -303,7 +303,7 @@ def monthly_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, table_path(data_dir, LINES), max_files_per_trigger=1)
+    return parquet_stream(spark, table_path(data_dir, LINES), max_files_per_trigger=1, schema=SCHEMAS[LINES])
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -328,6 +328,6 @@ def stream_late_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     root = scratch_path(spark, "stream-workbooks")
-    wb = parquet_stream(spark, table_path(data_dir, WORKBOOKS), max_files_per_trigger=1)
+    wb = parquet_stream(spark, table_path(data_dir, WORKBOOKS), max_files_per_trigger=1, schema=SCHEMAS[WORKBOOKS])
     streams.start_workbook_ingest(wb, f"{root}/store", f"{root}/checkpoint")
     return streams.read_ingested_lines(spark, f"{root}/store")

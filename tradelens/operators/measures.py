@@ -37,14 +37,14 @@ def derive(lines: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     """
     # Normalize once in its own projection; the rule CASE then tests the stored
     # text instead of re-evaluating the normalization in every branch.
-    normed = lines.withColumn("_normalized", normalize_text(F.col("product_raw")))
+    normed = lines.withColumn("_normalized", normalize_text("product_raw"))
     return normed.withColumns(
         {
             "year": full_year("year_raw"),
             "period": period_key(full_year("year_raw"), F.col("month")),
             "category": tariff_category("tariff_code"),
             "product_type": product_type("tariff_code"),
-            "product": classify(F.col("_normalized"), rules),
+            "product": classify("_normalized", rules),
         }
     ).drop("_normalized")
 

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.missing import clean_lines
-from tradelens.session import shared_dir
+from tradelens.session import checkpointed
 
 IMPORTER, SUPPLIER = 0, 1
 
@@ -25,19 +25,17 @@ def _node(kind: int, name_col: str):
 
 
 def trade_network_components(lines: DataFrame, max_rounds: int = 100) -> DataFrame:
-    spark = lines.sparkSession
-    shared_dir(spark)
     c = clean_lines(lines).select("importer", "supplier_name")
     importers = c.where(F.col("importer").isNotNull()).select(_node(IMPORTER, "importer").alias("node")).distinct()
     suppliers = c.where(F.col("supplier_name").isNotNull()).select(_node(SUPPLIER, "supplier_name").alias("node")).distinct()
     pairs = c.dropna().select(_node(IMPORTER, "importer").alias("a"), _node(SUPPLIER, "supplier_name").alias("b")).distinct()
-    edges = pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
-        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))).checkpoint()
-    labels = importers.unionByName(suppliers).select("node", F.col("node").alias("label")).checkpoint()
+    edges = checkpointed(pairs.select(F.col("a").alias("src"), F.col("b").alias("dst")).unionByName(
+        pairs.select(F.col("b").alias("src"), F.col("a").alias("dst"))))
+    labels = checkpointed(importers.unionByName(suppliers).select("node", F.col("node").alias("label")))
     for _ in range(max_rounds):
         offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label")
-        updated = offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        updated = checkpointed(offers.unionByName(labels).groupBy("node").agg(F.min("label").alias("label")))
         changed = updated.alias("u").join(labels.alias("l"), "node").where(F.col("u.label") != F.col("l.label")).limit(1).count()
         labels = updated
         if changed == 0:

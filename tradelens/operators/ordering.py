@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.session import shared_dir
+from tradelens.session import checkpointed
 
 
 def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column],
@@ -34,8 +34,7 @@ def positions(df: DataFrame, group_cols: list[str], order_cols: list[Column],
     spark = df.sparkSession
     n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     sort_keys = [F.col(c).asc_nulls_last() for c in group_cols] + list(order_cols)
-    shared_dir(spark)
-    ranged = df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id()).checkpoint()
+    ranged = checkpointed(df.repartitionByRange(n, *sort_keys).withColumn("_pid", F.spark_partition_id()))
     local_w = Window.partitionBy("_pid", *group_cols).orderBy(*order_cols)
     local = ranged.withColumn("_local", F.row_number().over(local_w) - 1)
     counts = ranged.groupBy("_pid", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
@@ -64,15 +63,26 @@ def competition_rank(df: DataFrame, group_cols: list[str], value_col: str, desce
     return out.drop("_pos", "_first", *[f"_f_{c}" for c in group_cols + [value_col]])
 
 
-def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
-    """Exact median per group (mean of the middle two for even counts), one row per group."""
-    sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
-    pos = positions(df.select(*group_cols, value_col), group_cols, [F.col(value_col).asc()], "_pos")
+def middle_values(pos: DataFrame, group_cols: list[str], pos_col: str, value_col: str, out_col: str) -> DataFrame:
+    """Mean of the middle one or two values per group, from rows carrying positions."""
+    sizes = pos.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
     sizes = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in group_cols], "_size")
     cond = F.lit(True)
     for c in group_cols:
         cond = cond & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
+    half = (F.col("_size") - 1) / 2
     middle = pos.join(sizes, cond, "inner").where(
-        (F.col("_pos") == F.floor((F.col("_size") - 1) / 2)) | (F.col("_pos") == F.ceil((F.col("_size") - 1) / 2))
-    )
-    return middle.groupBy(*group_cols).agg(F.avg(value_col).alias(out_col))
+        (F.col(pos_col) == F.floor(half)) | (F.col(pos_col) == F.ceil(half)))
+    return middle.groupBy(*group_cols).agg(F.avg(value_col).alias(out_col), F.first("_size").alias("size"))
+
+
+def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median",
+                 with_size: bool = False) -> DataFrame:
+    """Exact median per group (mean of the middle two for even counts), one row per group.
+
+    Group sizes are counted from the checkpointed positions, so the input is
+    evaluated once. ``with_size`` keeps the group's row count as ``size``.
+    """
+    pos = positions(df.select(*group_cols, value_col), group_cols, [F.col(value_col).asc()], "_pos")
+    out = middle_values(pos, group_cols, "_pos", value_col, out_col)
+    return out if with_size else out.drop("size")

@@ -67,3 +67,21 @@ def ensure_dir(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(p, exist_ok=True)
+
+
+def checkpointed(df):
+    """Reliable checkpoint of ``df`` in the shared folder, computing ``df`` once.
+
+    The rows are persisted while the checkpoint is written, so the write reads
+    them instead of evaluating the plan a second time; the persisted copy is
+    released as soon as the checkpoint exists. The result's lineage starts at
+    the checkpoint files, which survive the loss of any executor.
+    """
+    from pyspark import StorageLevel
+
+    shared_dir(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

@@ -12,13 +12,14 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
-def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def parquet_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                   schema: str | None = None) -> DataFrame:
     """Stream the Parquet files of ``path`` (a folder, or one file) as they appear.
 
-    The schema is taken from the stored files once, so the stream never infers
-    it per batch. A single-file table is read through a glob of its own name.
+    The schema is given, or taken from the stored files once, so the stream
+    never infers it per batch. A single-file table is read through a glob of its own name.
     """
-    schema = spark.read.parquet(path).schema
+    schema = schema or spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
