@@ -11,7 +11,7 @@ round so a long run neither re-plans nor recomputes earlier rounds.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.missing import clean_lines
@@ -36,13 +36,12 @@ def trade_network_components(lines: DataFrame, max_rounds: int = 100) -> DataFra
         offers = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), "label", F.lit(None).alias("own"))
         mine = labels.select("node", "label", F.col("label").alias("own"))
-        # The round's change count is observed while the checkpoint is written: no extra job.
-        changes = Observation()
-        updated = offers.unionByName(mine).groupBy("node").agg(
-            F.min("label").alias("label"), F.min("own").alias("_old"))
-        updated = updated.observe(changes, F.count(F.when(F.col("label") < F.col("_old"), 1)).alias("changed"))
-        labels = checkpointed(updated.drop("_old"))
-        if changes.get["changed"] == 0:
+        # Each node keeps its previous label beside the new one, so the change test
+        # reads the checkpoint instead of recomputing the round.
+        updated = checkpointed(offers.unionByName(mine).groupBy("node").agg(
+            F.min("label").alias("label"), F.min("own").alias("_old")))
+        labels = updated.select("node", "label")
+        if updated.where(F.col("label") < F.col("_old")).isEmpty():
             break
     else:
         raise RuntimeError("trade network labels did not settle; raise max_rounds")
