@@ -92,3 +92,12 @@ def test_growth_is_null_without_a_usable_previous_value(spark):
     df = spark.createDataFrame([(10.0, None), (10.0, 0.0), (0.0, 10.0), (15.0, 10.0)], "v double, p double")
     got = [r[0] for r in df.select(growth_percent("v", "p")).collect()]
     assert got == [None, None, -100.0, 50.0]
+
+
+def test_category_filter(spark):
+    from tests.lines import make_lines
+    from tradelens.operators.enrich import category_filter
+    lines = make_lines(spark, [{"tariff_code": c} for c in ["22060091", "22089003", None, "2206.00.91", " 2206"]])
+    got = sorted(r["tariff_code"] for r in category_filter(lines, "Fermentadas (22.06)").collect())
+    assert got == ["2206.00.91", "22060091"]
+    assert category_filter(lines, "Otros").count() == 2

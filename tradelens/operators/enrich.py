@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelens.functions.missing import (
     AMOUNT_COLUMNS, LINE_COLUMNS, MISSING_TOKENS, TEXT_COLUMNS, present_amount, present_text,
 )
-from tradelens.functions.tariff import CATEGORY_PREFIXES
+from tradelens.functions.tariff import CATEGORY_PREFIXES, tariff_category
 from tradelens.operators.measures import derive, prepared
 
 DECIMAL_TYPE = "decimal(18,4)"
@@ -46,6 +46,17 @@ def enrich_lines(lines: DataFrame) -> DataFrame:
     return derive(lines.select(*LINE_COLUMNS))
 
 
+def category_filter(lines: DataFrame, category: str) -> DataFrame:
+    """Lines of one tariff category, by equality on the derived category.
+
+    For the two heading categories the equivalent prefix test on the stored
+    code is added too, so the scan can skip row groups of other headings.
+    """
+    prefixes = [p for p, label in CATEGORY_PREFIXES if label == category]
+    narrowed = lines.where(F.col("tariff_code").startswith(prefixes[0])) if prefixes else lines
+    return narrowed.where(tariff_category("tariff_code") == category)
+
+
 def fact_table(lines: DataFrame) -> DataFrame:
     """Every line under the sixteen published names, tokens and NaN as null."""
     facts = prepared(lines)

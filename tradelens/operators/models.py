@@ -62,10 +62,13 @@ def _descriptions(lines: DataFrame, label: "F.Column") -> DataFrame:
 def _fit(train: DataFrame, max_iter: int = 30):
     """Fit text features and a weighted logistic regression; returns (model, label names)."""
     train = train.persist()
-    indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                            maxIter=max_iter, regParam=1e-4, elasticNetParam=0.0)
-    model = Pipeline(stages=_text_features() + [lr]).fit(indexer.transform(train))
+    try:
+        indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
+        lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
+                                maxIter=max_iter, regParam=1e-4, elasticNetParam=0.0)
+        model = Pipeline(stages=_text_features() + [lr]).fit(indexer.transform(train))
+    finally:
+        train.unpersist()
     return model, list(indexer.labels)
 
 
