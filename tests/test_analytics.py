@@ -137,3 +137,15 @@ def test_forecast_has_six_months_per_category(spark, small_dir):
         assert r["forecast"] >= 0
     assert set(per) == {"Fermentadas (22.06)", "Destilados (22.08)", "Otros"}
     assert all(len(v) == 6 for v in per.values())
+
+
+def test_long_chain_settles(spark):
+    # A chain of 40 importers joined through 39 suppliers, named so that ids run both ways.
+    rows = []
+    for i in range(40):
+        if i:
+            rows.append({"importer": f"I{i:02d}", "supplier_name": f"S{i:02d}"})
+        if i < 39:
+            rows.append({"importer": f"I{i:02d}", "supplier_name": f"S{i + 1:02d}"})
+    got = network.trade_network_components(make_lines(spark, rows)).collect()
+    assert len(got) == 40 and {(r["component"], r["importers"], r["suppliers"]) for r in got} == {("I00", 40, 39)}
