@@ -24,6 +24,13 @@ def strict_json(line):
 def test_publish_layers_writes_strict_json(spark, small_dir):
     out = tempfile.mkdtemp(prefix="pub-")
     written = publish.publish_layers(lines(spark, small_dir), out).persist()
+    first = publish.latest_publication(spark, out)
+    again = publish.publish_layers(lines(spark, small_dir), out)
+    assert [tuple(r) for r in again.collect()] == [tuple(r) for r in written.collect()]
+    # The newer publication replaces the first as the current one; the first stays untouched.
+    current = publish.latest_publication(spark, out)
+    assert current != first and os.path.isdir(first)
+    out = current
     manifest = {r["layer"]: r["records"] for r in written.collect()}
     assert set(manifest) == {n for n, _ in publish.LAYERS}
     assert manifest["meta"] == 1 and manifest["facts"] == lines(spark, small_dir).count()
@@ -42,7 +49,7 @@ def test_publish_layers_writes_strict_json(spark, small_dir):
 
 
 def test_json_keeps_explicit_nulls_and_drops_nan(spark):
-    out = tempfile.mkdtemp(prefix="json-")
+    out = os.path.join(tempfile.mkdtemp(prefix="json-"), "records")
     df = spark.createDataFrame([("ñandú", float("nan"), None), ("b", float("inf"), 1.0)], "t string, x double, y double")
     assert publish.write_json(df, out) == 2
     recs = [strict_json(line) for f in glob.glob(out + "/*.json") for line in open(f, encoding="utf-8")]
@@ -74,7 +81,8 @@ def test_refresh_reads_only_primary_workbooks(spark):
         (2024, "Destilados (22.08)", "Tequila", "TEQUILA")]
     assert [(r["export_id"], r["reason"]) for r in refused.collect()] == [(12, "corrupt")]
     assert {r["layer"]: r["records"] for r in manifest.collect()}["facts"] == 2
-    assert os.path.isdir(os.path.join(out, "refused"))
+    current = publish.latest_publication(spark, out)
+    assert os.path.isdir(os.path.join(current, "refused")) and os.path.isdir(os.path.join(current, "facts"))
 
 
 def test_incremental_merge_with_restart_equals_batch(spark, small_dir):

@@ -10,6 +10,7 @@ from tradelens.functions.missing import (
 )
 from tradelens.functions.tariff import CATEGORY_PREFIXES, tariff_category
 from tradelens.operators.measures import derive, prepared
+from tradelens.session import new_version_path
 
 DECIMAL_TYPE = "decimal(18,4)"
 
@@ -67,10 +68,15 @@ def fact_table(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_fact_table(facts: DataFrame, path: str) -> None:
-    """Write facts as Parquet split by year, replacing whatever the folder held."""
-    (facts.write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("anio").parquet(path))
+def write_fact_table(facts: DataFrame, path: str) -> str:
+    """Write facts as Parquet split by year into a new version of ``path``; return its folder.
+
+    Readers take the newest version, so the table is replaced whole without
+    deleting the previous one.
+    """
+    version = new_version_path(path)
+    facts.write.mode("errorifexists").partitionBy("anio").parquet(version)
+    return version
 
 
 DEFAULT_EXPLORER_FILTERS = {

@@ -3,15 +3,21 @@
 Each layer is written by its own distributed write; the fact table is split
 by year. Record counts come from ``observe`` on the written DataFrame, so no
 second pass over the data is needed to fill the manifest.
+
+A publication goes to a new version folder ``<out_dir>/v=<time>-<id>`` and is
+sealed by a manifest written last. Readers take the newest sealed version, so
+a new publication replaces the previous one whole, at once, and nothing
+already written is ever deleted.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tradelens.operators import enrich, metrics, rankings
+from tradelens.session import child_names, new_version_path, path_exists
 
 # Published layer names and the job that computes each, in document order.
 LAYERS = (
@@ -42,11 +48,11 @@ def json_safe(df: DataFrame) -> DataFrame:
 
 
 def write_json(df: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Write ``df`` as JSON lines with explicit nulls, replacing the folder; return records written."""
+    """Write ``df`` as JSON lines with explicit nulls to a new folder; return records written."""
     obs = Observation()
     observed = json_safe(df).observe(obs, F.count(F.lit(1)).alias("records"))
-    writer = (observed.write.mode("overwrite").option("ignoreNullFields", "false")
-              .option("partitionOverwriteMode", "static").option("encoding", "UTF-8"))
+    writer = (observed.write.mode("errorifexists").option("ignoreNullFields", "false")
+              .option("encoding", "UTF-8"))
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.json(path)
@@ -57,15 +63,28 @@ def layer_frames(lines: DataFrame) -> list[tuple[str, DataFrame]]:
     return [(name, job(lines)) for name, job in LAYERS]
 
 
+MANIFEST = "_manifest"
+
+
 def publish_layers(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write every layer under ``out_dir/<layer>`` and return the manifest (layer, records)."""
+    """Write every layer under a new version of ``out_dir``; return the manifest (layer, records)."""
     spark = lines.sparkSession
+    version = new_version_path(out_dir)
     manifest = []
     for name, frame in layer_frames(lines):
-        path = f"{out_dir.rstrip('/')}/{name}"
-        written = write_json(frame, path, partition_by="anio" if name == FACTS else None)
+        written = write_json(frame, f"{version}/{name}", partition_by="anio" if name == FACTS else None)
         manifest.append((name, written))
-    return spark.createDataFrame(manifest, "layer string, records bigint")
+    result = spark.createDataFrame(manifest, "layer string, records bigint")
+    result.coalesce(1).write.mode("errorifexists").json(f"{version}/{MANIFEST}")
+    return result
+
+
+def latest_publication(spark: SparkSession, out_dir: str) -> str | None:
+    """Folder of the newest sealed publication under ``out_dir``, or None."""
+    for name in reversed(child_names(spark, out_dir)):
+        if name.startswith("v=") and path_exists(spark, f"{out_dir.rstrip('/')}/{name}/{MANIFEST}/_SUCCESS"):
+            return f"{out_dir.rstrip('/')}/{name}"
+    return None
 
 
 def _count_sql(layer: str, sql: str) -> str:

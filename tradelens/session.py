@@ -85,3 +85,29 @@ def checkpointed(df):
         return held.checkpoint(eager=True)
     finally:
         held.unpersist()
+
+
+def new_version_path(base: str) -> str:
+    """A fresh, time-ordered version folder under ``base``; nothing existing is touched."""
+    from datetime import datetime, timezone
+
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{base.rstrip('/')}/v={stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path`` on any Hadoop-supported storage."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on the storage Hadoop resolves it to."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))

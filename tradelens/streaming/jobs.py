@@ -3,12 +3,16 @@
 Every job writes through a checkpoint folder, so a stopped job restarted with
 the same folders resumes from the last committed micro-batch. Sinks are
 either Spark's exactly-once file sink or ``foreachBatch`` writes keyed by the
-batch id, which a replayed batch simply rewrites. No watermark is used:
+batch id: each attempt at a batch writes a fresh ``batch_id=<n>/v=<id>``
+folder and readers take one version per batch, so a replayed batch never
+counts twice and nothing is deleted. No watermark is used:
 rows for long-past months must still count, so no state is ever dropped.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +23,7 @@ from tradelens.functions.tariff import DISTILLED, FERMENTED, tariff_category
 from tradelens.operators.measures import ops_count, value_sum, with_year_category
 from tradelens.operators.metrics import kpi_from_parts
 from tradelens.operators.quality import period_from_index
-from tradelens.plans.upsert import path_exists
+from tradelens.session import path_exists
 from tradelens.sources import xlsx
 
 
@@ -31,14 +35,20 @@ def _run(writer, trigger_once: bool) -> StreamingQuery:
 
 
 def _batch_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/batch_id={batch_id}"
+    return f"{root.rstrip('/')}/batch_id={batch_id}/v={uuid.uuid4().hex}"
 
 
 def _committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Rows of every batch folder written under ``root`` (empty when none yet)."""
+    """Rows of every batch written under ``root``, one completed version per batch.
+
+    ``schema`` ends with ``batch_id bigint``. Replayed batches write identical
+    rows, so any one completed version stands for the batch.
+    """
     if not path_exists(spark, root):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    rows = spark.read.schema(schema + ", v string").parquet(root)
+    chosen = rows.groupBy("batch_id").agg(F.min("v").alias("v"))
+    return rows.join(chosen, ["batch_id", "v"], "left_semi").drop("v")
 
 
 # ---- monthly trend: state-store aggregation, complete snapshots ----
@@ -60,7 +70,7 @@ def start_monthly_trend(lines_stream: DataFrame, store_dir: str, checkpoint_dir:
     def write(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(F.col("year").cast("int"), F.col("month").cast("int"), "category", "value", "ops",
                            "weight", period_key("year", "month").alias("period"))
-        out.write.mode("overwrite").parquet(_batch_path(store_dir, batch_id))
+        out.write.parquet(_batch_path(store_dir, batch_id))
 
     writer = agg.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint_dir)
     return _run(writer, trigger_once)
@@ -100,15 +110,14 @@ def start_kpi_summary(lines_stream: DataFrame, store_dir: str, checkpoint_dir: s
             F.coalesce(F.sum(F.when(F.col("category") == FERMENTED, F.col("fob_usd"))), F.lit(0.0)).alias("fermented"),
             F.coalesce(F.sum(F.when(F.col("category") == DISTILLED, F.col("fob_usd"))), F.lit(0.0)).alias("distilled"),
             F.min("period").alias("first_period"), F.max("period").alias("last_period"))
-        parts.write.mode("overwrite").parquet(_batch_path(parts_dir, batch_id))
+        parts.write.parquet(_batch_path(parts_dir, batch_id))
         seen = c.select(F.explode(F.array(
             F.struct(F.lit("country").alias("kind"), F.col("origin_country").alias("member")),
             F.struct(F.lit("importer").alias("kind"), F.col("importer").alias("member")))).alias("m")) \
             .select("m.kind", "m.member").where(F.col("member").isNotNull()).distinct()
         earlier = _committed(spark, members_dir, MEMBERS_SCHEMA + ", batch_id bigint") \
             .where(F.col("batch_id") < batch_id).select("kind", "member")
-        seen.join(earlier, ["kind", "member"], "left_anti").write.mode("overwrite").parquet(
-            _batch_path(members_dir, batch_id))
+        seen.join(earlier, ["kind", "member"], "left_anti").write.parquet(_batch_path(members_dir, batch_id))
         c.unpersist()
 
     writer = lines_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
@@ -187,8 +196,8 @@ def start_workbook_ingest(workbook_stream: DataFrame, store_dir: str, checkpoint
         fresh = batch.join(earlier_lines.unionByName(earlier_refused).distinct(), "export_id", "left_anti") \
             .dropDuplicates(["export_id"])
         decoded = xlsx.decode_workbooks(fresh).persist()
-        xlsx.workbook_rows(decoded).write.mode("overwrite").parquet(_batch_path(lines_dir, batch_id))
-        xlsx.quarantine(decoded).write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
+        xlsx.workbook_rows(decoded).write.parquet(_batch_path(lines_dir, batch_id))
+        xlsx.quarantine(decoded).write.parquet(_batch_path(quarantine_dir, batch_id))
         decoded.unpersist()
 
     writer = workbook_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
