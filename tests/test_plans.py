@@ -93,3 +93,20 @@ def test_incremental_merge_with_restart_equals_batch(spark, small_dir):
     store = upsert.merge_all(spark, store_dir, src, exports)
     assert store.merged() == upsert.merge_order(exports)
     assert_same_rows(store.current(exports), duck_views(small_dir), upsert.EXPORT_UPSERT_SQL)
+
+
+def test_command_line_refresh(spark, tmp_path):
+    from tradelens import cli
+    row = [24, 5, 22060091, "sidra prueba", 10.0, 200.0, 20.0, 5.0, 7.0, "DOC9", "CHILE",
+           "IMPORTADORA", "JALISCO", "GUADALAJARA", "MANZANILLO, COLIMA, MARITIMA", "PROV"]
+    extra = list(row)
+    extra[9] = "DOC10"
+    (tmp_path / "primary_1.xlsx").write_bytes(build_workbook([("Datasur", [header_row(), row])]))
+    (tmp_path / "primary_2.xlsx").write_bytes(b"broken")
+    sub = tmp_path / "sub"
+    sub.mkdir()
+    (sub / "secondary_3.xlsx").write_bytes(build_workbook([("Datasur", [header_row(), row, extra])]))
+    out = str(tmp_path / "report")
+    result = cli.refresh(spark, str(tmp_path) + "/primary_*.xlsx", out, str(sub) + "/*.xlsx")
+    assert result["facts"] == 1 and result["refused"] == 1 and result["secondary_extra"] == 1
+    assert result["publication"] == publish.latest_publication(spark, out)
