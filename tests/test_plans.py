@@ -5,7 +5,6 @@ import json
 import os
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_views
