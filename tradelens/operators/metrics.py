@@ -19,22 +19,36 @@ from tradelens.operators.oracle_sql import LINES_CTE
 
 
 def _kpi_parts(lines: DataFrame) -> DataFrame:
-    """One aggregate pass holding every headline figure, unrounded."""
+    """One row holding every headline figure, unrounded.
+
+    Lines are first reduced to one row per (origin country, importer) pair
+    with their sums and period bounds; the two exact distinct counts then run
+    over those pairs. Each line passes through one partial aggregate instead
+    of being expanded once per distinct column.
+    """
     c = clean_lines(lines).withColumns(
         {
             "category": tariff_category("tariff_code"),
             "period": period_key(full_year("year_raw"), F.col("month")),
         }
     )
-    return c.agg(
-        value_sum("fob_usd").alias("total"),
-        F.count(F.lit(1)).cast("long").alias("total_ops"),
-        distinct_count("origin_country").alias("n_paises"),
-        distinct_count("importer").alias("n_importadores"),
+    pairs = c.groupBy("origin_country", "importer").agg(
+        F.sum("fob_usd").alias("total"),
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(F.col("category") == FERMENTED, F.col("fob_usd"))).alias("fermented"),
+        F.sum(F.when(F.col("category") == DISTILLED, F.col("fob_usd"))).alias("distilled"),
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),
-        F.coalesce(F.sum(F.when(F.col("category") == FERMENTED, F.col("fob_usd"))), F.lit(0.0)).alias("fermented"),
-        F.coalesce(F.sum(F.when(F.col("category") == DISTILLED, F.col("fob_usd"))), F.lit(0.0)).alias("distilled"),
+    )
+    return pairs.agg(
+        F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
+        F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_ops"),
+        distinct_count("origin_country").alias("n_paises"),
+        distinct_count("importer").alias("n_importadores"),
+        F.min("first_period").alias("first_period"),
+        F.max("last_period").alias("last_period"),
+        F.coalesce(F.sum("fermented"), F.lit(0.0)).alias("fermented"),
+        F.coalesce(F.sum("distilled"), F.lit(0.0)).alias("distilled"),
     )
 
 
