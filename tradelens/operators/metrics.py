@@ -123,9 +123,13 @@ def monthly_trend(lines: DataFrame) -> DataFrame:
 def annual_summary(lines: DataFrame) -> DataFrame:
     """Value, operations and exact distinct countries and importers per (year, category)."""
     c = with_year_category(lines).where(F.col("year").isNotNull())
-    return c.groupBy("year", "category").agg(
-        value_sum("fob_usd").alias("value"),
-        ops_count("doc_no").alias("ops"),
+    # One row per (year, category, country, importer) first, so the two exact
+    # distinct counts run over party combinations rather than over lines.
+    parties = c.groupBy("year", "category", "origin_country", "importer").agg(
+        F.sum("fob_usd").alias("v"), F.count("doc_no").alias("n"))
+    return parties.groupBy("year", "category").agg(
+        value_sum("v").alias("value"),
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("ops"),
         distinct_count("origin_country").alias("countries"),
         distinct_count("importer").alias("importers"),
     )

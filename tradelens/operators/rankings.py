@@ -79,11 +79,21 @@ def top_states(lines: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_suppliers(lines: DataFrame, n: int = 20) -> DataFrame:
-    r = top_groups(
-        clean_lines(lines), {"supplier": "supplier_name"}, n,
-        {"importers": distinct_count("importer"), "countries": distinct_count("origin_country")},
-    )
-    return r.select("supplier", "value", "ops", "importers", "countries", "rank")
+    """Top suppliers with importers served and origin countries (exact distinct counts).
+
+    Lines are reduced to one row per (supplier, importer, country) before the
+    distinct counts, so each line passes through a single partial aggregate.
+    """
+    c = clean_lines(lines).where(F.col("supplier_name").isNotNull())
+    parties = c.groupBy(F.col("supplier_name").alias("supplier"), "importer", "origin_country").agg(
+        F.sum("fob_usd").alias("v"), F.count("doc_no").alias("n"))
+    agg = parties.groupBy("supplier").agg(
+        value_sum("v").alias("value"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("ops"),
+        distinct_count("importer").alias("importers"), distinct_count("origin_country").alias("countries"))
+    order = [F.col("value").desc(), F.col("supplier").asc()]
+    best = agg.orderBy(*order).limit(n)
+    return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+        "supplier", "value", "ops", "importers", "countries", "rank")
 
 
 def top_products_per_category(lines: DataFrame, n: int = 5) -> DataFrame:
