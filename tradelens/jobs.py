@@ -21,223 +21,278 @@ from tradelens.sources.tables import lines as _lines
 
 
 def conform_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed lines: missing-value tokens and NaN as null, amounts as DECIMAL(18,4)."""
     return enrich.conform_lines(_lines(spark, data_dir))
 
 
 def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line with full year, period key, tariff category, product type and product label added."""
     return enrich.enrich_lines(_lines(spark, data_dir))
 
 
 def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published fact table: every line under the sixteen published column names."""
     return enrich.fact_table(_lines(spark, data_dir))
 
 
 def fact_explorer(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
+    """Fact rows matching a set of equality filters (drill-down), with filters pushed to the scan."""
     return enrich.fact_explorer(_lines(spark, data_dir), filters)
 
 
 def grand_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total import value and total number of lines."""
     return metrics.grand_totals(_lines(spark, data_dir))
 
 
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import value of fermented (22.06) and distilled (22.08) goods."""
     return metrics.category_totals(_lines(spark, data_dir))
 
 
 def distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact number of distinct origin countries and importers."""
     return metrics.distinct_parties(_lines(spark, data_dir))
 
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine-field headline record: totals, distinct parties, period covered, category values and shares."""
     return metrics.kpi_summary(_lines(spark, data_dir))
 
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, operations and weight per year, month and category."""
     return metrics.monthly_trend(_lines(spark, data_dir))
 
 
 def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, operations and exact distinct countries and importers per year and category."""
     return metrics.annual_summary(_lines(spark, data_dir))
 
 
 def annual_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import value per year."""
     return metrics.annual_totals(_lines(spark, data_dir))
 
 
 def yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth of total value against the previous year present."""
     return metrics.yoy_growth(_lines(spark, data_dir))
 
 
 def top_countries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 origin countries by value."""
     return rankings.top_countries(_lines(spark, data_dir))
 
 
 def top_country_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 30 (country, category) pairs by value."""
     return rankings.top_country_categories(_lines(spark, data_dir))
 
 
 def top_importers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 importer addresses by value, with distinct origin countries."""
     return rankings.top_importers(_lines(spark, data_dir))
 
 
 def top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 normalized products with their category by value."""
     return rankings.top_products(_lines(spark, data_dir))
 
 
 def top_customs_offices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 customs offices of entry by value."""
     return rankings.top_customs_offices(_lines(spark, data_dir))
 
 
 def top_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 10 importer states by value."""
     return rankings.top_states(_lines(spark, data_dir))
 
 
 def top_suppliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 20 foreign suppliers by value, with importers served and origin countries."""
     return rankings.top_suppliers(_lines(spark, data_dir))
 
 
 def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 5 products within each tariff category."""
     return rankings.top_products_per_category(_lines(spark, data_dir))
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cumulative share of total value held by the top three importers."""
     return rankings.market_concentration(_lines(spark, data_dir))
 
 
 def value_share_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of total value by origin country, customs office and importer state."""
     return rankings.value_share_by_dimension(_lines(spark, data_dir))
 
 
 def monthly_trend_filled(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly value and operations per category on a gap-free calendar."""
     return trends.monthly_trend_filled(_lines(spark, data_dir))
 
 
 def annual_category_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of its year's value."""
     return trends.annual_category_share(_lines(spark, data_dir))
 
 
 def ytd_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly value with its running year-to-date total."""
     return trends.ytd_value(_lines(spark, data_dir))
 
 
 def monthly_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month change of value per category."""
     return trends.monthly_change(_lines(spark, data_dir))
 
 
 def monthly_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per month with total value and a value column per category."""
     return trends.monthly_timeline(_lines(spark, data_dir))
 
 
 def importer_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth per importer against the calendar year before."""
     return trends.importer_yoy_growth(_lines(spark, data_dir))
 
 
 def country_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year growth per origin country against the calendar year before."""
     return trends.country_yoy_growth(_lines(spark, data_dir))
 
 
 def importer_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Competition rank and share of every importer within each year."""
     return trends.importer_rank_by_year(_lines(spark, data_dir))
 
 
 def new_importers_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importers per year, those appearing for the first time, and the value they brought."""
     return trends.new_importers_by_year(_lines(spark, data_dir))
 
 
 def importer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each year's importers active again the next year."""
     return trends.importer_retention(_lines(spark, data_dir))
 
 
 def importer_hhi_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Herfindahl-Hirschman index of importer shares and top-three share per year."""
     return trends.importer_hhi_by_year(_lines(spark, data_dir))
 
 
 def value_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value and operations for every subset of (year, category, country), with subtotals."""
     return metrics.value_cube(_lines(spark, data_dir))
 
 
 def normalize_product_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct raw description with its normalized text and line count."""
     return products.normalize_product_text(_lines(spark, data_dir))
 
 
 def classify_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct description with the rule that fires and its product label."""
     return products.classify_product(_lines(spark, data_dir))
 
 
 def product_rule_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and value caught by each product rule, idle rules included."""
     return products.product_rule_hits(_lines(spark, data_dir))
 
 
 def unclassified_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Descriptions no rule catches, with lines, value and raw variants."""
     return products.unclassified_descriptions(_lines(spark, data_dir))
 
 
 def unit_value_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average price per litre per product and year."""
     return products.unit_value_by_product(_lines(spark, data_dir))
 
 
 def unit_value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines priced more than five MADs from their product's exact median price per litre."""
     return products.unit_value_outliers(_lines(spark, data_dir))
 
 
 def importer_supplier_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value, operations and activity years of every importer-supplier pair."""
     return parties.importer_supplier_pairs(_lines(spark, data_dir))
 
 
 def importer_multi_address(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importers declared at more than one address, with their main one."""
     return parties.importer_multi_address(_lines(spark, data_dir))
 
 
 def importer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spelling variants of importer names grouped under a normalized key."""
     return parties.importer_name_clusters(_lines(spark, data_dir))
 
 
 def office_origin_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value by customs office and origin country, with the country's share of the office."""
     return parties.office_origin_flows(_lines(spark, data_dir))
 
 
 def declaration_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per declaration, with its weight counted once."""
     return parties.declaration_rollup(_lines(spark, data_dir))
 
 
 def duplicate_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sheet rows loaded more than once, with their number of copies."""
     return quality.duplicate_lines_report(_lines(spark, data_dir))
 
 
 def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, distinct tariff codes and first and last month per loaded export."""
     return quality.load_profile(_lines(spark, data_dir))
 
 
 def fx_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per export, lines whose peso value disagrees with dollars times the rate."""
     return quality.fx_consistency_report(_lines(spark, data_dir))
 
 
 def tariff_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and value per stored tariff code, with category, type, share and rank."""
     return quality.tariff_coverage(_lines(spark, data_dir))
 
 
 def importer_directory(spark: SparkSession, data_dir: str, search: str = "mar") -> DataFrame:
+    """Importer addresses whose name contains a search text, with their figures."""
     return parties.importer_directory(_lines(spark, data_dir), search)
 
 
 def classify_with_rule_table(spark: SparkSession, data_dir: str, rule_set: str = "bebidas_v2") -> DataFrame:
+    """Distinct descriptions labelled by a rule set read from the rule table."""
     return products.classify_with_rule_table(
         _lines(spark, data_dir), read_table(spark, data_dir, PRODUCT_RULES), rule_set)
 
 
 def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines declared for a month before their export file's claimed period."""
     return quality.late_lines_report(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
 
 
 def line_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-quality defect counts per loaded export."""
     return quality.line_quality_report(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
 
 
 def unknown_tariff_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Codes missing from the tariff schedule or used outside their validity."""
     return quality.unknown_tariff_codes(_lines(spark, data_dir), read_table(spark, data_dir, TARIFF_SCHEDULE))
 
 
 def export_overlap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secondary-export rows that no primary row accounts for."""
     return quality.export_overlap_report(read_table(spark, data_dir, SECONDARY_LINES), _lines(spark, data_dir))
 
 
@@ -246,10 +301,12 @@ def _decoded_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def workbook_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation of each pending workbook: archive, data sheet, headers and data rows."""
     return xlsx.workbook_check(_decoded_workbooks(spark, data_dir))
 
 
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rows of every accepted workbook's data sheet."""
     return xlsx.workbook_rows(_decoded_workbooks(spark, data_dir))
 
 
@@ -262,43 +319,53 @@ def declaration_report_refresh(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def publish_layers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The eleven report layers written as JSON datasets, with a manifest of records."""
     out = out_dir or scratch_path(spark, "publication")
     return publish.publish_layers(_lines(spark, data_dir), out)
 
 
 def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All report layers as one distributed (layer, position, record) document."""
     return bundle.report_bundle(_lines(spark, data_dir))
 
 
 def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current lines after later primary exports replace the months they re-deliver."""
     return upsert.current_rows(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
 
 
 def approx_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct countries and importers per year (HyperLogLog++)."""
     return approx.approx_distinct_parties(_lines(spark, data_dir))
 
 
 def approx_unit_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated median and 90th percentile price per litre per product."""
     return approx.approx_unit_value_quantiles(_lines(spark, data_dir))
 
 
 def approx_top_importers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importers holding at least one percent of total value."""
     return approx.approx_top_importers(_lines(spark, data_dir))
 
 
 def trade_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected groups of importers and suppliers that trade directly or through others."""
     return network.trade_network_components(_lines(spark, data_dir))
 
 
 def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fermented-or-distilled prediction from the description text, for every described line."""
     return models.product_category_model(_lines(spark, data_dir))
 
 
 def product_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested product labels for descriptions no rule catches, learned from rule-labelled text."""
     return models.product_label_model(_lines(spark, data_dir))
 
 
 def monthly_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-month value forecast per category from the monthly history."""
     return models.monthly_value_forecast(_lines(spark, data_dir))
 
 
@@ -314,12 +381,14 @@ def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline record kept current by a streaming job, with exact distinct counts."""
     root = scratch_path(spark, "stream-kpi")
     streams.start_kpi_summary(_line_stream(spark, data_dir), f"{root}/store", f"{root}/checkpoint")
     return streams.read_kpi_summary(spark, f"{root}/store")
 
 
 def stream_late_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One streaming alert per late sheet row."""
     root = scratch_path(spark, "stream-late-alerts")
     streams.start_late_line_alerts(_line_stream(spark, data_dir), read_table(spark, data_dir, EXPORTS),
                                    f"{root}/alerts", f"{root}/checkpoint")
@@ -327,6 +396,7 @@ def stream_late_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streaming ingest of arriving workbooks, each file counted once."""
     root = scratch_path(spark, "stream-workbooks")
     wb = parquet_stream(spark, table_path(data_dir, WORKBOOKS), max_files_per_trigger=1, schema=SCHEMAS[WORKBOOKS])
     streams.start_workbook_ingest(wb, f"{root}/store", f"{root}/checkpoint")
