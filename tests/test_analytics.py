@@ -149,3 +149,10 @@ def test_long_chain_settles(spark):
             rows.append({"importer": f"I{i:02d}", "supplier_name": f"S{i + 1:02d}"})
     got = network.trade_network_components(make_lines(spark, rows)).collect()
     assert len(got) == 40 and {(r["component"], r["importers"], r["suppliers"]) for r in got} == {("I00", 40, 39)}
+
+
+def test_models_refuse_to_train_without_labels(spark):
+    # Invented descriptions without any heading-22.06/22.08 code.
+    src = make_lines(spark, [{"product_raw": "licor de prueba", "tariff_code": "22030001"}])
+    with pytest.raises(ValueError):
+        models.train_category_model(src)

@@ -63,6 +63,8 @@ def _fit(train: DataFrame, max_iter: int = 30):
     """Fit text features and a weighted logistic regression; returns (model, label names)."""
     train = train.persist()
     try:
+        if train.isEmpty():
+            raise ValueError("no labelled descriptions to learn from")
         indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
         lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
                                 maxIter=max_iter, regParam=1e-4, elasticNetParam=0.0)
