@@ -92,18 +92,20 @@ MEMBERS_SCHEMA = "kind string, member string"
 
 def start_kpi_summary(lines_stream: DataFrame, store_dir: str, checkpoint_dir: str,
                       trigger_once: bool = True) -> StreamingQuery:
-    """Per batch: one row of sums and period bounds, and the countries/importers not seen before.
+    """Two queries over the same arriving lines keep the headline record current.
 
-    Distinct counts stay exact: the member set holds each country and importer
-    once, and a batch adds only members absent from earlier batches.
+    One writes, per batch, a single row of sums and period bounds. The other
+    keeps the set of countries and importers exact: streaming deduplication
+    holds one state key per member and emits each member once, the first time
+    it arrives, into Spark's exactly-once file sink. Distinct counts are then
+    row counts of that sink, never estimates.
     """
-    spark = lines_stream.sparkSession
     parts_dir, members_dir = f"{store_dir}/parts", f"{store_dir}/members"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         c = clean_lines(batch).withColumns({
             "category": tariff_category("tariff_code"),
-            "period": period_key(full_year("year_raw"), F.col("month"))}).persist()
+            "period": period_key(full_year("year_raw"), F.col("month"))})
         parts = c.agg(
             F.coalesce(F.sum("fob_usd"), F.lit(0.0)).alias("total"),
             F.count(F.lit(1)).cast("long").alias("total_ops"),
@@ -111,22 +113,24 @@ def start_kpi_summary(lines_stream: DataFrame, store_dir: str, checkpoint_dir: s
             F.coalesce(F.sum(F.when(F.col("category") == DISTILLED, F.col("fob_usd"))), F.lit(0.0)).alias("distilled"),
             F.min("period").alias("first_period"), F.max("period").alias("last_period"))
         parts.write.parquet(_batch_path(parts_dir, batch_id))
-        seen = c.select(F.explode(F.array(
-            F.struct(F.lit("country").alias("kind"), F.col("origin_country").alias("member")),
-            F.struct(F.lit("importer").alias("kind"), F.col("importer").alias("member")))).alias("m")) \
-            .select("m.kind", "m.member").where(F.col("member").isNotNull()).distinct()
-        earlier = _committed(spark, members_dir, MEMBERS_SCHEMA + ", batch_id bigint") \
-            .where(F.col("batch_id") < batch_id).select("kind", "member")
-        seen.join(earlier, ["kind", "member"], "left_anti").write.parquet(_batch_path(members_dir, batch_id))
-        c.unpersist()
-
-    writer = lines_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
-    return _run(writer, trigger_once)
+
+    sums = lines_stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint_dir}/parts")
+    c = clean_lines(lines_stream)
+    members = c.select(F.explode(F.array(
+        F.struct(F.lit("country").alias("kind"), F.col("origin_country").alias("member")),
+        F.struct(F.lit("importer").alias("kind"), F.col("importer").alias("member")))).alias("m")) \
+        .select("m.kind", "m.member").where(F.col("member").isNotNull()).dropDuplicates(["kind", "member"])
+    member_sink = (members.writeStream.outputMode("append").format("parquet")
+                   .option("path", members_dir).option("checkpointLocation", f"{checkpoint_dir}/members"))
+    _run(sums, trigger_once)
+    return _run(member_sink, trigger_once)
 
 
 def read_kpi_summary(spark: SparkSession, store_dir: str) -> DataFrame:
     parts = _committed(spark, f"{store_dir}/parts", PARTS_SCHEMA + ", batch_id bigint")
-    members = _committed(spark, f"{store_dir}/members", MEMBERS_SCHEMA + ", batch_id bigint")
+    members_dir = f"{store_dir}/members"
+    members = (spark.read.schema(MEMBERS_SCHEMA).parquet(members_dir) if path_exists(spark, members_dir)
+               else spark.createDataFrame([], MEMBERS_SCHEMA))
     counts = members.agg(
         F.count(F.when(F.col("kind") == "country", 1)).alias("n_paises"),
         F.count(F.when(F.col("kind") == "importer", 1)).alias("n_importadores"))
