@@ -1,17 +1,8 @@
 """Connected groups of companies in the importer-supplier trade network.
 
 Nodes are importers and suppliers (kept apart even with equal names); each
-line with both links them. Components come from the alternating large-star /
-small-star edge contraction (Kiveris et al., "Connected Components in
-MapReduce and Beyond", 2014): every round points each node's neighbours at
-the least node it can see, so components collapse into stars around their
-least node in a logarithmic number of rounds, and the edge set never grows.
-Node order puts importers before suppliers, so a component's centre is its
-least importer name.
-
-Each step is an aggregate and a join over distinct edges, with partial
-aggregation absorbing high-degree companies. Lineage is cut by a checkpoint
-after every step, so a long run neither re-plans nor recomputes earlier steps.
+line with both links them. Node order puts importers before suppliers, so a
+component's centre is its least importer name.
 """
 
 from __future__ import annotations
@@ -20,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.missing import clean_lines
+from tradelens.operators.components import component_labels, undirected
 from tradelens.session import checkpointed
 
 IMPORTER, SUPPLIER = 0, 1
@@ -29,63 +21,20 @@ def _node(kind: int, name_col: str):
     return F.struct(F.lit(kind).alias("kind"), F.col(name_col).alias("name"))
 
 
-def _both_ways(edges: DataFrame) -> DataFrame:
-    """Undirected edges (a < b) as directed (u, v) pairs in both directions."""
-    return edges.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
-        edges.select(F.col("b").alias("u"), F.col("a").alias("v")))
-
-
-def _normalized(pairs: DataFrame) -> DataFrame:
-    """Distinct undirected edges (a < b) from directed pairs, self-loops dropped."""
-    return pairs.where(F.col("u") != F.col("v")).select(
-        F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct()
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Link every larger neighbour of u to the least node of u's closed neighbourhood."""
-    s = _both_ways(edges)
-    least = s.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("m"))
-    out = s.join(least, "u").where(F.col("v") > F.col("u")).select(F.col("v").alias("u"), F.col("m").alias("v"))
-    return _normalized(out)
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Link u and its smaller neighbours to the least of them."""
-    s = _both_ways(edges).where(F.col("v") < F.col("u"))
-    least = s.groupBy("u").agg(F.min("v").alias("m"))
-    out = s.join(least, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
-    centres = least.select("u", F.col("m").alias("v"))
-    return _normalized(out.unionByName(centres))
-
-
-def component_labels(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
-    """(node, label) for every node with an edge; label is the least node of its component."""
-    current = checkpointed(edges)
-    for _ in range(max_rounds):
-        nxt = checkpointed(_small_star(checkpointed(_large_star(current))))
-        settled = nxt.subtract(current).isEmpty() and current.subtract(nxt).isEmpty()
-        current = nxt
-        if settled:
-            break
-    else:
-        raise RuntimeError("trade network did not settle; raise max_rounds")
-    # Settled components are stars: every edge joins the centre a to a member b.
-    members = current.select(F.col("b").alias("node"), F.col("a").alias("label"))
-    centres = current.select(F.col("a").alias("node"), F.col("a").alias("label")).distinct()
-    return members.unionByName(centres)
-
-
-def trade_network_components(lines: DataFrame, max_rounds: int = 200) -> DataFrame:
+def trade_network_components(lines: DataFrame) -> DataFrame:
     c = clean_lines(lines).select("importer", "supplier_name")
     importers = c.where(F.col("importer").isNotNull()).select(_node(IMPORTER, "importer").alias("node")).distinct()
     suppliers = c.where(F.col("supplier_name").isNotNull()).select(_node(SUPPLIER, "supplier_name").alias("node")).distinct()
     pairs = c.dropna().select(_node(IMPORTER, "importer").alias("u"), _node(SUPPLIER, "supplier_name").alias("v"))
-    linked = component_labels(_normalized(pairs), max_rounds)
+    linked = component_labels(undirected(pairs))
     # Companies without any link form their own component.
     labels = importers.unionByName(suppliers).join(linked, "node", "left").select(
         "node", F.coalesce("label", "node").alias("label"))
+    labels = checkpointed(labels)
+    # Sizes are checkpointed too, so that the join below can split a component that holds most companies.
     sizes = labels.groupBy("label").agg(
         F.count(F.when(F.col("node.kind") == IMPORTER, 1)).cast("long").alias("importers"),
         F.count(F.when(F.col("node.kind") == SUPPLIER, 1)).cast("long").alias("suppliers"))
+    sizes = checkpointed(sizes)
     return labels.where(F.col("node.kind") == IMPORTER).join(sizes, "label").select(
         F.col("node.name").alias("importer"), F.col("label.name").alias("component"), "importers", "suppliers")
