@@ -152,13 +152,17 @@ def _without(text: pd.Series, repeated: pd.Series) -> pd.Series:
 
 
 def without_repeated_lines(documents: DataFrame, fewest: int = 20) -> DataFrame:
-    """``documents`` without lines that have an earlier copy; all rows and columns stay."""
+    """``documents`` without lines that have an earlier copy, and without texts of which no word is left.
+
+    Other rows stay as they are, null and empty texts included, and so do all columns.
+    """
     found = repeated_lines(documents, fewest).selectExpr("owner line_owner", "digest line_digest", "repeated line_repeated")
     keyed = documents.withColumns({"line_owner": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)),
                                    "line_digest": F.xxhash64(F.coalesce("text", F.lit("")))})
     changed = F.col("line_repeated").isNotNull()
     return keyed.join(found, ["line_owner", "line_digest"], "left").withColumn("text", F.when(changed, _without(
-        F.when(changed, F.col("text")), "line_repeated")).otherwise(F.col("text"))).select(documents.columns)
+        F.when(changed, F.col("text")), "line_repeated")).otherwise(F.col("text"))).where(~changed | F.col("text").rlike(r"\S")).select(
+        documents.columns)
 
 
 def line_report(documents: DataFrame, fewest: int = 20) -> DataFrame:

@@ -12,18 +12,19 @@ where each text is scored where it lies.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from tradelens.llm.common import read, staged
 
 WORD = re.compile(r"\w+")
-RESULT = "doc_id bigint, held_out boolean, score double, predicted int"
 
 
 @dataclass(frozen=True)
@@ -109,8 +110,6 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
     rows = documents.select("doc_id", "text").join(F.broadcast(chosen), F.col("doc_id") == F.col("labelled"))
 
     def learn(frame):
-        import pandas as pd
-
         frame = frame.sort_values(["order", "text"], na_position="first")
         slots, weights, bias = fit(frame["text"], frame["toxic"], settings)
         return pd.DataFrame({"slots": [slots.tolist()], "weights": [weights.tolist()], "bias": [bias]})
@@ -119,37 +118,42 @@ def train(documents: DataFrame, labels: DataFrame, settings: Settings = Settings
         "model").applyInPandas(learn, "slots array<int>, weights array<double>, bias double")
 
 
-def toxicity_scores(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
-    """Score every row of ``documents`` for toxicity.
+def scorer(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()):
+    """Train on the labelled texts and return a function from a text column to its score column.
 
-    Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from
-    0.5 on). Only the text enters a score. A null text counts as empty and gets
-    the model's bias; repeated rows get equal scores; without any usable label
-    every score is 0.5 at most and ``predicted`` 0. Other columns are ignored.
+    Only the text enters a score. A null text counts as empty and gets the
+    model's bias alone. Without any usable label every score is just under 0.5.
     """
     # At most 2 ** slot_bits weights, of which L1 leaves some thousands.
     model = staged(train(documents, labels, settings), "toxicity-model").first()
-    dense = np.zeros(1 << settings.slot_bits, np.float32)
-    if model:
-        dense[model.slots] = model.weights
     sent = documents.sparkSession.sparkContext.broadcast(
-        (np.flatnonzero(dense), dense[dense != 0], model.bias if model else -1e-6))
+        (np.array(model.slots, np.int32), np.array(model.weights), model.bias) if model else (np.zeros(0, np.int32), np.zeros(0), -1e-6))
 
-    def score(batches):
+    @F.pandas_udf(DoubleType())
+    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         slots, weights, bias = sent.value
-        w, hashes = np.zeros(1 << settings.slot_bits, np.float32), WordHashes()
+        w, hashes = np.zeros(1 << settings.slot_bits), WordHashes()
         w[slots] = weights
-        for batch in batches:
+        for texts in batches:
             scores = []
-            for text in batch.column(2).to_pylist():
+            for text in texts:
                 found = features(text or "", hashes, settings.slot_bits)
-                found = np.unique(found[w[found] != 0])
-                scores.append(float(_sigmoid(float(w[found].sum(dtype=np.float64)) + bias)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(scores, pa.float64()), pa.array([int(x >= 0.5) for x in scores], pa.int32())],
-                ["doc_id", "held_out", "score", "predicted"])
+                scores.append(_sigmoid(w[np.unique(found[w[found] != 0])].sum() + bias))
+            yield pd.Series(scores, dtype="float64")
+
+    return score
+
 
-    return documents.select(F.col("doc_id").cast("long"), held_out(F.col("doc_id")).alias("held_out"), "text").mapInArrow(score, RESULT)
+def toxicity_scores(documents: DataFrame, labels: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    """Score every row of ``documents`` for toxicity.
+
+    Returns ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (1 from
+    0.5 on). Repeated rows get equal scores; null ids stay null and count as
+    trained on; other columns are ignored.
+    """
+    score = scorer(documents, labels, settings)
+    return documents.select(F.col("doc_id").cast("long"), held_out(F.col("doc_id")).alias("held_out"), score("text").alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
