@@ -70,11 +70,13 @@ def fit(texts, labels, settings: Settings) -> tuple[np.ndarray, np.ndarray, floa
     n = np.zeros((1 << s.slot_bits) + 1)
     z = np.zeros_like(n)
     bias = np.array([1 << s.slot_bits], np.int32)
+    l1 = np.full(len(n), s.l1)
+    l1[bias] = 0
 
     def weights(i):
         zi = z[i]
-        w = -(zi - np.sign(zi) * s.l1) / ((s.beta + np.sqrt(n[i])) / s.alpha + s.l2)
-        return np.where(np.abs(zi) <= s.l1, 0.0, w)
+        w = -(zi - np.sign(zi) * l1[i]) / ((s.beta + np.sqrt(n[i])) / s.alpha + s.l2)
+        return np.where(np.abs(zi) <= l1[i], 0.0, w)
 
     for _ in range(s.epochs):
         for slots, label in zip(rows, labels):
