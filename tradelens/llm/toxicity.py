@@ -31,11 +31,11 @@ WORD = re.compile(r"\w+")
 class Settings:
     """``max_rows`` bounds the labelled rows used for training, the least by a hash of their id."""
     slot_bits: int = 20
-    alpha: float = 4.0
+    alpha: float = 2.0
     beta: float = 1.0
     l1: float = 3.0
     l2: float = 1.0
-    epochs: int = 3
+    epochs: int = 4
     max_rows: int = 20_000
 
 
