@@ -1,13 +1,16 @@
 """Jobs without reference SQL: checked against brute force, exact counts or held-out accuracy."""
 
+import os
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.lines import make_lines
+from tradelens import jobs
 from tradelens.functions.missing import MISSING_TOKENS
 from tradelens.operators import approx, metrics, models, network, products
+from tradelens.operators.trends import monthly_trend_filled
 from tradelens.sources.tables import PRODUCT_RULES, lines, read_table
 
 
@@ -122,21 +125,49 @@ def test_category_model_accuracy(spark, data_root, train):
     assert by["training"] >= 0.90 and by["held_out"] >= 0.85
 
 
-def test_category_predictions_cover_every_described_line(spark, small_dir):
+def test_category_predictions_cover_every_described_line(spark, small_dir, tmp_path):
     src = lines(spark, small_dir)
-    pred = models.product_category_model(src)
+    pred = jobs.product_category_model(spark, small_dir, str(tmp_path / "model"))
     assert pred.count() == src.where(F.col("product_raw").isNotNull()).count()
     assert {r[0] for r in pred.select("predicted").distinct().collect()} <= {"Fermentadas (22.06)", "Destilados (22.08)"}
-
-
-def test_forecast_has_six_months_per_category(spark, small_dir):
-    fc = models.monthly_value_forecast(lines(spark, small_dir)).collect()
-    per = defaultdict(list)
-    for r in fc:
-        per[r["category"]].append((r["year"], r["month"]))
-        assert r["forecast"] >= 0
-    assert set(per) == {"Fermentadas (22.06)", "Destilados (22.08)", "Otros"}
-    assert all(len(v) == 6 for v in per.values())
+    assert {r["split"] for r in spark.read.json(str(tmp_path / "model" / "accuracy")).collect()} == {"held_out", "training"}
+
+
+def test_label_model_suggests_labels_for_real_texts_only(spark):
+    # Descriptions made up for the test.
+    taught = [{"product_raw": f"{word} BOTELLA {i}"} for i in range(12) for word in ("TEQUILA", "SIDRA")]
+    src = make_lines(spark, taught + [{"product_raw": "AGAVE BOTELLA"}, {"product_raw": None}, {"product_raw": "N/A"}])
+    got = {r["product_raw"]: r for r in models.product_label_model(src).collect()}
+    assert set(got) == {"AGAVE BOTELLA"}
+    assert got["AGAVE BOTELLA"]["suggested_label"] in {"TEQUILA", "SIDRA"} and 0.5 <= got["AGAVE BOTELLA"]["confidence"] <= 1
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "sf0.01", "sf0.1"])
+def test_forecast_beats_repeating_last_year(spark, data_root, tables):
+    """Summed over categories and several starts, each with the six months after it held out."""
+    series = defaultdict(dict)
+    for r in monthly_trend_filled(lines(spark, os.path.join(data_root, tables))).collect():
+        series[r["category"]][r["year"] * 12 + r["month"] - 1] = r["value"]
+    last = max(max(s) for s in series.values())
+    cuts = range(last - 30, last - 5, 6)
+    history = spark.createDataFrame([(f"{c}@{cut}", at // 12, at % 12 + 1, v) for c, s in series.items() for cut in cuts
+                                     for at, v in s.items() if at <= cut], "category string, year int, month int, value double")
+    ours = theirs = 0
+    for r in models.value_forecast(history).collect():
+        category, at = r["category"].split("@")[0], r["year"] * 12 + r["month"] - 1
+        ours += abs(r["forecast"] - series[category][at])
+        theirs += abs(series[category][at - 12] - series[category][at])
+    assert ours < theirs
+
+
+def test_forecast_of_short_histories(spark):
+    history = spark.createDataFrame([("one", 2024, 12, 5.0), ("two", 2024, 1, 1.0), ("two", 2024, 2, 3.0)],
+                                    "category string, year int, month int, value double")
+    got = defaultdict(list)
+    for r in models.value_forecast(history).orderBy("year", "month").collect():
+        got[r["category"]].append((r["period"], r["forecast"]))
+    assert got["one"] == [(f"2025-{m:02d}", 5.0) for m in range(1, 7)]
+    assert got["two"] == [(f"2024-{m:02d}", 2.0) for m in range(3, 9)]
 
 
 def test_long_chain_settles(spark):

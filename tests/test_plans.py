@@ -8,8 +8,11 @@ import tempfile
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, duck_views
+from tests.lines import make_lines
 from tests.workbooks import build_workbook, header_row
+from tradelens import jobs
 from tradelens.operators import rankings
+from tradelens.operators.enrich import FACT_COLUMNS, FACT_TABLE_SQL
 from tradelens.plans import bundle, publish, refresh, upsert
 from tradelens.sources.tables import EXPORTS, lines, read_table
 
@@ -38,15 +41,27 @@ def test_publish_layers_writes_strict_json(spark, small_dir):
         files = glob.glob(os.path.join(out, name, "**", "*.json"), recursive=True)
         records = [strict_json(line) for f in files for line in open(f, encoding="utf-8")]
         assert len(records) == manifest[name]
-    facts_dirs = sorted(os.path.basename(p) for p in glob.glob(os.path.join(out, "facts", "anio=*")))
-    assert facts_dirs and all(d.startswith("anio=") for d in facts_dirs)
-    sample = open(glob.glob(os.path.join(out, "facts", "anio=*", "*.json"))[0], encoding="utf-8").readline()
-    assert "nro_doc" in strict_json(sample) and "\\u00" not in sample
+    assert glob.glob(os.path.join(out, "facts", "year=2*"))
+    monthly = strict_json(open(glob.glob(os.path.join(out, "monthly", "*.json"))[0], encoding="utf-8").readline())
+    assert list(monthly) == ["AÑO_FULL", "MES", "CATEGORIA", "fob_usd", "ops", "peso_kg", "fecha"]
     meta = strict_json(open(glob.glob(os.path.join(out, "meta", "*.json"))[0], encoding="utf-8").readline())
     assert list(meta) == ["total_fob_usd", "total_ops", "n_paises", "n_importadores", "periodo",
                           "fob_fermentadas", "fob_destilados", "pct_fermentadas", "pct_destilados"]
 
 
+def test_published_facts_keep_all_fields(spark):
+    src = make_lines(spark, [{"year_raw": 24, "importer": "Ñ"}, {"year_raw": None}])
+    out = tempfile.mkdtemp(prefix="pub-")
+    publish.publish_layers(src, out, beside={"refused": spark.createDataFrame([("a",)], "file_name string")})
+    current = publish.latest_publication(spark, out)
+    assert os.path.isdir(os.path.join(current, "refused"))
+    texts = [line for f in glob.glob(os.path.join(current, "facts", "*", "*.json")) for line in open(f, encoding="utf-8")]
+    records = sorted((strict_json(t) for t in texts), key=lambda r: r["anio"] is None)
+    assert [r["anio"] for r in records] == [2024, None]
+    assert all(list(r) == [name for name, _ in FACT_COLUMNS] for r in records)
+    assert any("Ñ" in t for t in texts)
+
+
 def test_json_keeps_explicit_nulls_and_drops_nan(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="json-"), "records")
     df = spark.createDataFrame([("ñandú", float("nan"), None), ("b", float("inf"), 1.0)], "t string, x double, y double")
@@ -87,11 +102,26 @@ def test_refresh_reads_only_primary_workbooks(spark):
 def test_incremental_merge_with_restart_equals_batch(spark, small_dir):
     src, exports = lines(spark, small_dir), read_table(spark, small_dir, EXPORTS)
     store_dir = tempfile.mkdtemp(prefix="store-")
-    upsert.merge_all(spark, store_dir, src, exports, stop_after=2)
-    assert len(upsert.ExportStore(spark, store_dir).merged()) == 2
-    store = upsert.merge_all(spark, store_dir, src, exports)
-    assert store.merged() == upsert.merge_order(exports)
-    assert_same_rows(store.current(exports), duck_views(small_dir), upsert.EXPORT_UPSERT_SQL)
+    store = upsert.ExportStore(spark, store_dir)
+    assert store.current(exports).count() == 0
+    one = exports.where("role = 'primary'").orderBy("exported_at").limit(1)
+    store.merge(src, one)
+    assert store.merged().count() == 1
+    # A merge that stopped before its log entry leaves rows behind that must not count.
+    src.limit(50).write.parquet(os.path.join(store_dir, "lines", "attempt=stopped"))
+    for _ in range(2):
+        current = upsert.export_upsert(src, exports, store_dir)
+        assert_same_rows(current, duck_views(small_dir), upsert.EXPORT_UPSERT_SQL)
+    assert store.merged().count() == exports.where("role = 'primary'").count()
+
+
+def test_jobs_store_what_they_return(spark, small_dir, tmp_path):
+    facts = jobs.fact_table(spark, small_dir, str(tmp_path / "facts"))
+    assert_same_rows(facts, duck_views(small_dir), FACT_TABLE_SQL)
+    assert glob.glob(str(tmp_path / "facts" / "v=*" / "anio=2024"))
+    rows = jobs.workbook_scan(spark, small_dir, str(tmp_path / "books"))
+    assert spark.read.parquet(str(tmp_path / "books" / "lines")).count() == rows.count() > 0
+    assert {"file_name", "reason"} <= set(spark.read.json(str(tmp_path / "books" / "refused")).columns)
 
 
 def test_command_line_refresh(spark, tmp_path):

@@ -1,6 +1,8 @@
 """Streaming jobs: rows arriving in several batches, with a stop and restart, end equal to batch results."""
 
+import glob
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -57,8 +59,30 @@ def test_monthly_trend_stream(spark, small_dir, landed):
     assert_same_rows(streams.read_monthly_trend(spark, store), duck_views(small_dir), metrics.MONTHLY_TREND_SQL)
 
 
+def leave_unfinished_attempts(spark, root):
+    """Attempts that stopped half-way: some rows, but no completion marker; they sort before and after the finished ones."""
+    for batch in glob.glob(os.path.join(root, "batch_id=*")) + [os.path.join(root, "batch_id=99")]:
+        for name in ("v=0", "v=z"):
+            source = glob.glob(os.path.join(root, "batch_id=*", "v=*", "*.parquet"))[0]
+            os.makedirs(os.path.join(batch, name))
+            shutil.copy(source, os.path.join(batch, name))
+
+
+def test_unfinished_attempts_do_not_count(spark, small_dir, landed):
+    store = run_in_two_goes(spark, streams.start_monthly_trend, landed)
+    leave_unfinished_attempts(spark, store)
+    assert_same_rows(streams.read_monthly_trend(spark, store), duck_views(small_dir), metrics.MONTHLY_TREND_SQL)
+
+
 def test_kpi_stream(spark, small_dir, landed):
-    store = run_in_two_goes(spark, streams.start_kpi_summary, landed)
+    def start(stream, store, ckpt):
+        query = streams.start_kpi_summary(stream, store, ckpt)
+        for name in ("sums", "members", "record"):
+            if not os.path.isdir(os.path.join(store, name, "batch_id=99")):
+                leave_unfinished_attempts(spark, os.path.join(store, name))
+        return query
+
+    store = run_in_two_goes(spark, start, landed)
     assert_same_rows(streams.read_kpi_summary(spark, store), duck_views(small_dir), metrics.KPI_SUMMARY_SQL)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 import argparse
 
 from tradelens.operators.quality import export_overlap_report
-from tradelens.plans.publish import latest_publication, publish_layers, write_json
+from tradelens.plans.publish import latest_publication, publish_layers
 from tradelens.session import build_session, scratch_path
 from tradelens.sources.xlsx import decode_workbooks, quarantine, read_workbook_files, workbook_rows
 
@@ -29,15 +29,13 @@ def _staged_rows(spark, files_glob: str):
 
 def refresh(spark, primary: str, output: str, secondary: str | None = None) -> dict:
     rows, refused = _staged_rows(spark, primary)
-    manifest = {r["layer"]: r["records"] for r in publish_layers(rows, output).collect()}
-    current = latest_publication(spark, output)
-    result = {"publication": current, "refused": write_json(refused, f"{current}/refused"), **manifest}
+    beside = {"refused": refused}
     if secondary:
         extra_rows, extra_refused = _staged_rows(spark, secondary)
-        report = export_overlap_report(extra_rows, rows)
-        result["secondary_extra"] = write_json(report, f"{current}/secondary_extra")
-        result["secondary_refused"] = write_json(extra_refused, f"{current}/secondary_refused")
-    return result
+        beside |= {"secondary_extra": export_overlap_report(extra_rows, rows), "secondary_refused": extra_refused}
+    manifest = {r["layer"]: r["records"] for r in publish_layers(rows, output, beside).collect()}
+    current = latest_publication(spark, output)
+    return {"publication": current, **manifest, **{name: spark.read.text(f"{current}/{name}").count() for name in beside}}
 
 
 def main(argv=None) -> int:

@@ -30,9 +30,14 @@ def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich.enrich_lines(_lines(spark, data_dir))
 
 
-def fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The published fact table: every line under the sixteen published column names."""
-    return enrich.fact_table(_lines(spark, data_dir))
+def fact_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The published fact table: every line under the sixteen published column names, stored split by year.
+
+    Written as a new version under ``out_dir`` (default: a new shared folder), which replaces the one before whole.
+    """
+    facts = enrich.fact_table(_lines(spark, data_dir))
+    version = enrich.write_fact_table(facts, out_dir or scratch_path(spark, "facts"))
+    return spark.read.schema(facts.schema).parquet(version).select(facts.columns)
 
 
 def fact_explorer(spark: SparkSession, data_dir: str, filters: dict | None = None) -> DataFrame:
@@ -305,9 +310,25 @@ def workbook_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return xlsx.workbook_check(_decoded_workbooks(spark, data_dir))
 
 
-def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of every accepted workbook's data sheet."""
-    return xlsx.workbook_rows(_decoded_workbooks(spark, data_dir))
+def workbook_number_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cells of each pending workbook's numeric columns that hold a number, nothing, or no readable number."""
+    return xlsx.workbook_number_check(_decoded_workbooks(spark, data_dir))
+
+
+def workbook_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Typed rows of every accepted workbook's data sheet.
+
+    Stores them in ``<out_dir>/lines`` and the refused workbooks with their
+    reason in ``<out_dir>/refused`` (default: a new shared folder).
+    """
+    out = out_dir or scratch_path(spark, "workbooks")
+    decoded = _decoded_workbooks(spark, data_dir)
+    decoded.write.parquet(f"{out}/decoded")
+    decoded = spark.read.schema(decoded.schema).parquet(f"{out}/decoded")
+    xlsx.quarantine(decoded).write.json(f"{out}/refused")
+    rows = xlsx.workbook_rows(decoded)
+    rows.write.parquet(f"{out}/lines")
+    return spark.read.schema(rows.schema).parquet(f"{out}/lines")
 
 
 def declaration_report_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -329,9 +350,13 @@ def report_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
     return bundle.report_bundle(_lines(spark, data_dir))
 
 
-def export_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current lines after later primary exports replace the months they re-deliver."""
-    return upsert.current_rows(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
+def export_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Current lines after later primary exports replace the months they re-deliver.
+
+    Merges the exports that the store (default: a new shared folder) does not hold yet.
+    """
+    return upsert.export_upsert(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS),
+                                store_dir or scratch_path(spark, "export-store"))
 
 
 def approx_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,9 +379,17 @@ def trade_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.trade_network_components(_lines(spark, data_dir))
 
 
-def product_category_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fermented-or-distilled prediction from the description text, for every described line."""
-    return models.product_category_model(_lines(spark, data_dir))
+def product_category_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fermented-or-distilled prediction from the description text, for every described line.
+
+    Stores the predictions in ``<out_dir>/predictions`` and the accuracy on
+    held-out and training texts in ``<out_dir>/accuracy`` (default: a new shared folder).
+    """
+    out = out_dir or scratch_path(spark, "category-model")
+    predictions, accuracy = models.product_category_model(_lines(spark, data_dir))
+    accuracy.write.json(f"{out}/accuracy")
+    predictions.write.parquet(f"{out}/predictions")
+    return spark.read.schema(predictions.schema).parquet(f"{out}/predictions")
 
 
 def product_label_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -370,7 +403,7 @@ def monthly_value_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _line_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parquet_stream(spark, table_path(data_dir, LINES), max_files_per_trigger=1, schema=SCHEMAS[LINES])
+    return parquet_stream(spark, table_path(data_dir, LINES), schema=SCHEMAS[LINES])
 
 
 def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,6 +431,6 @@ def stream_late_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming ingest of arriving workbooks, each file counted once."""
     root = scratch_path(spark, "stream-workbooks")
-    wb = parquet_stream(spark, table_path(data_dir, WORKBOOKS), max_files_per_trigger=1, schema=SCHEMAS[WORKBOOKS])
+    wb = parquet_stream(spark, table_path(data_dir, WORKBOOKS), schema=SCHEMAS[WORKBOOKS])
     streams.start_workbook_ingest(wb, f"{root}/store", f"{root}/checkpoint")
     return streams.read_ingested_lines(spark, f"{root}/store")

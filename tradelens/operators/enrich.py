@@ -75,7 +75,7 @@ def write_fact_table(facts: DataFrame, path: str) -> str:
     deleting the previous one.
     """
     version = new_version_path(path)
-    facts.write.mode("errorifexists").partitionBy("anio").parquet(version)
+    facts.write.partitionBy("anio").parquet(version)
     return version
 
 
@@ -100,7 +100,7 @@ def _scan_filters(filters: dict) -> list:
         if value is None:
             continue
         if name == "anio":
-            years = [value] + ([value - 2000] if 2000 <= value < 2100 else [])
+            years = [value] + ([value - 2000] if value < 2100 else [])
             out.append(F.col("year_raw").isin(*years))
         elif name == "mes":
             out.append(F.col("month") == value)

@@ -21,6 +21,15 @@ def value_sum(col: str = "fob_usd") -> Column:
     return F.coalesce(F.sum(col), F.lit(0.0)).cast("double")
 
 
+def compared(value: str = "value") -> Column:
+    """The total that rankings compare: to a hundredth of a cent.
+
+    Sums of doubles differ in their last digits with the order of addition;
+    0.1 + 0.2 and 0.3 are equal totals and have to tie.
+    """
+    return F.round(value, 4)
+
+
 def ops_count(col: str = "doc_no") -> Column:
     return F.count(col).cast("long")
 

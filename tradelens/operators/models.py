@@ -12,28 +12,25 @@ hash of the raw text, so every copy of a held-out text stays out of training.
 
 from __future__ import annotations
 
-import sys
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.functions.calendar import period_key
+from tradelens.functions.missing import present_text
 from tradelens.functions.rules import DEFAULT_RULES, first_rule
 from tradelens.functions.tariff import DISTILLED, FERMENTED, tariff_category
 from tradelens.functions.text import normalize_text
 from tradelens.operators.trends import monthly_trend_filled
-
-# The forecast runs per category on executors; ship its code by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from tradelens.session import checkpointed
 
 HOLDOUT_BUCKETS = 5
 FEATURES = 1 << 13
+TOLERANCE = 1e-3  # relative change of the loss at which training ends, after some tens of rounds
+ENOUGH_ROUNDS = 10_000  # never reached
 
 
 def _holdout(text_col: str = "product_raw"):
@@ -42,13 +39,13 @@ def _holdout(text_col: str = "product_raw"):
 
 
 def _text_features() -> list:
-    words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}%]+", minTokenLength=2)
+    words = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^\\p{L}\\p{N}%]+")
     chars = RegexTokenizer(inputCol="text", outputCol="chars", pattern=".", gaps=False, minTokenLength=1)
     trigrams = NGram(n=3, inputCol="chars", outputCol="trigrams")
     tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=FEATURES)
     tf_tri = HashingTF(inputCol="trigrams", outputCol="tf_tri", numFeatures=FEATURES)
     assemble = VectorAssembler(inputCols=["tf_words", "tf_tri"], outputCol="tf")
-    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="features")
     return [words, chars, trigrams, tf_words, tf_tri, assemble, idf]
 
 
@@ -59,15 +56,15 @@ def _descriptions(lines: DataFrame, label: "F.Column") -> DataFrame:
     return d.withColumn("text", normalize_text("product_raw")).withColumn("held_out", _holdout())
 
 
-def _fit(train: DataFrame, max_iter: int = 30):
-    """Fit text features and a weighted logistic regression; returns (model, label names)."""
+def _fit(train: DataFrame):
+    """Fit text features and a weighted logistic regression until it converges; returns (model, label names)."""
     train = train.persist()
     try:
         if train.isEmpty():
             raise ValueError("no labelled descriptions to learn from")
         indexer = StringIndexer(inputCol="label_text", outputCol="label").fit(train)
         lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight",
-                                maxIter=max_iter, regParam=1e-4, elasticNetParam=0.0)
+                                maxIter=ENOUGH_ROUNDS, tol=TOLERANCE, regParam=1e-4, elasticNetParam=0.0)
         model = Pipeline(stages=_text_features() + [lr]).fit(indexer.transform(train))
     finally:
         train.unpersist()
@@ -95,14 +92,18 @@ def train_category_model(lines: DataFrame):
     return model, _accuracy(_predicted_text(model, labelled))
 
 
-def product_category_model(lines: DataFrame) -> DataFrame:
-    """Predicted category for every line with a description (export_id, row_no, predicted)."""
-    model, _ = train_category_model(lines)
+def product_category_model(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(predictions, accuracy): the category of every line with a description, and how often the model is right.
+
+    Predictions are (export_id, row_no, predicted); accuracy is by split, ``held_out`` or ``training``.
+    """
+    model, accuracy = train_category_model(lines)
     texts = lines.where(F.col("product_raw").isNotNull()).select("product_raw").distinct() \
         .withColumn("text", normalize_text("product_raw"))
-    predicted = _predicted_text(model, texts).select("product_raw", "predicted")
+    # Checkpointed, so that the join can split a description that many lines share.
+    predicted = checkpointed(_predicted_text(model, texts).select("product_raw", "predicted"))
     return lines.where(F.col("product_raw").isNotNull()).join(predicted, "product_raw").select(
-        "export_id", "row_no", "predicted")
+        "export_id", "row_no", "predicted"), accuracy
 
 
 def train_label_model(lines: DataFrame, rules=DEFAULT_RULES):
@@ -114,9 +115,12 @@ def train_label_model(lines: DataFrame, rules=DEFAULT_RULES):
 
 
 def product_label_model(lines: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
-    """Suggested label for each description no rule catches, with its confidence and line count."""
+    """Suggested label for each description no rule catches, with its confidence and line count.
+
+    Missing descriptions have no text to judge and get no suggestion.
+    """
     model, _ = train_label_model(lines, rules)
-    missed = lines.withColumn("_n", normalize_text("product_raw")).where(first_rule("_n", rules).isNull())
+    missed = lines.where(present_text("product_raw").isNotNull()).withColumn("_n", normalize_text("product_raw")).where(first_rule("_n", rules).isNull())
     texts = missed.groupBy("product_raw").agg(F.count(F.lit(1)).cast("long").alias("rows")) \
         .withColumn("text", normalize_text("product_raw"))
     scored = _predicted_text(model, texts)
@@ -126,50 +130,34 @@ def product_label_model(lines: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
 
 
 FORECAST_HORIZON = 6
-FORECAST_SCHEMA = "category string, year int, month int, period string, forecast double, fitted_months int"
-
-
-def _forecast_category(pdf: pd.DataFrame, horizon: int = FORECAST_HORIZON) -> pd.DataFrame:
-    """Least-squares trend plus month-of-year effects over one category's monthly series."""
-    pdf = pdf.sort_values("m_idx")
-    t = pdf["m_idx"].to_numpy(dtype=float)
-    y = pdf["value"].to_numpy(dtype=float)
-    months = (pdf["m_idx"].to_numpy() % 12)
-    last = int(pdf["m_idx"].max())
-    future = np.arange(last + 1, last + 1 + horizon)
-
-    def design(tt, mm, seasonal):
-        cols = [np.ones_like(tt), tt - t.mean()]
-        if seasonal:
-            cols += [(mm == k).astype(float) for k in range(1, 12)]
-        return np.column_stack(cols)
-
-    seasonal = len(y) >= 24
-    if len(y) >= 3:
-        coef, *_ = np.linalg.lstsq(design(t, months, seasonal), y, rcond=None)
-        pred = design(future.astype(float), future % 12, seasonal) @ coef
-    else:
-        pred = np.full(horizon, y.mean() if len(y) else 0.0)
-    pred = np.maximum(pred, 0.0)
-    years = future // 12
-    mons = future % 12 + 1
-    return pd.DataFrame({
-        "category": pdf["category"].iloc[0],
-        "year": years.astype("int32"),
-        "month": mons.astype("int32"),
-        "period": [f"{y:d}-{m:02d}" for y, m in zip(years, mons)],
-        "forecast": pred,
-        "fitted_months": np.full(horizon, len(y), dtype="int32"),
-    })
 
 
-def monthly_value_forecast(lines: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
-    """Next ``horizon`` months of value per category from the gap-filled monthly series.
+def value_forecast(history: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Forecast the months after a monthly history (category, year, month, value).
 
-    History is aggregated by Spark to one row per (month, category); each
-    category's series (bounded by the calendar) is then fitted on an executor.
+    A month's usual value is the category's mean plus the mean distance of its
+    month of the year from it. What the latest month lies above or below its
+    usual value fades with every month ahead, by the factor at which such
+    distances carried over so far. Built-in aggregates over one row per month
+    give all of this for a history of any length: without earlier months to
+    learn from, there is no season and nothing carries over.
     """
-    history = monthly_trend_filled(lines).select(
-        "category", (F.col("year") * 12 + F.col("month") - 1).alias("m_idx"), "value")
-    return history.groupBy("category").applyInPandas(
-        lambda pdf: _forecast_category(pdf, horizon), FORECAST_SCHEMA)
+    at = F.col("year") * 12 + F.col("month") - 1
+    h = history.select("category", at.alias("at"), (at % 12).alias("of_year"), "value")
+    months = Window.partitionBy("category").orderBy("at")
+    usual = h.withColumn("usual", F.avg("value").over(Window.partitionBy("category", "of_year")))
+    off = usual.withColumn("off", F.col("value") - F.col("usual")).withColumn("off_before", F.lag("off").over(months))
+    level = off.groupBy("category").agg(
+        F.avg("value").alias("mean"), F.max("at").alias("last"), F.max_by("off", "at").alias("last_off"),
+        F.least(F.greatest(F.coalesce(F.regr_slope("off", "off_before"), F.lit(0.0)), F.lit(-1.0)), F.lit(1.0)).alias("carried"),
+        F.count(F.lit(1)).cast("int").alias("fitted_months"))
+    ahead = level.withColumn("at", F.explode(F.sequence(F.col("last") + 1, F.col("last") + horizon))).withColumn("of_year", F.col("at") % 12)
+    year, month = F.floor(F.col("at") / 12).cast("int"), (F.col("of_year") + 1).cast("int")
+    forecast = F.coalesce("usual", "mean") + F.pow("carried", F.col("at") - F.col("last")) * F.col("last_off")
+    return ahead.join(usual.select("category", "of_year", "usual").distinct(), ["category", "of_year"], "left").select(
+        "category", year.alias("year"), month.alias("month"), period_key(year, month).alias("period"), forecast.alias("forecast"), "fitted_months")
+
+
+def monthly_value_forecast(lines: DataFrame, horizon: int = FORECAST_HORIZON) -> DataFrame:
+    """Next ``horizon`` months of value per category from the gap-filled monthly series."""
+    return value_forecast(monthly_trend_filled(lines), horizon)

@@ -1,6 +1,6 @@
-"""Exact positions of rows within groups, without sending a group to one task.
+"""Exact positions and medians within groups, without sending a group to one task.
 
-Ranks and medians need each row's position in its group's sort order. A
+Ranks need each row's position in its group's sort order. A
 window partitioned by the group would place the whole group in one task, and
 one importer or product may hold a third of all rows. Instead rows are
 range-partitioned on (group, order), so a large group is split over many
@@ -63,26 +63,28 @@ def competition_rank(df: DataFrame, group_cols: list[str], value_col: str, desce
     return out.drop("_pos", "_first", *[f"_f_{c}" for c in group_cols + [value_col]])
 
 
-def middle_values(pos: DataFrame, group_cols: list[str], pos_col: str, value_col: str, out_col: str) -> DataFrame:
-    """Mean of the middle one or two values per group, from rows carrying positions."""
-    sizes = pos.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_size"))
-    sizes = sizes.select(*[F.col(c).alias(f"_s_{c}") for c in group_cols], "_size")
-    cond = F.lit(True)
-    for c in group_cols:
-        cond = cond & F.col(c).eqNullSafe(F.col(f"_s_{c}"))
-    half = (F.col("_size") - 1) / 2
-    middle = pos.join(sizes, cond, "inner").where(
-        (F.col(pos_col) == F.floor(half)) | (F.col(pos_col) == F.ceil(half)))
-    return middle.groupBy(*group_cols).agg(F.avg(value_col).alias(out_col), F.first("_size").alias("size"))
-
-
-def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median",
-                 with_size: bool = False) -> DataFrame:
-    """Exact median per group (mean of the middle two for even counts), one row per group.
+def exact_median(df: DataFrame, group_cols: list[str], value_col: str, out_col: str = "median") -> DataFrame:
+    """Exact median and ``size`` per group, one row per group; the mean of the middle two for even sizes.
 
-    Group sizes are counted from the checkpointed positions, so the input is
-    evaluated once. ``with_size`` keeps the group's row count as ``size``.
+    A quantile sketch brackets each group's middle within a thousandth of its
+    rows. A second aggregate counts the rows below the bracket and those at
+    each value inside it, where the middle is then found by adding up. Nothing
+    is sorted but those few values, and no group has to fit in a task.
     """
-    pos = positions(df.select(*group_cols, value_col), group_cols, [F.col(value_col).asc()], "_pos")
-    out = middle_values(pos, group_cols, "_pos", value_col, out_col)
-    return out if with_size else out.drop("size")
+    keys = [f"_g{i}" for i in range(len(group_cols))]
+    same = F.lit(True)
+    for c, key in zip(group_cols, keys):
+        same = same & F.col(c).eqNullSafe(F.col(key))
+    bracket = df.where(F.col(value_col).isNotNull()).groupBy(*[F.col(c).alias(k) for c, k in zip(group_cols, keys)]).agg(
+        F.count(F.lit(1)).alias("size"),
+        F.percentile_approx(value_col, F.array(F.lit(0.4995), F.lit(0.5005)), F.lit(10_000)).alias("_b"))
+    # Checkpointed, so that the join can split a group that holds many of the rows.
+    placed = df.where(F.col(value_col).isNotNull()).join(checkpointed(bracket), same).where(F.col(value_col) <= F.col("_b")[1])
+    inside = F.when(F.col(value_col) >= F.col("_b")[0], F.col(value_col))
+    steps = placed.groupBy(*keys, "size", inside.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    until = F.sum("_n").over(Window.partitionBy(*keys).orderBy(F.col("_v").asc_nulls_first()))
+    taken = sum((((F.col("_until") - F.col("_n") <= at) & (at < F.col("_until"))).cast("int")
+                 for at in (F.floor((F.col("size") - 1) / 2), F.ceil((F.col("size") - 1) / 2))), F.lit(0))
+    middle = steps.withColumn("_until", until).withColumn("_taken", taken).where("_taken > 0")
+    return middle.groupBy(*[F.col(k).alias(c) for c, k in zip(group_cols, keys)]).agg(
+        (F.sum(F.col("_v") * F.col("_taken")) / 2).alias(out_col), F.first("size").alias("size"))

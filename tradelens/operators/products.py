@@ -14,7 +14,8 @@ from tradelens.functions.rules import DEFAULT_RULES, LABEL_LENGTH, NO_RULE_LABEL
 from tradelens.functions.text import normalize_text
 from tradelens.operators.measures import prepared, value_sum
 from tradelens.operators.oracle_sql import LINES_CTE, RAW_NORMALIZED_SQL, RULE_LABELS_SQL, RULE_SQL
-from tradelens.operators.ordering import middle_values, positions
+from tradelens.operators.ordering import exact_median
+from tradelens.session import checkpointed
 
 
 def _distinct_descriptions(lines: DataFrame) -> DataFrame:
@@ -114,21 +115,16 @@ def unit_value_by_product(lines: DataFrame) -> DataFrame:
 def unit_value_outliers(lines: DataFrame, min_rows: int = 20, threshold: float = 5.0) -> DataFrame:
     """Lines whose price per litre is more than ``threshold`` MADs from their product's median.
 
-    Median and MAD are exact, computed from distributed positions, so a product
-    holding a third of all lines is still spread over many tasks. Unit values
-    are computed once: the first positions pass checkpoints them with every
-    column the later steps need.
+    Median and MAD are exact. They are small tables, one row per product, and
+    checkpointed, so that joins to them can split a product holding many lines.
     """
     u = _unit_values(lines).select("export_id", "row_no", "product", "unit_value")
-    by_value = positions(u, ["product"], [F.col("unit_value").asc()], "_pos")
-    med = middle_values(by_value, ["product"], "_pos", "unit_value", "median")
-    dev = by_value.drop("_pos").join(med, "product").withColumn(
-        "_dev", F.abs(F.col("unit_value") - F.col("median")))
-    by_dev = positions(dev, ["product"], [F.col("_dev").asc()], "_pos")
-    mad = middle_values(by_dev, ["product"], "_pos", "_dev", "mad").drop("size")
-    scored = by_dev.join(mad, "product").where((F.col("size") >= min_rows) & (F.col("mad") > 0)) \
-        .withColumn("score", F.col("_dev") / F.col("mad"))
-    return scored.where(F.col("score") > threshold).select(
+    medians = checkpointed(exact_median(u, ["product"], "unit_value"))
+    deviation = F.abs(F.col("unit_value") - F.col("median"))
+    deviations = u.join(medians, "product").select("product", deviation.alias("deviation"))
+    mads = exact_median(deviations, ["product"], "deviation", "mad").drop("size")
+    usual = checkpointed(medians.join(mads, "product").where((F.col("size") >= min_rows) & (F.col("mad") > 0)))
+    return u.join(usual, "product").withColumn("score", deviation / F.col("mad")).where(F.col("score") > threshold).select(
         "export_id", "row_no", "product", "unit_value", "median", "mad", "score")
 
 

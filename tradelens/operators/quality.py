@@ -57,7 +57,7 @@ def line_quality_report(lines: DataFrame, exports: DataFrame) -> DataFrame:
         F.count(F.when(F.col("year_raw").isNull(), 1)).cast("long").alias("missing_year"),
         F.count(F.when(F.col("month").isNull(), 1)).cast("long").alias("missing_month"),
         F.count(F.when(~F.col("month").between(1, 12), 1)).cast("long").alias("bad_month"),
-        F.count(F.when(~F.col("tariff_code").rlike("^[0-9]{8}$"), 1)).cast("long").alias("bad_code"),
+        F.count(F.when(~F.col("tariff_code").rlike(r"\A[0-9]{8}\z"), 1)).cast("long").alias("bad_code"),
         F.count(F.when(F.col("fob_usd").isNull(), 1)).cast("long").alias("missing_value"),
         F.count(F.when(F.col("doc_no").isNull(), 1)).cast("long").alias("missing_doc"),
         F.count(F.when(F.col("product_raw").isNull() | (strip_edges(F.col("product_raw")) == ""), 1))
@@ -105,24 +105,25 @@ def fx_consistency_report(lines: DataFrame, tolerance: float = 0.01) -> DataFram
 def unknown_tariff_codes(lines: DataFrame, schedule: DataFrame) -> DataFrame:
     """Codes missing from the tariff schedule, or used in a month outside their validity.
 
-    The schedule has a fixed size (one row per chapter code), so it is
-    broadcast and the lines are never shuffled for the lookup.
+    Codes compare as stored, so a missing-value token in their column is an
+    unlisted code. Lines are added up by code and month before they meet the schedule.
     """
     sched = schedule.select(
         F.col("tariff_code").alias("_code"),
         (F.year("valid_from") * 12 + F.month("valid_from")).alias("vf_idx"),
         F.dayofmonth("valid_from").alias("vf_day"),
-        (F.year("valid_to") * 12 + F.month("valid_to")).alias("vt_idx"),
-        F.lit(True).alias("_listed"))
-    c = clean_lines(lines).where(F.col("tariff_code").isNotNull()).withColumn(
-        "m_idx", F.when(F.col("month").between(1, 12), month_index(full_year("year_raw"), F.col("month"))))
-    j = c.join(F.broadcast(sched), c["tariff_code"] == sched["_code"], "left")
+        (F.year("valid_to") * 12 + F.month("valid_to")).alias("vt_idx"))
+    months = lines.where(F.col("tariff_code").isNotNull()).select(
+        "tariff_code", present_amount("fob_usd").alias("fob_usd"),
+        F.when(F.col("month").between(1, 12), month_index(full_year("year_raw"), F.col("month"))).alias("m_idx")).groupBy(
+        "tariff_code", "m_idx").agg(F.count(F.lit(1)).alias("n"), F.sum("fob_usd").alias("v"))
+    j = months.join(sched, months["tariff_code"] == sched["_code"], "left")
     before = (F.col("m_idx") < F.col("vf_idx")) | ((F.col("m_idx") == F.col("vf_idx")) & (F.col("vf_day") > 1))
     after = F.col("vt_idx").isNotNull() & (F.col("m_idx") > F.col("vt_idx"))
-    reason = (F.when(F.col("_listed").isNull(), F.lit("unlisted"))
+    reason = (F.when(F.col("_code").isNull(), F.lit("unlisted"))
               .when(F.col("m_idx").isNotNull() & (before | after), F.lit("out_of_validity")))
     return j.withColumn("reason", reason).where(F.col("reason").isNotNull()).groupBy("tariff_code", "reason").agg(
-        F.count(F.lit(1)).cast("long").alias("rows"), value_sum("fob_usd").alias("value"))
+        F.sum("n").cast("long").alias("rows"), value_sum("v").alias("value"))
 
 
 def tariff_coverage(lines: DataFrame) -> DataFrame:
@@ -192,7 +193,10 @@ SELECT export_id, CAST(COUNT(*) AS BIGINT) AS rows, CAST(COUNT(*) FILTER (WHERE
        CAST(MAX(abs(fob_mxn / e - 1)) FILTER (WHERE ok) AS DOUBLE) AS max_gap
 FROM x GROUP BY export_id"""
 
-UNKNOWN_TARIFF_CODES_SQL = f"""WITH {LINES_CTE},
+UNKNOWN_TARIFF_CODES_SQL = """WITH l AS (
+  SELECT tariff_code, CASE WHEN isnan(fob_usd) THEN NULL ELSE fob_usd END AS fob_usd,
+         CASE WHEN year_raw < 100 THEN year_raw + 2000 ELSE year_raw END AS year, month
+  FROM customs_lines WHERE tariff_code IS NOT NULL),
 x AS (
   SELECT l.tariff_code, l.fob_usd,
     CASE WHEN s.tariff_code IS NULL THEN 'unlisted'
@@ -200,8 +204,7 @@ x AS (
               AND (make_date(l.year, l.month, 1) < s.valid_from
                    OR (s.valid_to IS NOT NULL AND make_date(l.year, l.month, 1) > s.valid_to))
          THEN 'out_of_validity' END AS reason
-  FROM lines l LEFT JOIN tariff_schedule s ON l.tariff_code = s.tariff_code
-  WHERE l.tariff_code IS NOT NULL)
+  FROM l LEFT JOIN tariff_schedule s ON l.tariff_code = s.tariff_code)
 SELECT tariff_code, reason, CAST(COUNT(*) AS BIGINT) AS rows, CAST(COALESCE(SUM(fob_usd), 0) AS DOUBLE) AS value
 FROM x WHERE reason IS NOT NULL GROUP BY tariff_code, reason"""
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.rounding import percent
-from tradelens.operators.measures import distinct_count, ops_count, prepared, value_sum, with_year_category
+from tradelens.operators.measures import compared, distinct_count, ops_count, prepared, value_sum, with_year_category
 from tradelens.functions.missing import clean_lines
 from tradelens.operators.oracle_sql import LINES_CTE
 
@@ -34,7 +34,7 @@ def top_groups(frame: DataFrame, keys: dict[str, Column | str], n: int,
     aggs = [value_sum("fob_usd").alias("value"), ops_count("doc_no").alias("ops")]
     aggs += [agg.alias(name) for name, agg in (extra or {}).items()]
     agg = grouped.groupBy(*names).agg(*aggs)
-    order = [F.col("value").desc()] + [F.col(k).asc_nulls_last() for k in names]
+    order = [compared().desc()] + [F.col(k).asc_nulls_last() for k in names]
     best = agg.orderBy(*order).limit(n)
     # The window sees at most n rows, so its single partition is bounded by n.
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
@@ -90,7 +90,7 @@ def top_suppliers(lines: DataFrame, n: int = 20) -> DataFrame:
     agg = parties.groupBy("supplier").agg(
         value_sum("v").alias("value"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("ops"),
         distinct_count("importer").alias("importers"), distinct_count("origin_country").alias("countries"))
-    order = [F.col("value").desc(), F.col("supplier").asc()]
+    order = [compared().desc(), F.col("supplier").asc()]
     best = agg.orderBy(*order).limit(n)
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
         "supplier", "value", "ops", "importers", "countries", "rank")
@@ -104,7 +104,7 @@ def top_products_per_category(lines: DataFrame, n: int = 5) -> DataFrame:
     """
     agg = prepared(lines).groupBy("category", "product").agg(
         value_sum("fob_usd").alias("value"), ops_count("doc_no").alias("ops"))
-    w = Window.partitionBy("category").orderBy(F.col("value").desc(), F.col("product").asc())
+    w = Window.partitionBy("category").orderBy(compared().desc(), F.col("product").asc())
     ranked = agg.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
     return ranked.select("category", "rank", "product", "value", "ops")
 
@@ -118,7 +118,7 @@ def market_concentration(lines: DataFrame, n: int = 3) -> DataFrame:
     c = clean_lines(lines).select("importer", "fob_usd")
     by_name = c.groupBy("importer").agg(value_sum("fob_usd").alias("value"))
     total = by_name.agg(F.coalesce(F.sum("value"), F.lit(0.0)).alias("total")).scalar()
-    order = [F.col("value").desc(), F.col("importer").asc()]
+    order = [compared().desc(), F.col("importer").asc()]
     best = by_name.where(F.col("importer").isNotNull()).orderBy(*order).limit(n)
     w = Window.orderBy(*order)
     running = F.sum("value").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))

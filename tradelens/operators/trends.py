@@ -15,7 +15,7 @@ from tradelens.functions.calendar import full_year, month_index, period_key
 from tradelens.functions.missing import clean_lines
 from tradelens.functions.rounding import growth_percent, percent, round_half_even
 from tradelens.functions.tariff import CATEGORIES, DISTILLED, FERMENTED, OTHER
-from tradelens.operators.measures import ops_count, value_sum, with_year_category
+from tradelens.operators.measures import compared, ops_count, value_sum, with_year_category
 from tradelens.operators.ordering import competition_rank
 from tradelens.operators.oracle_sql import LINES_CTE
 
@@ -132,8 +132,9 @@ def importer_rank_by_year(lines: DataFrame) -> DataFrame:
     is still split over many tasks.
     """
     agg = _yearly_by(lines, "importer", "importer")
-    ranked = competition_rank(agg, ["year"], "value", descending=True)
-    totals = agg.groupBy("year").agg(F.sum("value").alias("year_total"))
+    ranked = competition_rank(agg.withColumn("compared", compared()), ["year"], "compared", descending=True)
+    # From the ranks, which are checkpointed on the way: the lines are read once.
+    totals = ranked.groupBy("year").agg(F.sum("value").alias("year_total"))
     return ranked.join(totals, "year").select(
         F.col("year").cast("int"), "importer", "value", "rank",
         F.when(F.col("year_total") != 0, round_half_even(F.col("value") / F.col("year_total") * 100.0, 2))
@@ -184,7 +185,7 @@ def importer_hhi_by_year(lines: DataFrame) -> DataFrame:
     totals = per.groupBy("year").agg(F.sum("value").alias("total"), F.count(F.lit(1)).alias("importers"))
     shares = per.join(totals, "year").withColumn(
         "share", F.when(F.col("total") != 0, F.col("value") / F.col("total") * 100.0))
-    w = Window.partitionBy("year").orderBy(F.col("value").desc(), F.col("importer").asc())
+    w = Window.partitionBy("year").orderBy(compared().desc(), F.col("importer").asc())
     top = shares.withColumn("r", F.row_number().over(w)).where(F.col("r") <= 3).groupBy("year").agg(
         F.sum("share").alias("top_three_share"))
     hhi = shares.groupBy("year").agg(

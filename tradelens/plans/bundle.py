@@ -3,7 +3,7 @@
 A dashboard document holds the KPI record, nine summary layers and the facts.
 Instead of one giant row (which would pass all facts through one task), the
 bundle is a distributed DataFrame of (layer, position, record): the record is
-a JSON object with explicit nulls, and position orders records within a
+a JSON object with the dashboard's field names and explicit nulls, and position orders records within a
 layer (rank for rankings, key order for series; facts have no order).
 """
 
@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelens.plans.publish import FACTS, json_safe, layer_frames
+from tradelens.plans.publish import FACTS, FIELDS, json_safe, layer_frames
 
 # Keys that order each series layer.
 SERIES_ORDER = {
@@ -25,7 +25,8 @@ SERIES_ORDER = {
 
 def _records(name: str, frame: DataFrame) -> DataFrame:
     safe = json_safe(frame)
-    record = F.to_json(F.struct(*[F.col(c) for c in safe.columns]), {"ignoreNullFields": "false"})
+    names = FIELDS.get(name) or {c: c for c in safe.columns}
+    record = F.to_json(F.struct(*[F.col(c).alias(shown) for c, shown in names.items()]), {"ignoreNullFields": "false"})
     if name == FACTS:
         position = F.lit(None).cast("bigint")
     elif "rank" in safe.columns:

@@ -1,7 +1,7 @@
 """Publishing the eleven report layers as JSON datasets.
 
 Each layer is written by its own distributed write; the fact table is split
-by year. Record counts come from ``observe`` on the written DataFrame, so no
+by year into folders, and its records keep their year. Record counts come from ``observe`` on the written DataFrame, so no
 second pass over the data is needed to fill the manifest.
 
 A publication goes to a new version folder ``<out_dir>/v=<time>-<id>`` and is
@@ -35,26 +35,53 @@ LAYERS = (
 )
 FACTS = "facts"
 
+# Field names of the dashboard document, per layer and in order. Layers not listed already carry them.
+FIELDS = {
+    "monthly": {"year": "AÑO_FULL", "month": "MES", "category": "CATEGORIA", "value": "fob_usd", "ops": "ops",
+                "weight": "peso_kg", "period": "fecha"},
+    "annual": {"year": "AÑO_FULL", "category": "CATEGORIA", "value": "fob_usd", "ops": "ops",
+               "countries": "n_paises", "importers": "n_importadores"},
+    "annual_pivot": {"year": "AÑO_FULL", "value": "FOB USD", "growth": "yoy_pct"},
+    "country_total": {"country": "PAÍS DE ORIGEN", "value": "fob_usd", "ops": "ops"},
+    "country_cat": {"country": "PAÍS DE ORIGEN", "category": "CATEGORIA", "value": "fob_usd", "ops": "ops"},
+    "importer": {"importer": "IMPORTADOR", "state": "ESTADO DEL IMPORTADOR", "city": "CIUDAD DEL IMPORTADOR",
+                 "value": "fob_usd", "ops": "ops", "countries": "n_paises"},
+    "product": {"product": "PRODUCTO_CLEAN", "category": "CATEGORIA", "value": "fob_usd", "ops": "ops"},
+    "aduana": {"office": "ADUANA, ESTADO, PUERTO", "value": "fob_usd", "ops": "ops"},
+    "estado": {"state": "ESTADO DEL IMPORTADOR", "value": "fob_usd", "ops": "ops"},
+}
+
+
+def document_fields(name: str, frame: DataFrame) -> DataFrame:
+    """A layer's records under the field names that the dashboard reads."""
+    names = FIELDS.get(name) or {c: c for c in frame.columns}
+    return frame.select(*[F.col(c).alias(shown) for c, shown in names.items()])
+
 
 def json_safe(df: DataFrame) -> DataFrame:
     """NaN and infinities become null, so the JSON holds no non-standard number tokens."""
     cols = []
     for field in df.schema.fields:
-        c = F.col(field.name)
+        c = F.col(f"`{field.name}`")
         if isinstance(field.dataType, (DoubleType, FloatType)):
             c = F.when(~F.isnan(c) & (F.abs(c) != float("inf")), c).alias(field.name)
         cols.append(c)
     return df.select(*cols)
 
 
-def write_json(df: DataFrame, path: str, partition_by: str | None = None) -> int:
-    """Write ``df`` as JSON lines with explicit nulls to a new folder; return records written."""
+def write_json(df: DataFrame, path: str, split_by: str | None = None) -> int:
+    """Write ``df`` as JSON lines with explicit nulls to a new folder; return records written.
+
+    ``split_by`` names the column of years that get folders of their own. The
+    folders carry a copy of it, so every record still has all its fields.
+    """
     obs = Observation()
     observed = json_safe(df).observe(obs, F.count(F.lit(1)).alias("records"))
-    writer = (observed.write.mode("errorifexists").option("ignoreNullFields", "false")
+    if split_by:
+        observed = observed.withColumn("year", F.col(split_by))
+    writer = observed.write.partitionBy("year") if split_by else observed.write
+    writer = (writer.mode("errorifexists").option("ignoreNullFields", "false")
               .option("encoding", "UTF-8"))
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
     writer.json(path)
     return int(obs.get["records"])
 
@@ -66,14 +93,20 @@ def layer_frames(lines: DataFrame) -> list[tuple[str, DataFrame]]:
 MANIFEST = "_manifest"
 
 
-def publish_layers(lines: DataFrame, out_dir: str) -> DataFrame:
-    """Write every layer under a new version of ``out_dir``; return the manifest (layer, records)."""
+def publish_layers(lines: DataFrame, out_dir: str, beside: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write every layer under a new version of ``out_dir``; return the manifest (layer, records).
+
+    ``beside`` holds further datasets of the version, such as refused files.
+    They are written before the manifest that makes the version current.
+    """
     spark = lines.sparkSession
     version = new_version_path(out_dir)
     manifest = []
     for name, frame in layer_frames(lines):
-        written = write_json(frame, f"{version}/{name}", partition_by="anio" if name == FACTS else None)
+        written = write_json(document_fields(name, frame), f"{version}/{name}", split_by="anio" if name == FACTS else None)
         manifest.append((name, written))
+    for name, frame in (beside or {}).items():
+        write_json(frame, f"{version}/{name}")
     result = spark.createDataFrame(manifest, "layer string, records bigint")
     result.coalesce(1).write.mode("errorifexists").json(f"{version}/{MANIFEST}")
     return result

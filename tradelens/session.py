@@ -16,6 +16,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
@@ -105,6 +106,18 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(st.getPath().getName()) for st in fs.listStatus(hpath))
 
 
+def finished_writes(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders matching a glob whose write has completed, in name order.
+
+    Spark's writers leave a marker in a folder only when every task has
+    committed, so a folder that a stopped job left half written is not listed.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(f"{pattern.rstrip('/')}/_SUCCESS")
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return sorted(str(st.getPath().getParent().toString()) for st in found or [])
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the storage Hadoop resolves it to."""
     jvm = spark.sparkContext._jvm

@@ -4,8 +4,8 @@ Every job writes through a checkpoint folder, so a stopped job restarted with
 the same folders resumes from the last committed micro-batch. Sinks are
 either Spark's exactly-once file sink or ``foreachBatch`` writes keyed by the
 batch id: each attempt at a batch writes a fresh ``batch_id=<n>/v=<id>``
-folder and readers take one version per batch, so a replayed batch never
-counts twice and nothing is deleted. No watermark is used:
+folder and readers take one finished version per batch, so a replayed batch
+never counts twice, a half-written one never counts and nothing is deleted. No watermark is used:
 rows for long-past months must still count, so no state is ever dropped.
 """
 
@@ -23,7 +23,7 @@ from tradelens.functions.tariff import DISTILLED, FERMENTED, tariff_category
 from tradelens.operators.measures import ops_count, value_sum, with_year_category
 from tradelens.operators.metrics import kpi_from_parts
 from tradelens.operators.quality import period_from_index
-from tradelens.session import path_exists
+from tradelens.session import finished_writes, path_exists
 from tradelens.sources import xlsx
 
 
@@ -38,17 +38,26 @@ def _batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/batch_id={batch_id}/v={uuid.uuid4().hex}"
 
 
-def _committed(spark: SparkSession, root: str, schema: str) -> DataFrame:
-    """Rows of every batch written under ``root``, one completed version per batch.
+def _finished(spark: SparkSession, root: str) -> dict[int, str]:
+    """Folder of one finished attempt per batch written under ``root``.
 
-    ``schema`` ends with ``batch_id bigint``. Replayed batches write identical
-    rows, so any one completed version stands for the batch.
+    A batch may have several attempts after a restart. Finished ones hold the
+    same rows, so any of them stands for the batch; unfinished ones never do.
     """
-    if not path_exists(spark, root):
-        return spark.createDataFrame([], schema)
-    rows = spark.read.schema(schema + ", v string").parquet(root)
-    chosen = rows.groupBy("batch_id").agg(F.min("v").alias("v"))
-    return rows.join(chosen, ["batch_id", "v"], "left_semi").drop("v")
+    return {int(path.rsplit("batch_id=", 1)[1].split("/")[0]): path
+            for path in finished_writes(spark, f"{root.rstrip('/')}/batch_id=*/v=*")}
+
+
+def _committed(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of every finished batch under ``root``, or of those before a given one."""
+    paths = [path for batch_id, path in _finished(spark, root).items() if before is None or batch_id < before]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)
+
+
+def _latest(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """Rows of the newest finished batch under ``root``, or of the newest before a given one."""
+    paths = {batch_id: path for batch_id, path in _finished(spark, root).items() if before is None or batch_id < before}
+    return spark.read.schema(schema).parquet(paths[max(paths)]) if paths else spark.createDataFrame([], schema)
 
 
 # ---- monthly trend: state-store aggregation, complete snapshots ----
@@ -78,72 +87,69 @@ def start_monthly_trend(lines_stream: DataFrame, store_dir: str, checkpoint_dir:
 
 def read_monthly_trend(spark: SparkSession, store_dir: str) -> DataFrame:
     """The latest committed snapshot."""
-    snaps = _committed(spark, store_dir, TREND_SCHEMA + ", batch_id bigint")
-    latest = snaps.agg(F.max("batch_id")).scalar()
-    return snaps.where(F.col("batch_id") == latest).drop("batch_id")
+    return _latest(spark, store_dir, TREND_SCHEMA)
 
 
-# ---- KPI record: mergeable partial aggregates plus an exact member set ----
+# ---- KPI record: running sums plus an exact member set ----
 
-PARTS_SCHEMA = ("total double, total_ops bigint, fermented double, distilled double, "
-                "first_period string, last_period string")
+SUMS_SCHEMA = ("total double, total_ops bigint, fermented double, distilled double, first_period string, "
+               "last_period string, n_paises bigint, n_importadores bigint")
 MEMBERS_SCHEMA = "kind string, member string"
 
 
+def _new_members(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """Countries and importers of the batch that no earlier batch had."""
+    members = batch.select(F.explode(F.array(
+        F.struct(F.lit("country").alias("kind"), F.col("origin_country").alias("member")),
+        F.struct(F.lit("importer").alias("kind"), F.col("importer").alias("member")))).alias("m")).select("m.*")
+    return members.where(F.col("member").isNotNull()).distinct().join(known, ["kind", "member"], "left_anti")
+
+
 def start_kpi_summary(lines_stream: DataFrame, store_dir: str, checkpoint_dir: str,
                       trigger_once: bool = True) -> StreamingQuery:
-    """Two queries over the same arriving lines keep the headline record current.
+    """Keep the headline record current: every batch stores the record of all lines so far.
 
-    One writes, per batch, a single row of sums and period bounds. The other
-    keeps the set of countries and importers exact: streaming deduplication
-    holds one state key per member and emits each member once, the first time
-    it arrives, into Spark's exactly-once file sink. Distinct counts are then
-    row counts of that sink, never estimates.
+    A batch adds its own sums and its new countries and importers to the state
+    that the batch before it left, and writes the record last. Distinct counts
+    stay exact because each member is stored once, by the batch it came with.
     """
-    parts_dir, members_dir = f"{store_dir}/parts", f"{store_dir}/members"
+    spark = lines_stream.sparkSession
+    members_dir, sums_dir, record_dir = (f"{store_dir}/{name}" for name in ("members", "sums", "record"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         c = clean_lines(batch).withColumns({
             "category": tariff_category("tariff_code"),
             "period": period_key(full_year("year_raw"), F.col("month"))})
-        parts = c.agg(
-            F.coalesce(F.sum("fob_usd"), F.lit(0.0)).alias("total"),
-            F.count(F.lit(1)).cast("long").alias("total_ops"),
-            F.coalesce(F.sum(F.when(F.col("category") == FERMENTED, F.col("fob_usd"))), F.lit(0.0)).alias("fermented"),
-            F.coalesce(F.sum(F.when(F.col("category") == DISTILLED, F.col("fob_usd"))), F.lit(0.0)).alias("distilled"),
+        new_members = _batch_path(members_dir, batch_id)
+        _new_members(c, _committed(spark, members_dir, MEMBERS_SCHEMA, before=batch_id)).write.parquet(new_members)
+        members = spark.read.schema(MEMBERS_SCHEMA).parquet(new_members).agg(
+            F.count(F.when(F.col("kind") == "country", 1)).alias("n_paises"),
+            F.count(F.when(F.col("kind") == "importer", 1)).alias("n_importadores"))
+        added = c.agg(
+            F.sum("fob_usd").alias("total"), F.count(F.lit(1)).alias("total_ops"),
+            F.sum(F.when(F.col("category") == FERMENTED, F.col("fob_usd"))).alias("fermented"),
+            F.sum(F.when(F.col("category") == DISTILLED, F.col("fob_usd"))).alias("distilled"),
             F.min("period").alias("first_period"), F.max("period").alias("last_period"))
-        parts.write.parquet(_batch_path(parts_dir, batch_id))
-
-    sums = lines_stream.writeStream.foreachBatch(write).option("checkpointLocation", f"{checkpoint_dir}/parts")
-    c = clean_lines(lines_stream)
-    members = c.select(F.explode(F.array(
-        F.struct(F.lit("country").alias("kind"), F.col("origin_country").alias("member")),
-        F.struct(F.lit("importer").alias("kind"), F.col("importer").alias("member")))).alias("m")) \
-        .select("m.kind", "m.member").where(F.col("member").isNotNull()).dropDuplicates(["kind", "member"])
-    member_sink = (members.writeStream.outputMode("append").format("parquet")
-                   .option("path", members_dir).option("checkpointLocation", f"{checkpoint_dir}/members"))
-    _run(sums, trigger_once)
-    return _run(member_sink, trigger_once)
+        added = added.select("*", members.select("n_paises").scalar().alias("n_paises"),
+                             members.select("n_importadores").scalar().alias("n_importadores"))
+        sums = _latest(spark, sums_dir, SUMS_SCHEMA, before=batch_id).unionByName(added).agg(
+            *[F.coalesce(F.sum(name), F.lit(0)).cast(kind).alias(name) for name, kind in (
+                ("total", "double"), ("total_ops", "bigint"), ("fermented", "double"), ("distilled", "double"))],
+            F.min("first_period").alias("first_period"), F.max("last_period").alias("last_period"),
+            F.sum("n_paises").alias("n_paises"), F.sum("n_importadores").alias("n_importadores"))
+        path = _batch_path(sums_dir, batch_id)
+        sums.write.parquet(path)
+        kpi_from_parts(spark.read.schema(SUMS_SCHEMA).parquet(path)).write.parquet(_batch_path(record_dir, batch_id))
+
+    writer = lines_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return _run(writer, trigger_once)
 
 
 def read_kpi_summary(spark: SparkSession, store_dir: str) -> DataFrame:
-    parts = _committed(spark, f"{store_dir}/parts", PARTS_SCHEMA + ", batch_id bigint")
-    members_dir = f"{store_dir}/members"
-    members = (spark.read.schema(MEMBERS_SCHEMA).parquet(members_dir) if path_exists(spark, members_dir)
-               else spark.createDataFrame([], MEMBERS_SCHEMA))
-    counts = members.agg(
-        F.count(F.when(F.col("kind") == "country", 1)).alias("n_paises"),
-        F.count(F.when(F.col("kind") == "importer", 1)).alias("n_importadores"))
-    totals = parts.agg(
-        F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
-        F.coalesce(F.sum("total_ops"), F.lit(0)).alias("total_ops"),
-        F.coalesce(F.sum("fermented"), F.lit(0.0)).alias("fermented"),
-        F.coalesce(F.sum("distilled"), F.lit(0.0)).alias("distilled"),
-        F.min("first_period").alias("first_period"), F.max("last_period").alias("last_period"))
-    combined = totals.select(
-        "*", counts.select("n_paises").scalar().alias("n_paises"),
-        counts.select("n_importadores").scalar().alias("n_importadores"))
-    return kpi_from_parts(combined)
+    """The stored record of the latest finished batch; the record of no lines before the first one."""
+    if finished := _finished(spark, f"{store_dir}/record"):
+        return spark.read.parquet(finished[max(finished)])
+    return kpi_from_parts(spark.createDataFrame([(0.0, 0, 0.0, 0.0, None, None, 0, 0)], SUMS_SCHEMA))
 
 
 # ---- late-line alerts: stream-static join, exactly-once file sink ----
@@ -189,19 +195,15 @@ def start_workbook_ingest(workbook_stream: DataFrame, store_dir: str, checkpoint
     earlier batch is skipped, so a file delivered twice still counts once.
     """
     spark = workbook_stream.sparkSession
-    lines_dir, quarantine_dir = f"{store_dir}/lines", f"{store_dir}/quarantine"
-    line_schema = "export_id bigint, " + xlsx.DATA_SCHEMA
+    lines_dir, quarantine_dir, seen_dir = (f"{store_dir}/{name}" for name in ("lines", "quarantine", "seen"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        earlier_lines = _committed(spark, lines_dir, line_schema + ", batch_id bigint") \
-            .where(F.col("batch_id") < batch_id).select("export_id")
-        earlier_refused = _committed(spark, quarantine_dir, QUARANTINE_SCHEMA + ", batch_id bigint") \
-            .where(F.col("batch_id") < batch_id).select("export_id")
-        fresh = batch.join(earlier_lines.unionByName(earlier_refused).distinct(), "export_id", "left_anti") \
-            .dropDuplicates(["export_id"])
+        seen = _committed(spark, seen_dir, "export_id bigint", before=batch_id)
+        fresh = batch.join(seen, "export_id", "left_anti").dropDuplicates(["export_id"])
         decoded = xlsx.decode_workbooks(fresh).persist()
         xlsx.workbook_rows(decoded).write.parquet(_batch_path(lines_dir, batch_id))
         xlsx.quarantine(decoded).write.parquet(_batch_path(quarantine_dir, batch_id))
+        xlsx.workbook_check(decoded).select("export_id").write.parquet(_batch_path(seen_dir, batch_id))
         decoded.unpersist()
 
     writer = workbook_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
@@ -209,9 +211,8 @@ def start_workbook_ingest(workbook_stream: DataFrame, store_dir: str, checkpoint
 
 
 def read_ingested_lines(spark: SparkSession, store_dir: str) -> DataFrame:
-    line_schema = "export_id bigint, " + xlsx.DATA_SCHEMA
-    return _committed(spark, f"{store_dir}/lines", line_schema + ", batch_id bigint").drop("batch_id")
+    return _committed(spark, f"{store_dir}/lines", "export_id bigint, " + xlsx.DATA_SCHEMA)
 
 
 def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
-    return _committed(spark, f"{store_dir}/quarantine", QUARANTINE_SCHEMA + ", batch_id bigint").drop("batch_id")
+    return _committed(spark, f"{store_dir}/quarantine", QUARANTINE_SCHEMA)
