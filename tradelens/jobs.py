@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import approx, enrich, metrics, models, network, parties, products, quality, rankings, trends
+from tradelens.operators import approx, deliveries, enrich, metrics, models, network, parties, products, quality, rankings, trends
 from tradelens.plans import bundle, publish, refresh, upsert
 from tradelens.session import scratch_path
 from tradelens.sources import xlsx
@@ -359,6 +359,41 @@ def export_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = No
                                 store_dir or scratch_path(spark, "export-store"))
 
 
+def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value per month that is counted twice, through repeated sheet rows or re-delivered months."""
+    return deliveries.double_count_audit(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
+
+
+def redelivery_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Declarations whose lines or value a later primary export changed."""
+    return deliveries.redelivery_corrections(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
+
+
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in value by product, split into price, volume and range."""
+    return trends.growth_drivers(_lines(spark, data_dir))
+
+
+def declaration_weight_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly import weight with each declaration's weight counted once."""
+    return trends.declaration_weight_trend(_lines(spark, data_dir))
+
+
+def importer_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each state's value held by its importers, largest first."""
+    return parties.importer_share_by_state(_lines(spark, data_dir))
+
+
+def supplier_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines whose supplier usually ships from another country."""
+    return parties.supplier_country_mismatch(_lines(spark, data_dir))
+
+
+def tariff_code_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Malformed tariff codes with the scheduled codes they stand for."""
+    return quality.tariff_code_repair(_lines(spark, data_dir), read_table(spark, data_dir, TARIFF_SCHEDULE))
+
+
 def approx_distinct_parties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct countries and importers per year (HyperLogLog++)."""
     return approx.approx_distinct_parties(_lines(spark, data_dir))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from tradelens.functions.calendar import full_year
 from tradelens.functions.missing import clean_lines
 from tradelens.functions.rounding import percent
-from tradelens.functions.text import collapse_spaces
+from tradelens.functions.text import collapse_spaces, strip_edges
 from tradelens.operators.measures import distinct_count, ops_count, value_sum
 from tradelens.operators.oracle_sql import LINES_CTE, WS_SQL
+from tradelens.session import checkpointed
 
 
 def importer_directory(lines: DataFrame, search: str = "mar") -> DataFrame:
@@ -90,6 +91,45 @@ def declaration_rollup(lines: DataFrame) -> DataFrame:
     )
 
 
+def importer_share_by_state(lines: DataFrame) -> DataFrame:
+    """Rank, share and running share of every importer within its state.
+
+    Totals are exact decimal sums, so equal ones tie. A state's total includes
+    lines without an importer. The ranked rows are one per importer and state.
+    """
+    amounts = clean_lines(lines).where(F.col("importer_state").isNotNull()).groupBy(F.col("importer_state").alias("state"), "importer").agg(
+        F.coalesce(F.sum(F.col("fob_usd").try_cast("decimal(28,8)")), F.lit(0)).alias("exact"))
+    totals = amounts.withColumn("total", F.sum("exact").over(Window.partitionBy("state")).cast("double")).where(F.col("importer").isNotNull())
+    ranked = Window.partitionBy("state").orderBy(F.desc("exact"), "importer")
+    running = F.sum("exact").over(ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)).cast("double")
+    value = F.col("exact").cast("double")
+
+    def share(part):
+        return F.when(F.col("total") != 0, part / F.col("total") * 100).otherwise(0.0)
+
+    return totals.select("state", "importer", value.alias("value"), F.row_number().over(ranked).alias("rank"),
+                         share(value).alias("share"), share(running).alias("cum_share"))
+
+
+def supplier_country_mismatch(lines: DataFrame) -> DataFrame:
+    """Lines whose origin country is not the one that their supplier usually ships from.
+
+    Countries compare without case, accents and edge spaces. A supplier whose
+    leading countries tie has no usual one.
+    """
+    country = F.translate(F.upper(strip_edges(F.col("origin_country"))), "ÁÉÍÓÚÜÑ", "AEIOUUN")
+    rows = clean_lines(lines).where(F.col("supplier_name").isNotNull() & F.col("origin_country").isNotNull()).select(
+        "export_id", "row_no", F.col("supplier_name").alias("supplier"), "origin_country", country.alias("country"))
+    counts = rows.groupBy("supplier", "country").agg(F.count(F.lit(1)).alias("n"))
+    leading = F.sort_array(F.collect_list(F.struct("n", "country")), False)  # at most one entry per country
+    usual = counts.groupBy(F.col("supplier").alias("of")).agg(leading.alias("c"), F.sum("n").alias("all")).where(
+        F.coalesce(F.col("c")[0].n > F.get("c", F.lit(1)).n, F.lit(True))).select(
+        "of", F.col("c")[0].country.alias("usual_country"), (F.col("c")[0].n / F.col("all") * 100).alias("usual_share"))
+    # Checkpointed, so that the join can split a supplier that many lines share.
+    return rows.join(checkpointed(usual), F.col("supplier") == F.col("of")).where(F.col("country") != F.col("usual_country")).select(
+        "export_id", "row_no", "supplier", "origin_country", "usual_country", "usual_share")
+
+
 IMPORTER_DIRECTORY_SQL = f"""WITH {LINES_CTE}
 SELECT importer, importer_state AS state, importer_city AS city,
        CAST(COALESCE(SUM(fob_usd), 0) AS DOUBLE) AS value, CAST(COUNT(doc_no) AS BIGINT) AS ops,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.calendar import full_year, month_index, period_key
-from tradelens.functions.missing import DATA_COLUMNS, clean_lines, present_amount
+from tradelens.functions.missing import DATA_COLUMNS, clean_lines, present_amount, present_text
 from tradelens.functions.rounding import percent
 from tradelens.functions.tariff import product_type, tariff_category
 from tradelens.functions.text import strip_edges
@@ -126,6 +126,22 @@ def unknown_tariff_codes(lines: DataFrame, schedule: DataFrame) -> DataFrame:
         F.sum("n").cast("long").alias("rows"), value_sum("v").alias("value"))
 
 
+def tariff_code_repair(lines: DataFrame, schedule: DataFrame) -> DataFrame:
+    """Malformed tariff codes that stand for a scheduled one, with what they are now and would be repaired.
+
+    Repairing removes edge whitespace, a final ``.0`` and dots.
+    """
+    repaired = F.replace(F.regexp_replace(strip_edges(F.col("tariff_code")), r"\.0\z", ""), F.lit("."), F.lit(""))
+    codes = lines.select(present_text("tariff_code").alias("tariff_code"), present_amount("fob_usd").alias("fob_usd")).where(
+        F.col("tariff_code").isNotNull()).groupBy("tariff_code").agg(
+        F.count(F.lit(1)).cast("long").alias("rows"), value_sum("fob_usd").alias("value")).withColumn("repaired", repaired)
+    listed = schedule.select(F.col("tariff_code").alias("listed")).distinct()
+    return codes.join(listed, F.col("tariff_code") == F.col("listed"), "left_anti").join(
+        listed, F.col("repaired") == F.col("listed"), "left_semi").select(
+        "tariff_code", "repaired", tariff_category("tariff_code").alias("category"), tariff_category("repaired").alias("repaired_category"),
+        product_type("tariff_code").alias("product_type"), product_type("repaired").alias("repaired_type"), "rows", "value")
+
+
 def tariff_coverage(lines: DataFrame) -> DataFrame:
     """Rows and value per stored tariff code text (null included), largest first."""
     c = lines.select("tariff_code", present_amount("fob_usd").alias("fob_usd"))

@@ -15,7 +15,7 @@ from tradelens.functions.calendar import full_year, month_index, period_key
 from tradelens.functions.missing import clean_lines
 from tradelens.functions.rounding import growth_percent, percent, round_half_even
 from tradelens.functions.tariff import CATEGORIES, DISTILLED, FERMENTED, OTHER
-from tradelens.operators.measures import compared, ops_count, value_sum, with_year_category
+from tradelens.operators.measures import compared, ops_count, prepared, value_sum, with_year_category
 from tradelens.operators.ordering import competition_rank
 from tradelens.operators.oracle_sql import LINES_CTE
 
@@ -199,6 +199,43 @@ def importer_hhi_by_year(lines: DataFrame) -> DataFrame:
     )
 
 
+def declaration_weight_trend(lines: DataFrame) -> DataFrame:
+    """Declarations and their weight per month, each declaration counted once.
+
+    Every line repeats its declaration's weight, so the greatest one stands for
+    it. A declaration belongs to the earliest valid month among its lines.
+    """
+    at = F.when(F.col("month").between(1, 12), full_year("year_raw") * 12 + F.col("month") - 1)
+    declarations = clean_lines(lines).where(F.col("doc_no").isNotNull()).groupBy("doc_no").agg(
+        F.min(at).alias("at"), F.max("weight_kg").alias("weight")).where(F.col("at").isNotNull())
+    year, month = F.floor(F.col("at") / 12).cast("int"), (F.col("at") % 12 + 1).cast("int")
+    return declarations.groupBy(year.alias("year"), month.alias("month")).agg(
+        F.count(F.lit(1)).cast("long").alias("declarations"), value_sum("weight").alias("weight")).select(
+        "year", "month", period_key("year", "month").alias("period"), "declarations", "weight")
+
+
+def growth_drivers(lines: DataFrame) -> DataFrame:
+    """Each year's change in value by product, as price, volume and range effects that add up to it.
+
+    A product sold in both years changes by price (at this year's litres) and
+    by volume (at last year's price); one found in a single year is new or gone.
+    """
+    sold = prepared(lines).where(F.col("year").isNotNull() & F.col("fob_usd").isNotNull() & (F.col("quantity") > 0)).groupBy(
+        "year", "product").agg(F.sum("fob_usd").alias("v"), F.sum("quantity").alias("q"))
+    years = sold.select("year").distinct()
+    compared = years.join(years.select((F.col("year") + 1).alias("year")), "year")
+    sides = sold.select("year", "product", F.col("v").alias("v1"), F.col("q").alias("q1")).join(
+        sold.select((F.col("year") + 1).alias("year"), "product", F.col("v").alias("v0"), F.col("q").alias("q0")), ["year", "product"], "full")
+    both = F.col("v1").isNotNull() & F.col("v0").isNotNull()
+    price_before = F.col("v0") / F.col("q0")
+    value, before = F.coalesce("v1", F.lit(0.0)), F.coalesce("v0", F.lit(0.0))
+    return sides.join(compared, "year", "left_semi").select(
+        F.col("year").cast("int").alias("year"), "product", value.alias("value"), before.alias("prev_value"),
+        F.when(both, (F.col("v1") / F.col("q1") - price_before) * F.col("q1")).otherwise(0.0).alias("price_effect"),
+        F.when(both, (F.col("q1") - F.col("q0")) * price_before).otherwise(0.0).alias("volume_effect"),
+        F.when(both, 0.0).otherwise(value - before).alias("range_effect"))
+
+
 MONTHLY_TREND_FILLED_SQL = f"""WITH {LINES_CTE},
 v AS (SELECT year * 12 + month - 1 AS m, category, fob_usd, doc_no FROM lines
       WHERE year IS NOT NULL AND month BETWEEN 1 AND 12),
