@@ -11,7 +11,7 @@ from tests.conftest import assert_same_rows, duck_views
 from tests.lines import make_lines
 from tests.workbooks import build_workbook, header_row
 from tradelens import jobs
-from tradelens.operators import rankings
+from tradelens.operators import metrics, rankings
 from tradelens.operators.enrich import FACT_COLUMNS, FACT_TABLE_SQL
 from tradelens.plans import bundle, publish, refresh, upsert
 from tradelens.sources.tables import EXPORTS, lines, read_table
@@ -34,10 +34,10 @@ def test_publish_layers_writes_strict_json(spark, small_dir):
     assert current != first and os.path.isdir(first)
     out = current
     manifest = {r["layer"]: r["records"] for r in written.collect()}
-    assert set(manifest) == {n for n, _ in publish.LAYERS}
+    assert list(manifest) == [*(n for n, _ in publish.SUMMARIES), "facts"]
     assert manifest["meta"] == 1 and manifest["facts"] == lines(spark, small_dir).count()
     assert_same_rows(written, duck_views(small_dir), publish.PUBLISH_LAYERS_SQL)
-    for name, _ in publish.LAYERS:
+    for name in manifest:
         files = glob.glob(os.path.join(out, name, "**", "*.json"), recursive=True)
         records = [strict_json(line) for f in files for line in open(f, encoding="utf-8")]
         assert len(records) == manifest[name]
@@ -49,6 +49,15 @@ def test_publish_layers_writes_strict_json(spark, small_dir):
                           "fob_fermentadas", "fob_destilados", "pct_fermentadas", "pct_destilados"]
 
 
+def test_layers_equal_their_own_jobs(spark, small_dir, odd_dir):
+    sql = [metrics.KPI_SUMMARY_SQL, metrics.MONTHLY_TREND_SQL, metrics.ANNUAL_SUMMARY_SQL, metrics.YOY_GROWTH_SQL, rankings.TOP_COUNTRIES_SQL,
+           rankings.TOP_COUNTRY_CATEGORIES_SQL, rankings.TOP_IMPORTERS_SQL, rankings.TOP_PRODUCTS_SQL, rankings.TOP_CUSTOMS_OFFICES_SQL,
+           rankings.TOP_STATES_SQL, FACT_TABLE_SQL]
+    for folder in (small_dir, odd_dir):
+        for (_, frame), expected in zip(publish.layer_frames(lines(spark, folder)), sql, strict=True):
+            assert_same_rows(frame, duck_views(folder), expected)
+
+
 def test_published_facts_keep_all_fields(spark):
     src = make_lines(spark, [{"year_raw": 24, "importer": "Ñ"}, {"year_raw": None}])
     out = tempfile.mkdtemp(prefix="pub-")

@@ -14,7 +14,7 @@ from tradelens.functions.calendar import full_year, period_key
 from tradelens.functions.missing import clean_lines
 from tradelens.functions.rounding import growth_percent, percent, round_half_even
 from tradelens.functions.tariff import DISTILLED, FERMENTED, tariff_category
-from tradelens.operators.measures import distinct_count, ops_count, value_sum, with_year_category
+from tradelens.operators.measures import distinct_count, ops_count, prepared, value_sum, with_year_category
 from tradelens.operators.oracle_sql import LINES_CTE
 
 
@@ -40,6 +40,10 @@ def _kpi_parts(lines: DataFrame) -> DataFrame:
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),
     )
+    return _kpi_from_pairs(pairs)
+
+
+def _kpi_from_pairs(pairs: DataFrame) -> DataFrame:
     return pairs.agg(
         F.coalesce(F.sum("total"), F.lit(0.0)).alias("total"),
         F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("total_ops"),
@@ -127,6 +131,10 @@ def annual_summary(lines: DataFrame) -> DataFrame:
     # distinct counts run over party combinations rather than over lines.
     parties = c.groupBy("year", "category", "origin_country", "importer").agg(
         F.sum("fob_usd").alias("v"), F.count("doc_no").alias("n"))
+    return _annual_from_parties(parties)
+
+
+def _annual_from_parties(parties: DataFrame) -> DataFrame:
     return parties.groupBy("year", "category").agg(
         value_sum("v").alias("value"),
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("ops"),
@@ -147,7 +155,10 @@ def yoy_growth(lines: DataFrame) -> DataFrame:
     The window runs over one row per year, so its single partition is bounded
     by the calendar, not by the data.
     """
-    totals = annual_totals(lines)
+    return _growth(annual_totals(lines))
+
+
+def _growth(totals: DataFrame) -> DataFrame:
     prev = F.lag("value").over(Window.orderBy("year"))
     return totals.select(
         "year",
@@ -156,6 +167,45 @@ def yoy_growth(lines: DataFrame) -> DataFrame:
     )
 
 
+def report_groups(lines: DataFrame) -> DataFrame:
+    """Lines added up over everything that the report's summaries group by or count.
+
+    Holds ``fob_usd``, ``weight_kg``, ``ops`` and ``rows`` per group, so that all
+    summaries follow from it and the lines are read once for all of them.
+    """
+    keys = ["year", "month", "period", "category", "product", "origin_country", "importer", "importer_state", "importer_city", "customs_office"]
+    return prepared(lines).groupBy(*keys).agg(
+        F.sum("fob_usd").alias("fob_usd"), F.sum("weight_kg").alias("weight_kg"), F.count("doc_no").alias("ops"), F.count(F.lit(1)).alias("rows"))
+
+
+def kpi_of_groups(groups: DataFrame) -> DataFrame:
+    """``kpi_summary`` from ``report_groups``."""
+    return kpi_from_parts(_kpi_from_pairs(groups.groupBy("origin_country", "importer").agg(
+        F.sum("fob_usd").alias("total"), F.sum("rows").alias("rows"),
+        F.sum(F.when(F.col("category") == FERMENTED, F.col("fob_usd"))).alias("fermented"),
+        F.sum(F.when(F.col("category") == DISTILLED, F.col("fob_usd"))).alias("distilled"),
+        F.min("period").alias("first_period"), F.max("period").alias("last_period"))))
+
+
+def monthly_of_groups(groups: DataFrame) -> DataFrame:
+    """``monthly_trend`` from ``report_groups``."""
+    dated = groups.where(F.col("year").isNotNull() & F.col("month").isNotNull())
+    return dated.groupBy(F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "category", "period").agg(
+        value_sum("fob_usd").alias("value"), F.sum("ops").alias("ops"), value_sum("weight_kg").alias("weight")).select(
+        "year", "month", "category", "value", "ops", "weight", "period")
+
+
+def annual_of_groups(groups: DataFrame) -> DataFrame:
+    """``annual_summary`` from ``report_groups``."""
+    return _annual_from_parties(groups.where(F.col("year").isNotNull()).groupBy("year", "category", "origin_country", "importer").agg(
+        F.sum("fob_usd").alias("v"), F.sum("ops").alias("n")))
+
+
+def growth_of_groups(groups: DataFrame) -> DataFrame:
+    """``yoy_growth`` from ``report_groups``."""
+    return _growth(groups.where(F.col("year").isNotNull()).groupBy("year").agg(value_sum("fob_usd").alias("value")))
+
+
 GRAND_TOTALS_SQL = f"""WITH {LINES_CTE}
 SELECT CAST(round_even(COALESCE(SUM(fob_usd), 0) * 100, 0) / 100 AS DOUBLE) AS total_fob_usd,
        CAST(COUNT(*) AS BIGINT) AS total_ops

@@ -21,7 +21,7 @@ def top_groups(frame: DataFrame, keys: dict[str, Column | str], n: int,
                extra: dict[str, Column] | None = None, never_missing: tuple[str, ...] = ()) -> DataFrame:
     """Keep the n groups of greatest value; rows with any missing key join no group.
 
-    ``frame`` holds cleaned lines. Output: the keys, value, ops, any extra
+    ``frame`` holds cleaned lines, or lines added up with their ``ops``. Output: the keys, value, ops, any extra
     aggregates, and rank 1..n. Keys listed in ``never_missing`` are derived
     columns that are never null and need no filter.
     """
@@ -31,7 +31,7 @@ def top_groups(frame: DataFrame, keys: dict[str, Column | str], n: int,
     grouped = frame.withColumns(cols)
     if nullable:
         grouped = grouped.dropna(subset=nullable)
-    aggs = [value_sum("fob_usd").alias("value"), ops_count("doc_no").alias("ops")]
+    aggs = [value_sum("fob_usd").alias("value"), (F.sum("ops") if "ops" in frame.columns else ops_count("doc_no")).alias("ops")]
     aggs += [agg.alias(name) for name, agg in (extra or {}).items()]
     agg = grouped.groupBy(*names).agg(*aggs)
     order = [compared().desc()] + [F.col(k).asc_nulls_last() for k in names]
@@ -40,42 +40,57 @@ def top_groups(frame: DataFrame, keys: dict[str, Column | str], n: int,
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def country_ranking(frame: DataFrame, n: int = 20) -> DataFrame:
+    return top_groups(frame, {"country": "origin_country"}, n).select("country", "value", "ops", "rank")
+
+
+def country_category_ranking(frame: DataFrame, n: int = 30) -> DataFrame:
+    return top_groups(frame, {"country": "origin_country", "category": "category"}, n).select(
+        "country", "category", "value", "ops", "rank")
+
+
+def importer_ranking(frame: DataFrame, n: int = 20) -> DataFrame:
+    """One importer at two addresses forms two groups; a missing city drops the row."""
+    keys = {"importer": "importer", "state": "importer_state", "city": "importer_city"}
+    return top_groups(frame, keys, n, {"countries": distinct_count("origin_country")}).select(
+        "importer", "state", "city", "value", "ops", "countries", "rank")
+
+
+def product_ranking(frame: DataFrame, n: int = 20) -> DataFrame:
+    return top_groups(frame, {"product": "product", "category": "category"}, n, never_missing=("product", "category")).select(
+        "product", "category", "value", "ops", "rank")
+
+
+def office_ranking(frame: DataFrame, n: int = 10) -> DataFrame:
+    return top_groups(frame, {"office": "customs_office"}, n).select("office", "value", "ops", "rank")
+
+
+def state_ranking(frame: DataFrame, n: int = 10) -> DataFrame:
+    return top_groups(frame, {"state": "importer_state"}, n).select("state", "value", "ops", "rank")
+
+
 def top_countries(lines: DataFrame, n: int = 20) -> DataFrame:
-    return top_groups(clean_lines(lines), {"country": "origin_country"}, n).select(
-        "country", "value", "ops", "rank")
+    return country_ranking(clean_lines(lines), n)
 
 
 def top_country_categories(lines: DataFrame, n: int = 30) -> DataFrame:
-    c = with_year_category(lines)
-    return top_groups(c, {"country": "origin_country", "category": "category"}, n).select(
-        "country", "category", "value", "ops", "rank")
+    return country_category_ranking(with_year_category(lines), n)
 
 
 def top_importers(lines: DataFrame, n: int = 20) -> DataFrame:
-    """One importer at two addresses forms two groups; a missing city drops the row."""
-    r = top_groups(
-        clean_lines(lines),
-        {"importer": "importer", "state": "importer_state", "city": "importer_city"},
-        n,
-        {"countries": distinct_count("origin_country")},
-    )
-    return r.select("importer", "state", "city", "value", "ops", "countries", "rank")
+    return importer_ranking(clean_lines(lines), n)
 
 
 def top_products(lines: DataFrame, n: int = 20) -> DataFrame:
-    return top_groups(prepared(lines), {"product": "product", "category": "category"}, n,
-                      never_missing=("product", "category")).select(
-        "product", "category", "value", "ops", "rank")
+    return product_ranking(prepared(lines), n)
 
 
 def top_customs_offices(lines: DataFrame, n: int = 10) -> DataFrame:
-    return top_groups(clean_lines(lines), {"office": "customs_office"}, n).select(
-        "office", "value", "ops", "rank")
+    return office_ranking(clean_lines(lines), n)
 
 
 def top_states(lines: DataFrame, n: int = 10) -> DataFrame:
-    return top_groups(clean_lines(lines), {"state": "importer_state"}, n).select(
-        "state", "value", "ops", "rank")
+    return state_ranking(clean_lines(lines), n)
 
 
 def top_suppliers(lines: DataFrame, n: int = 20) -> DataFrame:

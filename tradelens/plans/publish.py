@@ -17,21 +17,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tradelens.operators import enrich, metrics, rankings
-from tradelens.session import child_names, new_version_path, path_exists
-
-# Published layer names and the job that computes each, in document order.
-LAYERS = (
-    ("meta", metrics.kpi_summary),
-    ("monthly", metrics.monthly_trend),
-    ("annual", metrics.annual_summary),
-    ("annual_pivot", metrics.yoy_growth),
-    ("country_total", rankings.top_countries),
-    ("country_cat", rankings.top_country_categories),
-    ("importer", rankings.top_importers),
-    ("product", rankings.top_products),
-    ("aduana", rankings.top_customs_offices),
-    ("estado", rankings.top_states),
-    ("facts", enrich.fact_table),
+from tradelens.session import checkpointed, child_names, new_version_path, path_exists
+
+# Published summary layers and what computes each from the report's groups, in document order.
+SUMMARIES = (
+    ("meta", metrics.kpi_of_groups),
+    ("monthly", metrics.monthly_of_groups),
+    ("annual", metrics.annual_of_groups),
+    ("annual_pivot", metrics.growth_of_groups),
+    ("country_total", rankings.country_ranking),
+    ("country_cat", rankings.country_category_ranking),
+    ("importer", rankings.importer_ranking),
+    ("product", rankings.product_ranking),
+    ("aduana", rankings.office_ranking),
+    ("estado", rankings.state_ranking),
 )
 FACTS = "facts"
 
@@ -87,7 +86,9 @@ def write_json(df: DataFrame, path: str, split_by: str | None = None) -> int:
 
 
 def layer_frames(lines: DataFrame) -> list[tuple[str, DataFrame]]:
-    return [(name, job(lines)) for name, job in LAYERS]
+    """All layers by name. The summaries share one pass over the lines; the facts take another."""
+    groups = checkpointed(metrics.report_groups(lines))
+    return [(name, summary(groups)) for name, summary in SUMMARIES] + [(FACTS, enrich.fact_table(lines))]
 
 
 MANIFEST = "_manifest"
