@@ -25,7 +25,7 @@ from tradelens.functions.rules import DEFAULT_RULES, first_rule
 from tradelens.functions.tariff import DISTILLED, FERMENTED, tariff_category
 from tradelens.functions.text import normalize_text
 from tradelens.operators.trends import monthly_trend_filled
-from tradelens.session import checkpointed
+from tradelens.session import scratch_path
 
 HOLDOUT_BUCKETS = 5
 FEATURES = 1 << 13
@@ -100,8 +100,10 @@ def product_category_model(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     model, accuracy = train_category_model(lines)
     texts = lines.where(F.col("product_raw").isNotNull()).select("product_raw").distinct() \
         .withColumn("text", normalize_text("product_raw"))
-    # Checkpointed, so that the join can split a description that many lines share.
-    predicted = checkpointed(_predicted_text(model, texts).select("product_raw", "predicted"))
+    # Stored first, so that the join can split a description that many lines share.
+    path = scratch_path(lines.sparkSession, "predicted-categories")
+    _predicted_text(model, texts).select("product_raw", "predicted").write.parquet(path)
+    predicted = lines.sparkSession.read.schema("product_raw string, predicted string").parquet(path)
     return lines.where(F.col("product_raw").isNotNull()).join(predicted, "product_raw").select(
         "export_id", "row_no", "predicted"), accuracy
 
