@@ -12,6 +12,7 @@ where each text is scored where it lies.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from zlib import crc32
@@ -42,7 +43,7 @@ class Settings:
 class WordHashes(dict):
     """Hash of each word, kept for words seen before; emptied when it holds ``limit`` words."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 150_000):
         super().__init__()
         self.limit = limit
 
@@ -66,7 +67,12 @@ def features(text: str, hashes: WordHashes, slot_bits: int) -> np.ndarray:
 def fit(texts, labels, settings: Settings) -> tuple[np.ndarray, np.ndarray, float]:
     """(slots, weights, bias) of the non-zero weights after training on the texts in their given order."""
     hashes, s = WordHashes(), settings
-    rows = [np.unique(features(text or "", hashes, s.slot_bits)) for text in texts]
+    # One buffer for all texts' slots: freed as a whole, it leaves no memory behind in a worker that lives on.
+    buffer, ends = array("i"), [0]
+    for text in texts:
+        buffer.frombytes(np.unique(features(text or "", hashes, s.slot_bits)).tobytes())
+        ends.append(len(buffer))
+    slots_of = np.frombuffer(buffer, np.int32) if buffer else np.zeros(0, np.int32)
     n = np.zeros((1 << s.slot_bits) + 1)
     z = np.zeros_like(n)
     bias = np.array([1 << s.slot_bits], np.int32)
@@ -79,8 +85,8 @@ def fit(texts, labels, settings: Settings) -> tuple[np.ndarray, np.ndarray, floa
         return np.where(np.abs(zi) <= l1[i], 0.0, w)
 
     for _ in range(s.epochs):
-        for slots, label in zip(rows, labels):
-            i = np.concatenate((slots, bias))
+        for start, end, label in zip(ends, ends[1:], labels):
+            i = np.concatenate((slots_of[start:end], bias))
             w = weights(i)
             gradient = _sigmoid(w.sum()) - label
             before = n[i]
