@@ -37,18 +37,25 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_within_one_edit(spark):
     for i, text in rows:
         repeated = []
         for number, line in enumerate(text.split("\n")):
-            if len(line) >= 2:
-                if any(within_one_edit(line, other) for other in seen):
-                    repeated.append(number)
+            if line in seen or len(line) >= 2 and any(within_one_edit(line, other) for other in seen if len(other) >= 2):
+                repeated.append(number)
+            if line:
                 seen.append(line)
         assert found[i] == (text.count("\n") + 1, repeated)
 
 
+def test_short_lines_go_only_as_exact_copies(spark):
+    rows = [(1, "Read more\n\ncat"), (2, "Read more\n\ncar\ncat"), (3, "Read more\n \ncat"), (4, "cut")]
+    found = {r.doc_id: r.repeated for r in lines.line_report(documents(spark, rows)).collect()}
+    assert found == {1: [], 2: [0, 3], 3: [0, 2], 4: []}
+    assert {r.doc_id for r in lines.without_repeated_lines(documents(spark, rows)).collect()} == {1, 2, 4}  # no stub of a copied text
+
+
 def test_removal_keeps_columns_and_odd_rows(spark):
     line = "a line that is long enough to compare"
     table = documents(spark, ODD + [(20, f"{line}\nshort"), (21, f"{line}!\nshort\nown words of this document"), (22, line)])
     result = lines.without_repeated_lines(table)
     assert result.columns == table.columns
     texts = sorted(((r.doc_id or 0, r.text) for r in result.collect()), key=str)
-    assert texts == sorted([(i or 0, t) for i, t in ODD] + [(20, f"{line}\nshort"), (21, "short\nown words of this document")], key=str)
+    assert texts == sorted([(i or 0, t) for i, t in ODD] + [(20, f"{line}\nshort"), (21, "own words of this document")], key=str)
     assert lines.line_report(documents(spark, [])).count() == 0

@@ -42,10 +42,12 @@ def _texts(documents: DataFrame) -> DataFrame:
 
 
 def _lines(documents: DataFrame, fewest: int) -> DataFrame:
-    """(place, line, h1, h2) of all lines with ``fewest`` or more characters; places order them."""
+    """(place, line, h1, h2) of all lines with a word; places order them. ``line`` is null under ``fewest`` characters."""
+    long = F.char_length("line") >= fewest
     return _texts(documents).select("owner", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
-        F.char_length("line") >= fewest).select(
-        F.struct("owner", "digest", "line_no").alias("place"), "line", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))
+        long | F.col("line").rlike(r"\S")).select(
+        F.struct("owner", "digest", "line_no").alias("place"), F.when(long, F.col("line")).alias("line"),
+        F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))
 
 
 def _outlines(line: Column) -> Column:
@@ -129,13 +131,14 @@ def near_copies(distinct: DataFrame) -> DataFrame:
 def repeated_lines(documents: DataFrame, fewest: int = 20) -> DataFrame:
     """(owner, digest, repeated): per text the numbers of its lines, from 0, that have an earlier copy.
 
-    Texts come in the order of their ids. Lines under ``fewest`` characters stay:
-    among short lines, different words are often one edit apart.
+    Texts come in the order of their ids. Lines under ``fewest`` characters are
+    copies only if they are equal: among short lines, different words are often
+    one edit apart. Short lines without a word stay, as they part paragraphs.
     """
     lines = _lines(documents, fewest)
     distinct = staged(lines.groupBy("h1", "h2").agg(F.min(F.struct("place", "line")).alias("first"), F.count(F.lit(1)).alias("n")).select(
-        "h1", "h2", "n", "first.*"), "distinct-lines")
-    copies = near_copies(distinct.select("place", "line")).withColumn("near", F.lit(True))
+        "h1", "h2", "n", "first.*").where("n > 1 or line is not null"), "distinct-lines")
+    copies = near_copies(distinct.select("place", "line").where("line is not null")).withColumn("near", F.lit(True))
     known = staged(distinct.select("h1", "h2", "n", "place").join(copies, "place", "left").where(
         "n > 1 or near").select("h1", "h2", F.col("place").alias("first"), "near"), "repeated-lines")
     return lines.select("place", "h1", "h2").join(known, ["h1", "h2"]).where("near or place != first").select("place.*").groupBy(
