@@ -31,3 +31,31 @@ def test_sentences_and_ordered_rules(spark):
     assert found[15] == ("Apache-2.0,GPL-3", 2, "")
     assert all(found[i] == ("", 0, "") for i, _ in ODD + [(16, "")])
     assert licences.licences(documents(spark, [])).count() == 0
+
+
+GNU = """Copyright (C) 2020 A. Author
+
+This {work} is free software{a} you can redistribute it and/or modify
+it under the terms of the GNU {kind}General Public License as published by
+the Free Software Foundation{b} {version}.
+
+This {work} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {kind}General Public License for more details.
+
+You should have received a copy of the GNU {kind}General Public License
+along with this {work}.  If not, see <https://www.gnu.org/licenses/>."""
+
+
+def test_gnu_notices(spark):
+    later = "either version {} of the License, or\n(at your option) any later version"
+    forms = {
+        "GPL-2-or-later": ("program", "", ";;", later.format(2)), "GPL-3-or-later": ("program", "", ":,", later.format(3)),
+        "LGPL-2.1-or-later": ("library", "Lesser ", ";;", later.format("2.1")), "LGPL-3-or-later": ("program", "Lesser ", ":,", later.format(3)),
+        "GPL-2-only": ("program", "", ";;", "version 2 of the License"), "GPL-3-only": ("program", "", ":,", "version 3 of the License"),
+        "LGPL-2.1-only": ("library", "Lesser ", ";;", "version 2.1 of the License"), "LGPL-2-or-later": ("library", "Library ", ";;", later.format(2))}
+    texts = [GNU.format(work=work, kind=kind, a=a, b=b, version=version) for work, kind, (a, b), version in forms.values()]
+    commented = ["/*\n" + "\n".join(f" * {line}" for line in text.split("\n")) + "\n */" for text in texts]
+    found = {r.doc_id: (r.licences, r.unexplained) for r in licences.licences(documents(spark, list(enumerate(texts + commented)))).collect()}
+    assert [found[i] for i in range(len(found))] == [(name, "") for name in forms] * 2

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.common import read, staged
 
-#: Normalised licence sentences and their identifiers. ``#`` stands for a version number.
+#: Normalised licence sentences and their identifiers, in the pieces that SENTENCE_END leaves. ``#`` stands for a version number.
 SENTENCES = {
     "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions": "MitGrant",
     "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software": "MitNotice",
@@ -37,11 +37,23 @@ SENTENCES = {
     "see the license for the specific language governing permissions and limitations under the license": "ApacheSee",
     "this work is licensed under the gnu general public license version #": "GplRef",
     "licensed under the gnu general public license version #": "GplRef",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version": "GplLater",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version # of the license": "GplOnly",
-    "this library is free software you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version # of the license or at your option any later version": "LgplLater",
-    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of merchantability or fitness for a particular purpose": "GnuWarranty",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation": "GplTerms",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version # of the license or at your option any later version": "GplLater",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation version # of the license": "GplOnly",
+    "you can redistribute it and or modify it under the terms of the gnu general public license version # as published by the free software foundation": "GplOnly",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation": "LgplTerms",
+    "you can redistribute it and or modify it under the terms of the gnu library general public license as published by the free software foundation": "LgplTerms",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation either version # of the license or at your option any later version": "LgplLater",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by the free software foundation version # of the license": "LgplOnly",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license version # as published by the free software foundation": "LgplOnly",
+    "either version # of the license or at your option any later version": "GnuLater",
+    "version # of the license": "GnuOnly",
+    "this program is distributed in the hope that it will be useful but without any warranty": "GnuHope",
+    "this library is distributed in the hope that it will be useful but without any warranty": "GnuHope",
+    "without even the implied warranty of merchantability or fitness for a particular purpose": "GnuWarranty",
     "see the gnu general public license for more details": "GnuSee",
+    "see the gnu lesser general public license for more details": "GnuSee",
+    "see the gnu library general public license for more details": "GnuSee",
     "this source code form is subject to the terms of the mozilla public license v #": "MplRef",
     "licensed under cc by #": "CcBy",
     "licensed under cc by sa #": "CcBySa",
@@ -54,7 +66,10 @@ SENTENCES = {
     "all rights reserved": "AllRights",
 }
 
-#: Licence and the identifiers that show it, in order; the first rules look first. ``{}`` stands for the sentence's version.
+#: The end of the GNU notices.
+GNU_END = ["GnuHope?", "GnuWarranty?", "GnuSee?"]
+#: Licence and the identifiers that show it, in order; those with ``?`` may be missing. The first rules look first.
+#: ``{}`` stands for the first version in the sentences.
 RULES = [
     ("MIT", ["MitGrant", "MitNotice"]),
     ("MIT", ["MitRef"]),
@@ -63,12 +78,15 @@ RULES = [
     ("BSD-2-Clause", ["BsdGrant", "BsdSource", "BsdBinary"]),
     ("Apache-{}", ["ApacheRef", "ApacheComply", "ApacheCopy", "ApacheWarranty", "ApacheSee"]),
     ("Apache-{}", ["ApacheRef"]),
-    ("GPL-{}-or-later", ["GplLater", "GnuWarranty", "GnuSee"]),
-    ("GPL-{}-or-later", ["GplLater"]),
-    ("GPL-{}-only", ["GplOnly", "GnuWarranty", "GnuSee"]),
-    ("GPL-{}-only", ["GplOnly"]),
+    ("GPL-{}-or-later", ["GplLater", *GNU_END]),
+    ("GPL-{}-or-later", ["GplTerms", "GnuLater", *GNU_END]),
+    ("GPL-{}-only", ["GplOnly", *GNU_END]),
+    ("GPL-{}-only", ["GplTerms", "GnuOnly", *GNU_END]),
     ("GPL-{}", ["GplRef"]),
-    ("LGPL-{}-or-later", ["LgplLater"]),
+    ("LGPL-{}-or-later", ["LgplLater", *GNU_END]),
+    ("LGPL-{}-or-later", ["LgplTerms", "GnuLater", *GNU_END]),
+    ("LGPL-{}-only", ["LgplOnly", *GNU_END]),
+    ("LGPL-{}-only", ["LgplTerms", "GnuOnly", *GNU_END]),
     ("MPL-{}", ["MplRef"]),
     ("CC-BY-NC-{}", ["CcByNc"]),
     ("CC-BY-ND-{}", ["CcByNd"]),
@@ -116,15 +134,14 @@ def _by_rules(found: DataFrame) -> DataFrame:
     """Adds ``licences``; ``rest`` keeps the identifiers that no rule takes."""
     found = found.withColumns({"rest": F.col("sequence"), "licences": F.array().cast("array<string>")})
     for licence, identifiers in RULES:
-        first, *others = identifiers
-        pattern = f" {first}@(\\S*)" + "".join(f" {name}@\\S*" for name in others) + "(?= |$)"
-        versions = F.regexp_extract_all("rest", F.lit(pattern), F.lit(1))
-        found = found.withColumns({"licences": F.concat("licences", F.transform(versions, _named(licence))), "rest": F.regexp_replace("rest", pattern, "")})
+        pattern = "".join(f"(?: {name[:-1]}@\\S*)?" if name.endswith("?") else f" {name}@\\S*" for name in identifiers) + "(?= |$)"
+        taken = F.regexp_extract_all("rest", F.lit(pattern), F.lit(0))
+        found = found.withColumns({"licences": F.concat("licences", F.transform(taken, _named(licence))), "rest": F.regexp_replace("rest", pattern, "")})
     return found
 
 
 def _named(licence: str):
-    return lambda version: F.replace(F.lit(licence), F.lit("{}"), version)
+    return lambda taken: F.replace(F.lit(licence), F.lit("{}"), F.regexp_extract(taken, r"@(\d\S*)", 1))
 
 
 def licences(documents: DataFrame) -> DataFrame:
