@@ -47,6 +47,24 @@ def test_thresholds_follow_language_and_source(spark):
     assert all(kept.values())  # tables where tables are usual
 
 
+def test_every_measure_can_reject_a_text(spark):
+    rng = random.Random(2)
+
+    def words(n):
+        return ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 8))) for _ in range(n)]
+
+    again = words(5)
+    odd = {1000: [chr(0x4E00 + i) for i in range(60)],  # words of one letter
+           1001: [w + "|" * (i % 2) for i, w in enumerate(words(60))],
+           1002: sum((words(15) + ["\nmore\n"] for _ in range(4)), []),  # short repeated lines
+           1003: again + words(50) + again}
+    rows = [(i, " ".join(words(60))) for i in range(150)] + [(i, " ".join(text)) for i, text in odd.items()]
+    rows = [(i, text.replace(" \n", "\n").replace("\n ", "\n")) for i, text in rows]
+    result = quality.quality_verdicts(documents(spark, rows)).collect()
+    assert not any(r.base_failed for r in result)
+    assert {r.doc_id for r in result if not r.kept} == set(odd)
+
+
 def test_missing_groups_and_empty_table(spark):
     table = documents(spark, [(1, "a b c d e f g h i j k l")], lang=None, source=None)
     assert [r.kept for r in quality.quality_verdicts(table).collect()] == [True]

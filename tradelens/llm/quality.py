@@ -21,11 +21,13 @@ SYMBOLS = r"[^#*$%&|<>]+"
 WINDOW = 5
 
 #: Measure, its value from a text's counts, and the least spread that counts: differences below it are ordinary.
+#: Where the quartiles of a group agree, this times the reach is all that is allowed. It leaves room below the fifth of
+#: repeated words that fails any text, and below the 0.04 lines a word that lines of five words can repeat within it.
 MEASURES = {
-    "word_length": ("word_chars / n_words", 1.0),
+    "word_length": ("word_chars / n_words", 0.75),
     "symbols_per_word": ("n_symbols / n_words", 0.05),
-    "repeated_line_share": ("n_dup_lines / n_words", 0.02),
-    "repeated_word_share": ("n_repeat_words / n_words", 0.05),
+    "repeated_line_share": ("n_dup_lines / n_words", 0.0075),
+    "repeated_word_share": ("n_repeat_words / n_words", 0.03),
 }
 
 
