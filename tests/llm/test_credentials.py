@@ -43,6 +43,17 @@ def test_weak_parts_need_their_complement_nearby(spark):
     assert found == {1: ["account", "random", "endpoint"], 2: [], 3: [], 4: [], 5: ["account", "assign"]}
 
 
+def test_scope_is_the_gap_between_parts(spark):
+    # All credentials here are made up for the test.
+    token, url = "token=" + "aB3_" * 150, "https://db.example.org/" + "x/" * 300
+    rows = [(1, f"{token}\nclient_id=alice"), (2, f"client_id=alice\n{token}"), (3, f"{token}{' ' * 200}login=bob"), (4, f"{token}{' ' * 201}login=bob"),
+            (5, f"{url}?user=alice&password=abcdefgh1"), (6, f"login=bob{' ' * 201}{token}")]
+    found = {r.doc_id: [s.split(":")[0] for s in r.spans.split(",")] for r in credentials.credential_spans(documents(spark, rows)).collect()}
+    assert found == {1: ["assign", "account"], 2: ["account", "assign"], 3: ["assign", "account"], 4: ["assign"],
+                     5: ["endpoint", "account", "assign"], 6: ["assign"]}
+    assert "alice" not in credentials.masked(documents(spark, rows[:1])).first().text
+
+
 def test_masking_keeps_rows_columns_and_other_text(spark):
     table = documents(spark, [(1, "é password=abcdefgh1 end"), (2, "token=" + "0a" * 20 + "."), (3, None), (3, None), (4, "plain")])
     masked = credentials.masked(table)

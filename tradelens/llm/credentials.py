@@ -6,10 +6,11 @@ name, a bare random-looking string or an address are harmless alone and a leak
 together. Weak candidates are reported only when the parts that complete them
 lie in the same scope, a stretch of text around each.
 
-Texts are scanned with SQL functions and only the places found are kept. An
-interval join then looks around every weak candidate. It works on bins as wide
-as the scope: per bin and role the first and last place decide whether any part
-is near enough, so crowded texts produce no pairs.
+Texts are scanned with SQL functions and only the places found are kept. The
+scope is measured from the end of one part to the start of the next, so a long
+part does not hide its neighbour. Per role, the furthest end of the parts before
+a weak candidate and the next start after it decide whether any part is near
+enough, so crowded texts produce no pairs.
 
 All positions count code points from 0; ends are exclusive.
 """
@@ -78,17 +79,19 @@ def _parts(scanned: DataFrame) -> DataFrame:
 
 
 def _linked(parts: DataFrame, reach: int) -> DataFrame:
-    """Weak candidates whose complementary parts start within ``reach`` characters of their own start."""
-    binned = parts.withColumn("bin", F.floor(F.col("start") / reach))
-    extents = binned.groupBy("owner", "digest", "bin", "role").agg(
-        F.min("start").alias("first"), F.max("start").alias("last")).withColumnRenamed("role", "near")
-    around = binned.where(F.col("kind") >= len(BASE_KINDS)).withColumn(
-        "bin", F.explode(F.array(F.col("bin") - 1, F.col("bin"), F.col("bin") + 1)))
-    met = around.join(extents, ["owner", "digest", "bin"]).where(
-        (F.col("last") >= F.col("start") - reach) & (F.col("first") <= F.col("start") + reach))
+    """Weak candidates with at most ``reach`` characters between them and each complementary part."""
+    text = Window.partitionBy("owner", "digest")
+    # Both frames include the parts that start at the same place.
+    before = text.orderBy("start").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    after = text.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    near = F.lit(0)
+    for role in (IDENTIFIER, SECRET):
+        last_end = F.max(F.when(F.col("role") == role, F.col("end"))).over(before)
+        next_start = F.min(F.when(F.col("role") == role, F.col("start"))).over(after)
+        near += F.when((last_end >= F.col("start") - reach) | (next_start <= F.col("end") + reach), role).otherwise(0)
     needed = F.element_at(F.create_map(*[F.lit(x) for pair in COMPLEMENT.items() for x in pair]), F.col("role"))
-    return met.groupBy("owner", "digest", "kind", "role", "start", "end").agg(F.bit_or("near").alias("near")).where(
-        F.col("near").bitwiseAND(needed) == needed).drop("near")
+    return parts.withColumn("near", near).where(
+        (F.col("kind") >= len(BASE_KINDS)) & (F.col("near").bitwiseAND(needed) == needed)).drop("near")
 
 
 def find_credentials(documents: DataFrame, reach: int = 200) -> tuple[DataFrame, DataFrame]:
