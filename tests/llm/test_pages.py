@@ -16,6 +16,19 @@ def test_article_without_surroundings():
     assert pages.text_at(pages.blocks("<p>cut <b>off"), None) == "cut off"
 
 
+def test_wrappers_named_like_asides_keep_their_text():
+    story, thread = "A long story. " * 20, "<p>A reader's opinion.</p>" * 90
+    for wrapper in ["<div class='site has-sidebar'>{}</div>", "<div id='page' class='no-sidebar'>{}</div>", "<form id='f'>{}</form>",
+                    "<div class='cookies-ok comments-open'>{}</div>"]:
+        for inner in ["<article><p>{}</p></article>", "<div class='text'><p>{}</p></div>"]:
+            page = "<body>" + wrapper.format("<div class='sidebar'><p>Archive</p></div>" + inner.format(story)) + "</body>"
+            assert pages.text_at(pages.blocks(page), None) == story.strip()
+    for comments in [thread, f"<article class='comment-body'>{thread}</article>"]:
+        for tag in ["article", "div"]:
+            page = f"<body><{tag} class='post'><p>{story}</p></{tag}><div id='comments'>{comments}</div></body>"
+            assert pages.text_at(pages.blocks(page), None) == story.strip()
+
+
 def test_pages_follow_the_path_of_their_host(spark):
     template = "<body><div class='intro'><p>{intro}</p></div><div class='story s{n}'><p>{story}</p></div></body>"
     rows = [(i, f"https://x.example.org/{i}", template.format(n=i, intro="short", story="long text " * 20)) for i in range(5)]

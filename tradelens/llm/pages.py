@@ -8,7 +8,8 @@ host, which also serves pages whose own text is too short or too odd to show
 where the article is. A page without that path is read at its own best one.
 
 Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and
-reader comments are left out, also inside the article.
+reader comments are left out, also inside the article. A form or an element named
+like such a part stays when it is a wrapper, which holds most of the page's text.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ ASIDE_ROLES = frozenset("alert banner complementary contentinfo dialog navigatio
 ASIDE_NAMES = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|navigation|"
     r"newsletter|notice|pagination|popup|promo\w*|related|replies|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+#: Names of parts that can be longer than the article.
+COMMENT_NAMES = re.compile(r"(?<![a-z])(?:comments?|disqus|replies)(?![a-z])", re.I)
 #: Open elements that a new element of the kind ends, within the nearest container.
 ENDS = {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"},
         "th": {"td", "th", "p"}, "option": {"option"}}
@@ -63,26 +66,53 @@ class _Element(NamedTuple):
     aside: bool
     linked: bool
     article: bool
+    named: tuple[int, ...] = ()  # numbers of the forms and elements named like asides around it
+    own: bool = True  # no such element lies between it and its article
+    comment: bool = False
 
 
-def _open(tag: str, attributes: str, parent: _Element) -> _Element:
+def _open(tag: str, attributes: str, parent: _Element, number: int) -> _Element:
     values = {}
     if attributes and not attributes.isspace():
         values = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)}
-    aside = parent.aside or tag in ASIDE or tag == "header" and not parent.article or "hidden" in values or \
+    aside = parent.aside or tag in ASIDE and tag != "form" or tag == "header" and not parent.article or "hidden" in values or \
         values.get("aria-hidden") == "true" or values.get("role", "").lower() in ASIDE_ROLES
-    if not aside and values and tag not in ("html", "body", "article", "main"):
-        aside = bool(ASIDE_NAMES.search(values.get("class", "") + " " + values.get("id", "")))
+    names = values.get("class", "") + " " + values.get("id", "")
+    named, own, comment = parent.named, parent.own, parent.comment
+    if tag in ("article", "main"):
+        if not COMMENT_NAMES.search(names) or not comment:
+            own, comment = True, False
+    elif tag == "form" or tag not in ("html", "body") and ASIDE_NAMES.search(names):
+        named, own, comment = (*named, number), False, comment or bool(COMMENT_NAMES.search(names))
     path = parent.path
     if tag in CONTAINERS:
         names = sorted({re.sub(r"\d+", "", name) for name in values.get("class", "").split()} - {""})
         path += ">" + ".".join([tag, *names])
-    return _Element(tag, path, aside, parent.linked or tag == "a", parent.article or tag in ("article", "main"))
+    return _Element(tag, path, aside, parent.linked or tag == "a", parent.article or tag in ("article", "main"), named, own, comment)
+
+
+def _without_asides(found: list[tuple[Block, _Element]]) -> list[Block]:
+    """The blocks outside forms and elements named like asides, unless these are wrappers.
+
+    A wrapper holds most of the article's own text or, where articles have next
+    to none, most of the page's text without reader comments.
+    """
+    if any(element.named for _, element in found):
+        page = [x for x in found if not x[1].comment]
+        article = [x for x in page if x[1].article and x[1].own]
+        size, page_size = (sum(block.unlinked for block, _ in part) for part in (article, page))
+        if not size or 10 * size < page_size:
+            article, size = (page, page_size) if page_size else (found, sum(block.unlinked for block, _ in found))
+        held: Counter = Counter()
+        for block, element in article:
+            held.update(dict.fromkeys(element.named, block.unlinked))
+        found = [x for x in found if all(2 * held[number] > size for number in x[1].named)]
+    return [block for block, _ in found]
 
 
 def blocks(html: str) -> list[Block]:
     """The page's text blocks in page order, without the parts that are no article text."""
-    found: list[Block] = []
+    found: list[tuple[Block, _Element]] = []
     pieces: list[str] = []
     stack = [_Element("", "", False, False, False)]
     unlinked = at = 0
@@ -91,7 +121,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal unlinked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            found.append(Block(text, stack[-1].path, unlinked))
+            found.append((Block(text, stack[-1].path, unlinked), stack[-1]))
         pieces.clear()
         unlinked = 0
 
@@ -121,11 +151,11 @@ def blocks(html: str) -> list[Block]:
         elif tag not in VOID:
             if tag in ENDS:
                 close(ENDS[tag], CONTAINERS - {"td"} | LISTS if tag in ("td", "tr") else CONTAINERS | LISTS)
-            stack.append(_open(tag, attributes, stack[-1]))
+            stack.append(_open(tag, attributes, stack[-1], mark.start()))
     if not stack[-1].aside:
         pieces.append(html[at:])
     end_block()
-    return found
+    return _without_asides(found)
 
 
 def _article_path(path: str) -> str:
