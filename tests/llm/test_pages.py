@@ -29,6 +29,15 @@ def test_wrappers_named_like_asides_keep_their_text():
             assert pages.text_at(pages.blocks(page), None) == story.strip()
 
 
+def test_articles_in_several_containers_are_whole():
+    story = "A long story. " * 20
+    menu = "<body><div class='top'><p>Welcome</p></div>"
+    page = f"{menu}<div class='post'><h1>Title</h1><div class='body'><p>{story}</p></div></div></body>"
+    assert pages.text_at(pages.blocks(page), None) == f"Title\n{story.strip()}"
+    page = f"{menu}<div class='post'><div class='lead'>{story}</div><div class='rest'>{story}</div></div></body>"
+    assert pages.text_at(pages.blocks(page), None) == f"{story.strip()}\n{story.strip()}"
+
+
 def test_pages_follow_the_path_of_their_host(spark):
     template = "<body><div class='intro'><p>{intro}</p></div><div class='story s{n}'><p>{story}</p></div></body>"
     rows = [(i, f"https://x.example.org/{i}", template.format(n=i, intro="short", story="long text " * 20)) for i in range(5)]

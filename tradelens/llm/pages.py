@@ -58,6 +58,7 @@ class Block(NamedTuple):
     text: str
     path: str
     unlinked: int
+    headline: bool = False
 
 
 class _Element(NamedTuple):
@@ -121,7 +122,7 @@ def blocks(html: str) -> list[Block]:
         nonlocal unlinked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            found.append((Block(text, stack[-1].path, unlinked), stack[-1]))
+            found.append((Block(text, stack[-1].path, unlinked, any(element.tag == "h1" for element in stack[-3:])), stack[-1]))
         pieces.clear()
         unlinked = 0
 
@@ -165,11 +166,28 @@ def _article_path(path: str) -> str:
 
 
 def container_scores(found: list[Block]) -> Counter:
-    """Unlinked characters by the path of the article that would hold them."""
+    """Unlinked characters by the path of the article that would hold them.
+
+    Without an article or main element, text also counts for the containers
+    around its own, by a fifth less a level. So an article in several containers
+    is found as a whole. The headline counts as a third of the page's text, as
+    it is short but belongs to the article.
+    """
     scores: Counter = Counter()
+    if any(re.search(r">(?:article|main)(?![^.>])", path) for path in {block.path for block in found}):
+        for block in found:
+            scores[_article_path(block.path)] += block.unlinked
+        return scores
+    headline = next((block for block in found if block.headline), None)
+    total = sum(block.unlinked for block in found)
     for block in found:
-        scores[_article_path(block.path)] += block.unlinked
-    return scores
+        path, score = block.path, block.unlinked + (total / 3 if block is headline else 0)
+        while True:
+            scores[path] += score
+            if not path:
+                break
+            path, score = path.rpartition(">")[0], score * 0.8
+    return Counter({path: round(score) for path, score in scores.items()})
 
 
 def text_at(found: list[Block], path: str | None) -> str:
