@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same_rows, duck_views
-from tradelens.operators import enrich, metrics, parties, products, quality, rankings, trends
+from tradelens.operators import enrich, explain, metrics, parties, products, quality, rankings, trends
 from tradelens.plans import upsert
 from tradelens.sources.tables import EXPORTS, SECONDARY_LINES, TARIFF_SCHEDULE, lines, read_table
 
@@ -48,6 +48,8 @@ LINE_JOBS = {
     "unclassified_descriptions": (products.unclassified_descriptions, products.UNCLASSIFIED_DESCRIPTIONS_SQL),
     "unit_value_by_product": (products.unit_value_by_product, products.UNIT_VALUE_BY_PRODUCT_SQL),
     "unit_value_outliers": (products.unit_value_outliers, products.UNIT_VALUE_OUTLIERS_SQL),
+    "similar_descriptions": (products.similar_descriptions, products.SIMILAR_DESCRIPTIONS_SQL),
+    "change_explanation": (explain.change_explanation, explain.CHANGE_EXPLANATION_SQL),
     "importer_directory": (parties.importer_directory, parties.IMPORTER_DIRECTORY_SQL),
     "importer_supplier_pairs": (parties.importer_supplier_pairs, parties.IMPORTER_SUPPLIER_PAIRS_SQL),
     "importer_multi_address": (parties.importer_multi_address, parties.IMPORTER_MULTI_ADDRESS_SQL),

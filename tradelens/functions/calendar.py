@@ -24,3 +24,12 @@ def month_index(year: Column | str, month: Column | str) -> Column:
     y = F.col(year) if isinstance(year, str) else year
     m = F.col(month) if isinstance(month, str) else month
     return y * 12 + m
+
+
+def month_place(year: Column, month: Column) -> Column:
+    """Twice the month's number, so that declared months 0 and 13 fall between the months around them.
+
+    Places order months by year and then month: month 13 of 2024 comes before January 2025.
+    """
+    within = F.greatest(F.least(month, F.lit(12)), F.lit(1))
+    return 2 * (year * 12 + within) + F.signum(month.cast("int") - within).cast("int")

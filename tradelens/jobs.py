@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import approx, deliveries, enrich, metrics, models, network, parties, products, quality, rankings, trends
-from tradelens.plans import bundle, publish, refresh, upsert
+from tradelens.operators import approx, deliveries, enrich, explain, metrics, models, network, parties, products, quality, rankings, trends
+from tradelens.plans import bundle, dashboard, publish, refresh, upsert
 from tradelens.session import scratch_path
 from tradelens.sources import xlsx
 from tradelens.streaming import jobs as streams
@@ -215,6 +215,11 @@ def unclassified_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.unclassified_descriptions(_lines(spark, data_dir))
 
 
+def similar_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of descriptions that no rule catches and that share at least four fifths of their words."""
+    return products.similar_descriptions(_lines(spark, data_dir))
+
+
 def unit_value_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average price per litre per product and year."""
     return products.unit_value_by_product(_lines(spark, data_dir))
@@ -359,6 +364,15 @@ def export_upsert(spark: SparkSession, data_dir: str, store_dir: str | None = No
                                 store_dir or scratch_path(spark, "export-store"))
 
 
+def dashboard_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current lines after the monthly update, which merges new exports and workbooks and republishes the dashboard.
+
+    The dashboard's stores lie under ``out_dir`` (default: a new shared folder).
+    """
+    return dashboard.dashboard_update(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS), read_table(spark, data_dir, WORKBOOKS),
+                                      out_dir or scratch_path(spark, "dashboard"))
+
+
 def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value per month that is counted twice, through repeated sheet rows or re-delivered months."""
     return deliveries.double_count_audit(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))
@@ -374,6 +388,11 @@ def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.growth_drivers(_lines(spark, data_dir))
 
 
+def change_explanation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Combinations of country, office, category and importer that hold two percent or more of a year's change."""
+    return explain.change_explanation(_lines(spark, data_dir))
+
+
 def declaration_weight_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly import weight with each declaration's weight counted once."""
     return trends.declaration_weight_trend(_lines(spark, data_dir))

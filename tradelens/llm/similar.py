@@ -12,8 +12,8 @@ vectors made to lie exactly at the linking angle from known ones and compares wh
 is found with a full scan. The beam is doubled until the recall is reached. In a
 search, a beam that is full of links is widened as well, so no partner is cut off.
 
-Every shard then searches every other one, and is searched by it. Each pair of
-cells found is decided by the exact cosine. Where the angle between the centres and
+Every vector's cell then searches every shard; of two shards, one searches the
+other. Each pair of cells found is decided by the exact cosine. Where the angle between the centres and
 the cells' radii show that all members link, they are counted without being
 compared, so a group of copies that holds a third of all rows costs a few pairs of
 cells per pair of shards. Linked cells are joined to components.
@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from tradelens.llm.common import read, staged
 from tradelens.operators.components import component_labels
 
-LINKS = 16        # outgoing links of a centre in each layer, and as many incoming ones made two-way
-CANDIDATES = 40   # nearest centres from which diverse links are chosen
+LINKS = 24        # outgoing links of a centre in each layer, and as many incoming ones made two-way
+CANDIDATES = 60   # nearest centres from which diverse links are chosen
 BLOCK = 1024      # queries that are searched together
 MARGIN = 1e-6     # of an angle: pairs this close to a decision are compared exactly
 FOUND = "vec_id bigint, links bigint, a bigint, b bigint, links_a bigint, links_b bigint"
@@ -224,18 +224,12 @@ class Shard:
 
 
 def _cell_pairs(a: Shard, b: Shard, angle: float) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of cells of two shards (or of one) that may hold vectors within ``angle``, found from either side."""
-    def seen_from(one: Shard, other: Shard):
-        least = np.cos(np.minimum(angle + one.radius + other.radius.max() + MARGIN, np.pi)) - MARGIN
-        return other.graph.within(one.graph.points, least.astype(np.float32), other.beam)
-
-    left, right = seen_from(a, b)
+    """Pairs of cells of two shards (or of one) that may hold vectors within ``angle``: the first's centres search the second."""
+    least = np.cos(np.minimum(angle + a.radius + b.radius.max() + MARGIN, np.pi)) - MARGIN
+    left, right = b.graph.within(a.graph.points, least.astype(np.float32), b.beam)
     if a is b:
         left, right = np.minimum(left, right), np.maximum(left, right)
         left, right = left[left != right], right[left != right]
-    else:
-        back = seen_from(b, a)
-        left, right = np.append(left, back[1]), np.append(right, back[0])
     pairs = np.unique(left * len(b.sizes) + right)
     return pairs // len(b.sizes), pairs % len(b.sizes)
 

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelens.functions.rules import DEFAULT_RULES, LABEL_LENGTH, NO_RULE_LABEL, classify, first_rule, rules_from_rows
+from tradelens.functions.missing import present_text
 from tradelens.functions.text import normalize_text
 from tradelens.operators.measures import prepared, value_sum
-from tradelens.operators.oracle_sql import LINES_CTE, RAW_NORMALIZED_SQL, RULE_LABELS_SQL, RULE_SQL
+from tradelens.operators.oracle_sql import LINES_CTE, NORMALIZED_SQL, RAW_NORMALIZED_SQL, RULE_LABELS_SQL, RULE_SQL
 from tradelens.operators.ordering import exact_median
-from tradelens.session import checkpointed
+from tradelens.operators.overlap import similar_pairs
+from tradelens.session import checkpointed, stored
 
 
 def _distinct_descriptions(lines: DataFrame) -> DataFrame:
@@ -96,6 +98,21 @@ def unclassified_descriptions(lines: DataFrame, rules=DEFAULT_RULES) -> DataFram
     )
 
 
+def similar_descriptions(lines: DataFrame, rules=DEFAULT_RULES, least: str = "0.8") -> DataFrame:
+    """Pairs of descriptions that no rule catches and that share most of their words, with their numbers of lines.
+
+    Of descriptions ``a`` and ``b`` a share of ``least`` or more of all their
+    words is in both. Order and repetition of words don't matter.
+    """
+    described = _distinct_descriptions(lines.where(present_text("product_raw").isNotNull())).select(
+        normalize_text("product_raw").alias("text"), "rows")
+    texts = stored(described.where(first_rule("text", rules).isNull()).groupBy("text").agg(F.sum("rows").alias("rows")), "unruled-texts")
+    pairs = similar_pairs(texts.select("text"), least)
+    for side in ("a", "b"):
+        pairs = pairs.join(texts.select(F.col("text").alias(f"text_{side}"), F.col("rows").alias(f"rows_{side}")), f"text_{side}")
+    return pairs.select("text_a", "text_b", "similarity", "rows_a", "rows_b")
+
+
 def _unit_values(lines: DataFrame) -> DataFrame:
     c = prepared(lines)
     return c.where(F.col("fob_usd").isNotNull() & F.col("quantity").isNotNull() & (F.col("quantity") > 0)) \
@@ -117,8 +134,9 @@ def unit_value_outliers(lines: DataFrame, min_rows: int = 20, threshold: float =
 
     Median and MAD are exact. They are small tables, one row per product, and
     checkpointed, so that joins to them can split a product holding many lines.
+    The unit values are read five times, so they are stored once.
     """
-    u = _unit_values(lines).select("export_id", "row_no", "product", "unit_value")
+    u = stored(_unit_values(lines).select("export_id", "row_no", "product", "unit_value"), "unit-values")
     medians = checkpointed(exact_median(u, ["product"], "unit_value"))
     deviation = F.abs(F.col("unit_value") - F.col("median"))
     deviations = u.join(medians, "product").select("product", deviation.alias("deviation"))
@@ -128,6 +146,17 @@ def unit_value_outliers(lines: DataFrame, min_rows: int = 20, threshold: float =
         "export_id", "row_no", "product", "unit_value", "median", "mad", "score")
 
 
+_WORDS_SQL = r"list_distinct(regexp_extract_all(text, '[\p{L}\p{Nd}]+'))"
+
+SIMILAR_DESCRIPTIONS_SQL = f"""WITH {LINES_CTE},
+n AS (SELECT norm AS text, {RULE_SQL} AS rule FROM (
+  SELECT {NORMALIZED_SQL} AS norm FROM lines WHERE product_raw IS NOT NULL) q),
+t AS (SELECT text, {_WORDS_SQL} AS w, COUNT(*) AS rows FROM n WHERE rule IS NULL GROUP BY text),
+p AS (SELECT a.text AS text_a, b.text AS text_b, len(list_intersect(a.w, b.w)) AS shared, len(a.w) + len(b.w) AS n, a.rows AS rows_a, b.rows AS rows_b
+      FROM t a JOIN t b ON a.text < b.text)
+SELECT text_a, text_b, CAST(shared / (n - shared) AS DOUBLE) AS similarity, CAST(rows_a AS BIGINT) AS rows_a, CAST(rows_b AS BIGINT) AS rows_b
+FROM p WHERE n > 0 AND 9 * shared >= 4 * n"""
+
 NORMALIZE_PRODUCT_TEXT_SQL = f"""SELECT product_raw, {RAW_NORMALIZED_SQL} AS normalized,
   CAST(COUNT(*) AS BIGINT) AS rows
 FROM customs_lines GROUP BY product_raw"""

@@ -12,25 +12,27 @@ already written is ever deleted.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType
 
 from tradelens.operators import enrich, metrics, rankings
-from tradelens.session import checkpointed, child_names, new_version_path, path_exists
+from tradelens.session import child_names, new_version_path, path_exists
 
-# Published summary layers and what computes each from the report's groups, in document order.
+# Published summary layers and what computes each from the lines, in document order. Each reads only its own columns.
 SUMMARIES = (
-    ("meta", metrics.kpi_of_groups),
-    ("monthly", metrics.monthly_of_groups),
-    ("annual", metrics.annual_of_groups),
-    ("annual_pivot", metrics.growth_of_groups),
-    ("country_total", rankings.country_ranking),
-    ("country_cat", rankings.country_category_ranking),
-    ("importer", rankings.importer_ranking),
-    ("product", rankings.product_ranking),
-    ("aduana", rankings.office_ranking),
-    ("estado", rankings.state_ranking),
+    ("meta", metrics.kpi_summary),
+    ("monthly", metrics.monthly_trend),
+    ("annual", metrics.annual_summary),
+    ("annual_pivot", metrics.yoy_growth),
+    ("country_total", rankings.top_countries),
+    ("country_cat", rankings.top_country_categories),
+    ("importer", rankings.top_importers),
+    ("product", rankings.top_products),
+    ("aduana", rankings.top_customs_offices),
+    ("estado", rankings.top_states),
 )
 FACTS = "facts"
 
@@ -86,12 +88,16 @@ def write_json(df: DataFrame, path: str, split_by: str | None = None) -> int:
 
 
 def layer_frames(lines: DataFrame) -> list[tuple[str, DataFrame]]:
-    """All layers by name. The summaries share one pass over the lines; the facts take another."""
-    groups = checkpointed(metrics.report_groups(lines))
-    return [(name, summary(groups)) for name, summary in SUMMARIES] + [(FACTS, enrich.fact_table(lines))]
+    """All layers by name.
+
+    The lines are read once per layer. A shared pass would have to keep every
+    combination of importer, product, country and office, of which there are about as many as lines.
+    """
+    return [(name, summary(lines)) for name, summary in SUMMARIES] + [(FACTS, enrich.fact_table(lines))]
 
 
 MANIFEST = "_manifest"
+WRITERS = 4
 
 
 def publish_layers(lines: DataFrame, out_dir: str, beside: dict[str, DataFrame] | None = None) -> DataFrame:
@@ -100,14 +106,23 @@ def publish_layers(lines: DataFrame, out_dir: str, beside: dict[str, DataFrame]
     ``beside`` holds further datasets of the version, such as refused files.
     They are written before the manifest that makes the version current.
     """
-    spark = lines.sparkSession
+    return write_publication(layer_frames(lines), out_dir, beside)
+
+
+def write_publication(layers: list[tuple[str, DataFrame]], out_dir: str, beside: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Write layers and the datasets ``beside`` them as a new version of ``out_dir``; return the manifest of the layers.
+
+    Small layers leave most of a cluster idle, so several are written at a time.
+    """
+    spark = layers[0][1].sparkSession
     version = new_version_path(out_dir)
-    manifest = []
-    for name, frame in layer_frames(lines):
-        written = write_json(document_fields(name, frame), f"{version}/{name}", split_by="anio" if name == FACTS else None)
-        manifest.append((name, written))
-    for name, frame in (beside or {}).items():
-        write_json(frame, f"{version}/{name}")
+
+    def write(named: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, frame = named
+        return name, write_json(document_fields(name, frame), f"{version}/{name}", split_by="anio" if name == FACTS else None)
+
+    with ThreadPoolExecutor(WRITERS) as pool:
+        manifest = list(pool.map(write, [*layers, *(beside or {}).items()]))[:len(layers)]
     result = spark.createDataFrame(manifest, "layer string, records bigint")
     result.coalesce(1).write.mode("errorifexists").json(f"{version}/{MANIFEST}")
     return result

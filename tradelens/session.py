@@ -88,6 +88,18 @@ def checkpointed(df):
         held.unpersist()
 
 
+def stored(df, purpose: str):
+    """``df`` written once to the shared folder and read back.
+
+    Like ``checkpointed``, and the planner knows the size of what it reads: a
+    small table is broadcast from the start, and a join with a large one can
+    split hot keys.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_version_path(base: str) -> str:
     """A fresh, time-ordered version folder under ``base``; nothing existing is touched."""
     from datetime import datetime, timezone
