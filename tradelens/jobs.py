@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import approx, deliveries, enrich, explain, metrics, models, network, parties, products, quality, rankings, trends
-from tradelens.plans import bundle, dashboard, publish, refresh, upsert
+from tradelens.plans import bundle, dashboard, publish, refresh, revisions, upsert
 from tradelens.session import scratch_path
 from tradelens.sources import xlsx
 from tradelens.streaming import jobs as streams
@@ -373,6 +373,15 @@ def dashboard_update(spark: SparkSession, data_dir: str, out_dir: str | None = N
                                       out_dir or scratch_path(spark, "dashboard"))
 
 
+def publication_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """What each primary export changed in the annual summary, from merging them one by one into the published layers.
+
+    The sums behind the layers and the publications lie under ``out_dir`` (default: a new shared folder).
+    """
+    return revisions.publication_revisions(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS), read_table(spark, data_dir, WORKBOOKS),
+                                           out_dir or scratch_path(spark, "revisions"))
+
+
 def double_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Value per month that is counted twice, through repeated sheet rows or re-delivered months."""
     return deliveries.double_count_audit(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))

@@ -155,10 +155,11 @@ def yoy_growth(lines: DataFrame) -> DataFrame:
     The window runs over one row per year, so its single partition is bounded
     by the calendar, not by the data.
     """
-    return _growth(annual_totals(lines))
+    return growth(annual_totals(lines))
 
 
-def _growth(totals: DataFrame) -> DataFrame:
+def growth(totals: DataFrame) -> DataFrame:
+    """Each year's total with its growth against the previous year present."""
     prev = F.lag("value").over(Window.orderBy("year"))
     return totals.select(
         "year",
