@@ -48,3 +48,14 @@ def test_few_and_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0]), (1, [2.0])], "vec_id bigint, embedding array<float>")
     assert [tuple(r) for r in nearest.nearest_vectors(table).collect()] == [(0, 1, 1, 1024 * 2048)]
     assert nearest.nearest_vectors(table.where("false")).count() == 0
+
+
+def test_large_components_take_part_and_rank_exactly(spark):
+    rng = random.Random(4)
+    rows = [(i, [rng.choice([1.0, -3.5, 70_000.0, 2.0 ** 40 + rng.randint(0, 9), -(2.0 ** 46)]) for _ in range(3)]) for i in range(600)]
+    rows += [(600 + i, [2.0 ** 44, 2.0 ** 44, i / 1024]) for i in range(60)]  # scores beyond 64 bits that differ in their last digits
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    vectors = nearest.scaled_vectors(table)
+    found = nearest.top_inner_products(vectors, vectors.where("vec_id % 100 = 0"), 10, shard_rows=100).collect()
+    expected = {(q, rank, i, max(min(score, 2 ** 63 - 1), 1 - 2 ** 63)) for q, rank, i, score in brute_force(rows, 100, 10)}
+    assert {tuple(r) for r in found} == expected

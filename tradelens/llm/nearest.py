@@ -14,6 +14,7 @@ what beats it.
 from __future__ import annotations
 
 import heapq
+from decimal import Decimal
 from io import BytesIO
 
 import numpy as np
@@ -24,10 +25,11 @@ from pyspark.sql import functions as F
 from tradelens.llm.common import read, staged
 
 SCALE = 1024
-LARGEST = 2 ** 26  # of a scaled component, so that sums of products over 1024 dimensions fit in 64 bits
+LARGEST = 2 ** 57  # of a scaled component, so that sums of products over 1024 dimensions fit in 38 digits
+LONG = 2 ** 63 - 1
 LEAF = 256
 NO_ID = np.iinfo(np.int64).max
-RESULT = "query_id bigint, vec_id bigint, score bigint"
+RESULT = "query_id bigint, vec_id bigint, score decimal(38,0)"
 
 
 class BoxTree:
@@ -95,7 +97,7 @@ class BoxTree:
             if limit:
                 near &= (scores < limit[0]) | ((scores == limit[0]) & (ids < limit[1]))
             scores, ids = scores[near], ids[near]
-            first = np.lexsort((ids, scores))[:k]
+            first = np.lexsort((ids, scores))[:k] if scores.dtype != object else sorted(range(len(ids)), key=lambda i: (scores[i], ids[i]))[:k]
             best = sorted(best + list(zip(scores[first].tolist(), ids[first].tolist())))[:k]
             if len(best) == k:
                 limit = min(limit, best[-1]) if limit else best[-1]
@@ -107,12 +109,13 @@ def scaled_vectors(embeddings: DataFrame) -> DataFrame:
     usable = F.expr(f"""vec_id is not null and size(embedding) > 0 and forall(embedding, x -> coalesce(
         not isnan(x) and abs(double(x)) * {SCALE} <= {LARGEST}, false))""")
     return embeddings.select(F.col("vec_id").cast("long"), "embedding").where(usable).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("int")).alias("vector")).groupBy(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * SCALE).cast("long")).alias("vector")).groupBy(
         "vec_id").agg(F.min("vector").alias("vector"))
 
 
 def _build(frame: pd.DataFrame) -> pd.DataFrame:
-    tree = BoxTree(frame["vec_id"].to_numpy(), np.stack(frame["vector"].to_numpy()).astype(np.int32))
+    vectors = np.stack(frame["vector"].to_numpy())
+    tree = BoxTree(frame["vec_id"].to_numpy(), vectors.astype(np.int32) if np.abs(vectors).max() < 2 ** 31 else vectors)
     return pd.DataFrame({"width": frame["width"].iloc[:1], "shard": frame["shard"].iloc[:1], "tree": [tree.save()]})
 
 
@@ -121,14 +124,17 @@ def _search(trees: DataFrame, queries: DataFrame, k: int, blocks: int) -> DataFr
     def visit(built: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         found = []
         for content in built["tree"]:
-            tree = BoxTree.load(content)
-            exact = np.abs(tree.vectors, dtype=np.float64).max() * tree.vectors.shape[1] * LARGEST < 2 ** 53
-            kind = np.float64 if exact else np.int64
-            tree.vectors, tree.low, tree.high = (a.astype(kind) for a in (tree.vectors, tree.low, tree.high))
+            saved, trees = BoxTree.load(content), {}
+            reach = int(np.abs(saved.vectors, dtype=np.float64).max()) * saved.vectors.shape[1]
             for query_id, vector, score, vec_id in zip(asked["vec_id"], asked["vector"], asked["kth_score"], asked["kth_id"]):
+                # Doubles are exact as far as they hold every whole number; beyond 64 bits Python's integers are.
+                most = reach * int(np.abs(vector).max())
+                kind = np.float64 if most < 2 ** 53 else np.int64 if most < 2 ** 63 else object
+                if kind not in trees:
+                    trees[kind] = BoxTree(saved.ids, saved.vectors.astype(kind), saved.nodes, saved.low.astype(kind), saved.high.astype(kind), saved.least_id)
                 known = None if vec_id == NO_ID else int(score)
-                found += [(query_id, i, s) for s, i in tree.search(query_id, vector.astype(kind), k, known, vec_id)]
-        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype("int64")
+                found += [(query_id, i, Decimal(int(s))) for s, i in trees[kind].search(query_id, vector.astype(kind), k, known, vec_id)]
+        return pd.DataFrame(found, columns=["query_id", "vec_id", "score"]).astype({"query_id": "int64", "vec_id": "int64"})
 
     # Each tree meets each block of queries once; a task holds one tree and one block.
     copies = trees.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
@@ -142,29 +148,31 @@ def top_inner_products(embeddings: DataFrame, queries: DataFrame, k: int = 10, s
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to
     the smaller id. A query never finds its own id, finds only vectors of its
-    own width, and finds all of them if there are fewer than ``k``.
+    own width, and finds all of them if there are fewer than ``k``. A score beyond
+    64 bits is ranked exactly and given as the nearest number that fits.
     """
     shards = max(1, -(-embeddings.count() // shard_rows))
     blocks = max(1, -(-queries.count() // block_rows))
     trees = staged(embeddings.withColumns({"width": F.size("vector"), "shard": F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int")}).groupBy(
         "width", "shard").applyInPandas(_build, "width int, shard int, tree binary"), "vector-trees")
     asked = queries.withColumns({"width": F.size("vector"), "block": F.pmod(F.xxhash64("vec_id", F.lit(1)), F.lit(blocks)).cast("int"),
-                                 "kth_score": F.lit(0).cast("long"), "kth_id": F.lit(NO_ID)})
+                                 "kth_score": F.lit(0).cast("decimal(38,0)"), "kth_id": F.lit(NO_ID)})
     first = staged(_search(trees.where("shard = 0"), asked, k, blocks), "first-neighbours")
     kth = first.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct(-F.col("score"), "vec_id"))).alias("found")).where(
         F.size("found") == k).select("query_id", F.element_at("found", k).alias("kth"))
     bounded = asked.join(kth, asked.vec_id == kth.query_id, "left").withColumns({
-        "kth_score": F.coalesce(-F.col("kth.col1"), F.lit(0)), "kth_id": F.coalesce("kth.vec_id", F.lit(NO_ID))}).drop("query_id", "kth")
+        "kth_score": F.coalesce(-F.col("kth.col1"), F.lit(0)).cast("decimal(38,0)"), "kth_id": F.coalesce("kth.vec_id", F.lit(NO_ID))}).drop("query_id", "kth")
     found = first.unionByName(_search(trees.where("shard > 0"), bounded, k, blocks))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "query_id", "rank", "vec_id", F.greatest(F.least("score", F.lit(LONG)), F.lit(-LONG)).cast("long").alias("score"))
 
 
 def nearest_vectors(embeddings: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
     """Top-k search for the rows of ``embeddings`` whose ``vec_id`` is divisible by ``every``.
 
     Vectors that are null or empty, hold a null or non-finite component or one
-    of 65,536 or more, and rows without id take no part. Of rows that share an
+    of 2 ** 47 or more, and rows without id take no part. Of rows that share an
     id the least vector counts. Other columns are ignored.
     """
     vectors = staged(scaled_vectors(embeddings), "scaled-vectors")
