@@ -1,3 +1,5 @@
+import random
+
 from tradelens.llm import pages
 
 # Web pages made up for the test.
@@ -51,3 +53,25 @@ def test_pages_follow_the_path_of_their_host(spark):
     assert found[6] == TEXT and found[7] == found[8] == found[None] == ""
     assert all(r.n_chars == len(r.text) for r in result)
     assert pages.main_texts(table.where("false")).count() == 0
+
+
+def test_a_long_page_has_one_vote_like_any_other(spark):
+    page = "<body><div class='intro'><p>{intro}</p></div><div class='story'><p>{story}</p></div></body>"
+    rows = [(i, f"https://x.example/{i}", page.format(intro="Welcome to the site.", story=f"Story {i}. " * 9)) for i in range(100)]
+    rows.append((100, "https://x.example/100", page.format(intro="On and on. " * 9000, story="The end of it.")))
+    found = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()}
+    assert all(found[i] == (f"Story {i}. " * 9).strip() for i in range(100)) and found[100] == "The end of it."
+
+
+def test_host_paths_equal_a_plain_count_of_votes(spark):
+    rng = random.Random(11)
+    rows = [(f"https://h{rng.randrange(6)}.example/", "<body>" + "".join(
+        f"<div class='{rng.choice('abc')}'><p>{'word ' * rng.choice((0, 1, 5, 60, 3000))}</p></div>" for _ in range(4)) + "</body>") for _ in range(150)]
+    votes = {}
+    for url, html in rows:
+        scores = pages.container_scores(pages.blocks(html))
+        for path, score in scores.items():
+            host = votes.setdefault(url[8:-1], {})
+            host[path] = host.get(path, 0) + (round(1e6 * score / sum(scores.values())) if score else 0)
+    found = {r.of_host: r.path for r in pages.host_paths(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert found == {host: max(paths, key=lambda p: (paths[p], p)) for host, paths in votes.items()}

@@ -1,9 +1,9 @@
 """Main text of web pages by the consensus of their host.
 
 Pages of a host share a template, so its articles sit at the same path. Every
-page scores its containers by the text that stands in them outside links. The
-paths to them, written as tag and class names without numbers, are votes that
-Spark adds up per host. Every page is then read again at the winning path of its
+page scores its containers by the text that stands in them outside links, and
+shares one vote among them. The votes are for paths, written as tag and class
+names without numbers, and Spark adds them up per host. Every page is then read again at the winning path of its
 host, which also serves pages whose own text is too short or too odd to show
 where the article is. A page without that path is read at its own best one.
 
@@ -201,16 +201,23 @@ def text_at(found: list[Block], path: str | None) -> str:
     return "\n".join(texts)
 
 
+def page_votes(found: list[Block]) -> dict[str, int]:
+    """A page's vote, in millionths, shared among its containers by their scores. A long page has no more to say than a short one."""
+    scores = container_scores(found)
+    total = sum(scores.values())
+    return {path: round(1_000_000 * score / total) for path, score in scores.items()} if total else {}
+
+
 def _host(url) -> F.Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1))
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """(of_host, path): the path with the most unlinked text over all pages of a host; equal paths by name."""
+    """(of_host, path): the path with the most votes of a host's pages; equal ones by name."""
     def vote(batches):
         for batch in batches:
             rows = [(host, path, score) for host, html in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
-                    for path, score in container_scores(blocks(html or "")).items()]
+                    for path, score in page_votes(blocks(html or "")).items()]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(
                 (pa.string(), pa.string(), pa.int64()))], ["host", "path", "score"])
 
