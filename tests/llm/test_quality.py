@@ -69,3 +69,15 @@ def test_missing_groups_and_empty_table(spark):
     table = documents(spark, [(1, "a b c d e f g h i j k l")], lang=None, source=None)
     assert [r.kept for r in quality.quality_verdicts(table).collect()] == [True]
     assert quality.quality_verdicts(documents(spark, [])).count() == 0
+
+
+def test_thresholds_move_smoothly_with_the_number_of_texts(spark):
+    prose = documents(spark, [(i, "plain words without any marks at all in this text " * 3) for i in range(3000)], source="prose")
+    limits = []
+    for size in (1, 99, 100, 101, 1000):
+        marked = documents(spark, [(5000 + i, "| a # b $ c " * 12 + f"word{i}") for i in range(size)], source="marks")
+        measured = quality.text_measures(prose.unionByName(marked)).selectExpr("*", *[f"{e} {m}" for m, (e, _) in quality.MEASURES.items()])
+        limits.append(quality.thresholds(measured).where("source = 'marks'").first().high_symbols_per_word)
+    assert limits == sorted(limits)
+    # One text more or less hardly matters, also around any round number.
+    assert limits[3] - limits[1] < 0.01 * (limits[4] - limits[0])

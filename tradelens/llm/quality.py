@@ -2,8 +2,8 @@
 
 A fixed cutoff that suits one site's prose rejects another's tables. Here every
 measure of a text is summarised per language and source in a quantile sketch.
-Sketches merge: those of a language's sources add up to the language's own, and
-a source with few texts is judged by the merged sketch. A text fails a rule when
+Sketches merge: those of a language's sources add up to the language's own. The
+fewer texts a source has, the more the language's quartiles count beside its own. A text fails a rule when
 its measure lies far outside the middle half of its group. The thresholds are a
 small table, one row per group, and are joined back to the texts' measures.
 """
@@ -33,9 +33,9 @@ MEASURES = {
 
 @dataclass(frozen=True)
 class Rules:
-    """``reach`` is how many spreads beyond the quartiles a measure may lie; groups under ``fewest`` texts use their language's sketch."""
+    """``reach`` is how many spreads beyond the quartiles a measure may lie; the quartiles of a language weigh as much as ``backing`` texts of a source."""
     reach: float = 4.0
-    fewest: int = 100
+    backing: int = 10
 
 
 def _repeated_words(windows: Column) -> tuple[Column, Column]:
@@ -82,10 +82,10 @@ def thresholds(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
     own = staged(own, "quality-sketches")
     merged = own.groupBy("lang").agg(*[F.kll_merge_agg_double(m).alias(f"all_{m}") for m in MEASURES])
     both = own.join(merged, own.lang.eqNullSafe(merged.lang)).drop(merged.lang)
-    columns = []
+    own_weight, columns = F.col("texts") / (F.col("texts") + rules.backing), []
     for m, (_, least) in MEASURES.items():
-        sketch = F.when(F.col("texts") >= rules.fewest, F.col(m)).otherwise(F.col(f"all_{m}"))
-        low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
+        low, high = (own_weight * F.kll_sketch_get_quantile_double(F.col(m), F.lit(q))
+                     + (1 - own_weight) * F.kll_sketch_get_quantile_double(F.col(f"all_{m}"), F.lit(q)) for q in (0.25, 0.75))
         spread = F.greatest(high - low, F.lit(least)) * rules.reach
         columns += [(low - spread).alias(f"low_{m}"), (high + spread).alias(f"high_{m}")]
     return both.select("lang", "source", *columns)
