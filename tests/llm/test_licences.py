@@ -59,3 +59,56 @@ def test_gnu_notices(spark):
     commented = ["/*\n" + "\n".join(f" * {line}" for line in text.split("\n")) + "\n */" for text in texts]
     found = {r.doc_id: (r.licences, r.unexplained) for r in licences.licences(documents(spark, list(enumerate(texts + commented)))).collect()}
     assert [found[i] for i in range(len(found))] == [(name, "") for name in forms] * 2
+
+
+# The wording of the BSD licences; the holders' names are made up for the test.
+BSD = """Copyright (c) 2020, Example
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+
+{}THIS SOFTWARE IS PROVIDED BY {} "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL {} BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)."""
+NAMES = """3. Neither the name of {} nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+"""
+ADVERTISING = """3. All advertising materials mentioning features or use of this software must
+   display the following acknowledgement: This product includes software.
+
+"""
+
+
+def test_bsd_licences_with_any_holder(spark):
+    holders = ["the copyright holder", "Example University", "the <organization>", "A. Author, Inc."]
+    texts = {"BSD-2-Clause": [BSD.format("", h, h) for h in holders], "BSD-3-Clause": [BSD.format(NAMES.format(h), h, h) for h in holders],
+             "BSD-4-Clause": [BSD.format(ADVERTISING + NAMES.format(h), h, h) for h in holders],
+             # A further condition in unknown words: none of the known licences.
+             "": [BSD.format("3. Nobody may use our names to endorse or promote anything at all.\n\n", "US", "US")]}
+    rows = [(name, text) for name, all_of in texts.items() for text in all_of]
+    found = {r.doc_id: r.licences for r in licences.licences(documents(spark, [(i, text) for i, (_, text) in enumerate(rows)])).collect()}
+    assert [found[i] for i in range(len(rows))] == [name for name, _ in rows]
+
+
+def test_declared_names_and_references(spark):
+    affero = GNU.format(work="program", kind="Affero ", a=":", b=",", version="either version 3 of the License, or\n(at your option) any later version")
+    forms = {
+        "// SPDX-License-Identifier: MIT\n#include <a.h>": "MIT", "# SPDX-License-Identifier: Apache-2.0 OR MIT": "Apache-2.0 OR MIT",
+        "This project is licensed under the MIT License - see the [LICENSE](LICENSE) file for details.": "MIT", "Licensed under the MIT License.": "MIT",
+        "This work is licensed under the GNU Lesser General Public License, version 3.": "LGPL-3", affero: "AGPL-3-or-later",
+        "Distributed under the Boost Software License, Version 1.0.": "BSL-1.0", "See the license of the tool.": ""}
+    found = {r.doc_id: r.licences for r in licences.licences(documents(spark, list(enumerate(forms)))).collect()}
+    assert [found[i] for i in range(len(forms))] == list(forms.values())
