@@ -5,7 +5,7 @@ import pytest
 from tests.conftest import assert_same_rows, duck_views
 from tradelens.operators import enrich, explain, metrics, parties, products, quality, rankings, trends
 from tradelens.plans import upsert
-from tradelens.sources.tables import EXPORTS, SECONDARY_LINES, TARIFF_SCHEDULE, lines, read_table
+from tradelens.sources.tables import EXPORTS, PRODUCT_RULES, SECONDARY_LINES, TARIFF_SCHEDULE, lines, read_table
 
 LINE_JOBS = {
     "conform_lines": (enrich.conform_lines, enrich.CONFORM_LINES_SQL),
@@ -71,6 +71,7 @@ TABLE_JOBS = {
                              quality.UNKNOWN_TARIFF_CODES_SQL),
     "export_overlap_report": (lambda s, d: quality.export_overlap_report(read_table(s, d, SECONDARY_LINES), lines(s, d)),
                               quality.EXPORT_OVERLAP_REPORT_SQL),
+    "rule_set_impact": (lambda s, d: products.rule_set_impact(lines(s, d), read_table(s, d, PRODUCT_RULES)), products.RULE_SET_IMPACT_SQL),
     "export_upsert": (lambda s, d: upsert.current_rows(lines(s, d), read_table(s, d, EXPORTS)), upsert.EXPORT_UPSERT_SQL),
 }
 

@@ -6,7 +6,7 @@ from itertools import combinations, product
 import pytest
 
 from tests.lines import make_lines
-from tradelens.operators import explain, overlap
+from tradelens.operators import explain, overlap, rule_index
 
 
 @pytest.mark.parametrize("least", ["0.8", "0.5", "1"])
@@ -68,3 +68,33 @@ def test_planted_cause_is_found_like_by_trying_all(spark):
         if abs(value - before) / base * 100 >= 2:
             expected[2022, *combination] = (value, before)
     assert {k: (r.value, r.prev_value) for k, r in found.items()} == expected
+
+
+def test_indexed_rules_fire_like_checking_all_in_order(spark):
+    rng = random.Random(12)
+
+    def word():
+        return "".join(rng.choice("ABÑ ") for _ in range(rng.choice((1, 2, 3, 5, 7, 13))))
+
+    rules = [(no, f"L{no}", [word() for _ in range(rng.choice((0, 1, 1, 2)))], [word() for _ in range(rng.choice((0, 0, 2)))]) for no in rng.sample(range(900), 300)]
+    rules = [r for r in rules if r[2] or r[3]] + [(1000, "any", [], []), (950, "empty word", ["", "AB"], [""])]
+    texts = sorted({"".join(rng.choice("ABÑ ") for _ in range(rng.choice((0, 1, 4, 9, 30)))) for _ in range(300)})
+    schema = "rule_no int, label string, all_of array<string>, any_of array<string>"
+
+    def first(text, known):
+        return min(((no, label) for no, label, every, some in known if all(w in text for w in every) and (not some or any(w in text for w in some))),
+                   default=(None, None))
+
+    for known in (rules, rules[:40], []):
+        table = spark.createDataFrame(known + known[:3], schema)  # some rules twice
+        found = {r.text: (r.rule_no, r.label) for r in rule_index.first_rules(spark.createDataFrame([(t,) for t in texts], "text string"), table).collect()}
+        assert found == {t: first(t, known) for t in texts}
+
+
+def test_a_hundred_thousand_rules_label_like_few(spark):
+    # Made-up rules that share their first word; each text fires exactly one of them.
+    rules = spark.range(100_000).selectExpr("int(id) rule_no", "concat('L', id) label", "array('BEBIDA', concat('SABOR ', lpad(id, 6, '0'))) all_of",
+                                            "cast(array() as array<string>) any_of")
+    texts = spark.range(0, 200_000, 500).selectExpr("concat('BEBIDA CON SABOR ', lpad(id, 6, '0')) text")
+    found = {r.text[-6:]: r.rule_no for r in rule_index.first_rules(texts, rules).collect()}
+    assert found == {f"{i:06}": i if i < 100_000 else None for i in range(0, 200_000, 500)}

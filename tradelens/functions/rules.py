@@ -102,12 +102,3 @@ def classify(text: Column | str, rules=DEFAULT_RULES, width: int = LABEL_LENGTH)
     if isinstance(text, str):
         return F.expr(f"coalesce({first_rule_sql(text, rules, 'label')}, substring({ident(text)}, 1, {width}))")
     return F.coalesce(first_rule(text, rules, value="label"), F.substring(text, 1, width))
-
-
-def rules_from_rows(rows) -> tuple[ProductRule, ...]:
-    """Rules from rows of a rule table (rule_no, label, all_of, any_of), in rule_no order."""
-    out = [
-        ProductRule(int(r["rule_no"]), r["label"], tuple(r["all_of"] or ()), tuple(r["any_of"] or ()))
-        for r in rows
-    ]
-    return tuple(sorted(out, key=lambda r: r.number))

@@ -286,6 +286,11 @@ def classify_with_rule_table(spark: SparkSession, data_dir: str, rule_set: str =
         _lines(spark, data_dir), read_table(spark, data_dir, PRODUCT_RULES), rule_set)
 
 
+def rule_set_impact(spark: SparkSession, data_dir: str, old_set: str = "bebidas_v2", new_set: str = "revision_2025") -> DataFrame:
+    """Lines and value that would move from one product label to another under a new rule set."""
+    return products.rule_set_impact(_lines(spark, data_dir), read_table(spark, data_dir, PRODUCT_RULES), old_set, new_set)
+
+
 def late_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines declared for a month before their export file's claimed period."""
     return quality.late_lines_report(_lines(spark, data_dir), read_table(spark, data_dir, EXPORTS))

@@ -10,13 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.functions.rules import DEFAULT_RULES, LABEL_LENGTH, NO_RULE_LABEL, classify, first_rule, rules_from_rows
-from tradelens.functions.missing import present_text
+from tradelens.functions.rules import DEFAULT_RULES, LABEL_LENGTH, NO_RULE_LABEL, classify, first_rule
+from tradelens.functions.missing import present_amount, present_text
 from tradelens.functions.text import normalize_text
 from tradelens.operators.measures import prepared, value_sum
 from tradelens.operators.oracle_sql import LINES_CTE, NORMALIZED_SQL, RAW_NORMALIZED_SQL, RULE_LABELS_SQL, RULE_SQL
 from tradelens.operators.ordering import exact_median
 from tradelens.operators.overlap import similar_pairs
+from tradelens.operators.rule_index import first_rules
 from tradelens.session import checkpointed, stored
 
 
@@ -41,22 +42,30 @@ def classify_product(lines: DataFrame, rules=DEFAULT_RULES) -> DataFrame:
     )
 
 
+def _rules_of(rule_table: DataFrame, rule_set: str) -> DataFrame:
+    return rule_table.where(F.col("rule_set") == rule_set).select("rule_no", "label", "all_of", "any_of")
+
+
 def classify_with_rule_table(lines: DataFrame, rule_table: DataFrame, rule_set: str = "bebidas_v2") -> DataFrame:
-    """Label distinct descriptions with a rule set read from a rule table.
+    """Label distinct descriptions with a rule set read from a rule table, which may hold any number of rules."""
+    d = stored(_distinct_descriptions(lines).withColumn("normalized", normalize_text("product_raw")), "descriptions")
+    ruled = first_rules(d.select(F.col("normalized").alias("text")).distinct(), _rules_of(rule_table, rule_set))
+    return d.join(ruled, F.col("normalized") == F.col("text")).select("product_raw", "rule_no", "label", "rows")
+
 
-    The rule table has a fixed, small size; its rows for one set are read once
-    and compiled into a single CASE expression evaluated on the executors.
+def rule_set_impact(lines: DataFrame, rule_table: DataFrame, old_set: str = "bebidas_v2", new_set: str = "revision_2025") -> DataFrame:
+    """Lines, descriptions and value by their label under an old and a new rule set; null where no rule fires.
+
+    A set without rules labels nothing, so all lines move from or to null.
     """
-    rows = (rule_table.where(F.col("rule_set") == rule_set)
-            .select("rule_no", "label", "all_of", "any_of").distinct().collect())
-    rules = rules_from_rows(rows)
-    d = _distinct_descriptions(lines).withColumn("_n", normalize_text("product_raw"))
-    return d.select(
-        "product_raw",
-        first_rule("_n", rules).cast("int").alias("rule_no"),
-        first_rule("_n", rules, value="label").alias("label"),
-        "rows",
-    )
+    raw = lines.groupBy("product_raw").agg(F.count(F.lit(1)).alias("rows"), value_sum(present_amount("fob_usd")).alias("value"))
+    texts = stored(raw.groupBy(normalize_text("product_raw").alias("text")).agg(
+        F.sum("rows").alias("rows"), F.sum("value").alias("value")), "normalized-descriptions")
+    for side, rule_set in (("old", old_set), ("new", new_set)):
+        labels = first_rules(texts.select("text"), _rules_of(rule_table, rule_set)).select(F.col("text").alias(side), F.col("label").alias(f"{side}_label"))
+        texts = texts.join(labels, F.col("text") == F.col(side)).drop(side)
+    return texts.groupBy("old_label", "new_label").agg(
+        F.sum("rows").alias("rows"), F.count(F.lit(1)).alias("descriptions"), F.sum("value").alias("value"))
 
 
 def _classified_descriptions(lines: DataFrame, rules) -> DataFrame:
@@ -146,6 +155,19 @@ def unit_value_outliers(lines: DataFrame, min_rows: int = 20, threshold: float =
         "export_id", "row_no", "product", "unit_value", "median", "mad", "score")
 
 
+# The label of every normalized text under each rule set.
+_RULED_TEXTS_SQL = f"""t AS (SELECT {RAW_NORMALIZED_SQL} AS norm, COUNT(*) AS rows, COALESCE(SUM(CASE WHEN NOT isnan(fob_usd) THEN fob_usd END), 0) AS value
+      FROM customs_lines GROUP BY 1),
+m AS (SELECT t.norm, r.rule_set, arg_min(r.label, r.rule_no) AS label FROM t JOIN product_rules r
+      ON len(list_filter(r.all_of, lambda w: NOT contains(t.norm, w))) = 0
+     AND (len(r.any_of) = 0 OR len(list_filter(r.any_of, lambda w: contains(t.norm, w))) > 0)
+      GROUP BY t.norm, r.rule_set)"""
+
+RULE_SET_IMPACT_SQL = f"""WITH {_RULED_TEXTS_SQL}
+SELECT o.label AS old_label, n.label AS new_label, CAST(SUM(t.rows) AS BIGINT) AS rows, CAST(COUNT(*) AS BIGINT) AS descriptions, CAST(SUM(t.value) AS DOUBLE) AS value
+FROM t LEFT JOIN m o ON o.norm = t.norm AND o.rule_set = 'bebidas_v2' LEFT JOIN m n ON n.norm = t.norm AND n.rule_set = 'revision_2025'
+GROUP BY o.label, n.label"""
+
 _WORDS_SQL = r"list_distinct(regexp_extract_all(text, '[\p{L}\p{Nd}]+'))"
 
 SIMILAR_DESCRIPTIONS_SQL = f"""WITH {LINES_CTE},

@@ -191,8 +191,9 @@ def start_workbook_ingest(workbook_stream: DataFrame, store_dir: str, checkpoint
                           trigger_once: bool = True) -> StreamingQuery:
     """Decode arriving workbooks; append accepted rows and quarantine refused files.
 
-    A workbook whose export id was already ingested or quarantined by an
-    earlier batch is skipped, so a file delivered twice still counts once.
+    A workbook whose export id was already ingested by an earlier batch is
+    skipped, so a file delivered twice still counts once. A refused one may come
+    again: a corrected file under its id is read like a new one.
     """
     spark = workbook_stream.sparkSession
     lines_dir, quarantine_dir, seen_dir = (f"{store_dir}/{name}" for name in ("lines", "quarantine", "seen"))
@@ -203,7 +204,7 @@ def start_workbook_ingest(workbook_stream: DataFrame, store_dir: str, checkpoint
         decoded = xlsx.decode_workbooks(fresh).persist()
         xlsx.workbook_rows(decoded).write.parquet(_batch_path(lines_dir, batch_id))
         xlsx.quarantine(decoded).write.parquet(_batch_path(quarantine_dir, batch_id))
-        xlsx.workbook_check(decoded).select("export_id").write.parquet(_batch_path(seen_dir, batch_id))
+        xlsx.workbook_check(decoded).where(~F.col("status").isin(*xlsx.REFUSED)).select("export_id").write.parquet(_batch_path(seen_dir, batch_id))
         decoded.unpersist()
 
     writer = workbook_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
