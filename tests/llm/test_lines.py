@@ -19,7 +19,7 @@ def test_deletion_hashes_tell_variants_apart():
         assert len(set(zip(variants, hashes))) == len(set(variants)) == len(set(hashes))
 
 
-def test_a_line_goes_exactly_if_an_earlier_one_is_within_one_edit(spark):
+def test_a_line_goes_exactly_if_an_earlier_one_that_stays_is_within_one_edit(spark):
     rng = random.Random(5)
     stock = ["".join(rng.choice("abé") for _ in range(rng.randint(3, 9))) for _ in range(50)]
     rows = []
@@ -33,17 +33,23 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_within_one_edit(spark):
             text.append("".join(line))
         rows.append((i, "\n".join(text)))
     found = {r.doc_id: (r.n_lines, r.repeated) for r in lines.line_report(documents(spark, rows), fewest=2).collect()}
-    seen = []
+    seen, kept = set(), []
     for i, text in rows:
         repeated = []
         for number, line in enumerate(text.split("\n")):
-            if line in seen or len(line) >= 2 and any(within_one_edit(line, other) for other in seen if len(other) >= 2):
+            if line in seen or len(line) >= 2 and any(within_one_edit(line, other) for other in kept if len(other) >= 2):
                 repeated.append(number)
-            if line:
-                seen.append(line)
+            elif line:
+                kept.append(line)
+            seen |= {line} - {""}
         assert found[i] == (text.count("\n") + 1, repeated)
 
 
+def test_chains_keep_every_line_that_no_kept_one_resembles(spark):
+    rows = [(i, f"numbered line {n} of a list") for i, n in enumerate((11, 12, 22, 23, 33, 34, 44))]
+    assert [r.doc_id for r in lines.line_report(documents(spark, rows)).orderBy("doc_id").collect() if not r.n_repeated] == [0, 2, 4, 6]
+
+
 def test_short_lines_go_only_as_exact_copies(spark):
     rows = [(1, "Read more\n\ncat"), (2, "Read more\n\ncar\ncat"), (3, "Read more\n \ncat"), (4, "cut")]
     found = {r.doc_id: r.repeated for r in lines.line_report(documents(spark, rows)).collect()}

@@ -15,7 +15,7 @@ that segment. No link is lost on the way.
 Each key links its lines to its earliest one instead of pairing them. Lines
 that differ at the same place are all within one edit of each other, and longer
 lines are linked to the shorter one that they contain. That is enough to know
-of every line whether an earlier copy exists.
+of every line whether an earlier copy exists. A line only goes if a copy of it stays.
 """
 
 from __future__ import annotations
@@ -110,26 +110,41 @@ def _variants(met: DataFrame) -> DataFrame:
         emit, "place struct<owner:bigint,digest:bigint,line_no:int>, role int, key bigint")
 
 
+def _after_a_copy(variants: DataFrame, among: DataFrame, texts: DataFrame) -> DataFrame:
+    """Places of ``variants`` whose line has an earlier one within one edit in ``among``."""
+    keys = staged(among.groupBy("key").agg(*[F.min(F.when(F.col("role") == role, F.col("place"))).alias(f"first_{role}") for role in (EQUAL, SHORTER, LONGER)]),
+                  "line-keys")
+    partner = F.when(F.col("role") == EQUAL, F.col(f"first_{EQUAL}")).when(
+        F.col("role") == SHORTER, F.col(f"first_{LONGER}")).otherwise(F.col(f"first_{SHORTER}"))
+    links = variants.join(keys, "key").select("place", partner.alias("earlier")).where("earlier < place").distinct()
+    return staged(links.join(texts, "place").join(texts.select(F.col("place").alias("earlier"), F.col("line").alias("other")), "earlier").where(
+        F.levenshtein("line", "other", 1) >= 0).select("place").distinct(), "near-lines")
+
+
 def near_copies(distinct: DataFrame) -> DataFrame:
-    """Places of the distinct lines (place, line) that have an earlier line within one edit."""
+    """Places of the distinct lines (place, line) within one edit of an earlier line that stays.
+
+    Lines are decided in rounds, earliest first: those without an earlier copy
+    stay, their copies go, and the others are looked at again. There are as many rounds
+    as there are lines that stay in the longest chain of copies.
+    """
     outlines = distinct.select("place", F.explode(_outlines(F.col("line"))).alias("o")).select("place", "o.outline")
     shared = staged(outlines.groupBy("outline").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "line-outlines")
     met = staged(distinct.select("place", "line", F.explode(_outlines(F.col("line"))).alias("o")).select(
         "place", "line", "o.*").join(shared, "outline", "left_semi"), "lines-met")
     variants = staged(_variants(met), "line-variants")
-    earliest = {role: F.min(F.when(F.col("role") == role, F.col("place"))) for role in (EQUAL, SHORTER, LONGER)}
-    keys = staged(variants.groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), *[value.alias(f"first_{role}") for role, value in earliest.items()]).where("n > 1"), "line-keys")
-    partner = F.when(F.col("role") == EQUAL, F.col(f"first_{EQUAL}")).when(
-        F.col("role") == SHORTER, F.col(f"first_{LONGER}")).otherwise(F.col(f"first_{SHORTER}"))
-    links = variants.join(keys, "key").select("place", partner.alias("earlier")).where("earlier < place").distinct()
-    texts = met.select("place", "line").distinct()
-    return links.join(texts, "place").join(texts.select(F.col("place").alias("earlier"), F.col("line").alias("other")), "earlier").where(
-        F.levenshtein("line", "other", 1) >= 0).select("place").distinct()
+    joined = staged(variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-variants")
+    waiting, texts = staged(variants.join(joined, "key", "left_semi"), "lines-waiting"), staged(met.select("place", "line").distinct(), "line-texts")
+    gone = distinct.select("place").where("false")
+    while not (late := _after_a_copy(waiting, waiting, texts)).isEmpty():
+        copies = _after_a_copy(waiting.join(late, "place", "left_semi"), waiting.join(late, "place", "left_anti"), texts)
+        gone = gone.unionByName(copies)
+        waiting = staged(waiting.join(late, "place", "left_semi").join(copies, "place", "left_anti"), "lines-waiting")
+    return gone
 
 
 def repeated_lines(documents: DataFrame, fewest: int = 20) -> DataFrame:
-    """(owner, digest, repeated): per text the numbers of its lines, from 0, that have an earlier copy.
+    """(owner, digest, repeated): per text the numbers of its lines, from 0, that have an earlier copy which stays.
 
     Texts come in the order of their ids. Lines under ``fewest`` characters are
     copies only if they are equal: among short lines, different words are often
