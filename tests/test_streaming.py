@@ -133,3 +133,7 @@ def test_workbook_ingest_counts_each_file_once(spark):
     assert got == [(1, 2), (1, 3), (1, 4), (3, 2)]
     refused = [(r["export_id"], r["reason"]) for r in streams.read_quarantine(spark, work + "/store").collect()]
     assert refused == [(2, "corrupt")]
+    drop("f5", [(2, "b.xlsx", bytearray(other))])  # the refused file, corrected
+    start()
+    got = sorted((r["export_id"], r["row_no"]) for r in streams.read_ingested_lines(spark, work + "/store").collect())
+    assert got == [(1, 2), (1, 3), (1, 4), (2, 2), (3, 2)]
