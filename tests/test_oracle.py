@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same_rows, duck_views
-from tradelens.operators import enrich, explain, metrics, parties, products, quality, rankings, trends
+from tradelens.operators import enrich, explain, metrics, parties, prices, products, quality, rankings, trends
 from tradelens.plans import upsert
 from tradelens.sources.tables import EXPORTS, PRODUCT_RULES, SECONDARY_LINES, TARIFF_SCHEDULE, lines, read_table
 
@@ -56,6 +56,8 @@ LINE_JOBS = {
     "importer_name_clusters": (parties.importer_name_clusters, parties.IMPORTER_NAME_CLUSTERS_SQL),
     "office_origin_flows": (parties.office_origin_flows, parties.OFFICE_ORIGIN_FLOWS_SQL),
     "declaration_rollup": (parties.declaration_rollup, parties.DECLARATION_ROLLUP_SQL),
+    "import_price_index": (prices.import_price_index, prices.IMPORT_PRICE_INDEX_SQL),
+    "recovered_values": (prices.recovered_values, prices.RECOVERED_VALUES_SQL),
     "duplicate_lines_report": (quality.duplicate_lines_report, quality.DUPLICATE_LINES_REPORT_SQL),
     "load_profile": (quality.load_profile, quality.LOAD_PROFILE_SQL),
     "fx_consistency_report": (quality.fx_consistency_report, quality.FX_CONSISTENCY_REPORT_SQL),

@@ -4,6 +4,7 @@ import glob
 import os
 import shutil
 import tempfile
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.conftest import assert_same_rows, duck_views
 from tests.workbooks import build_workbook, header_row
 from tradelens.operators import metrics, quality
-from tradelens.sources.tables import EXPORTS, lines, read_table
+from tradelens.sources.tables import EXPORTS, SCHEMAS, lines, read_table
 from tradelens.streaming import jobs as streams
 from tradelens.streaming.sources import parquet_stream
 
@@ -97,6 +98,35 @@ def test_late_alerts_stream(spark, small_dir, landed):
                      quality.LATE_LINES_REPORT_SQL)
 
 
+def test_overdue_exports_alert_once(spark, small_dir, odd_dir):
+    for folder in (small_dir, odd_dir):
+        work = tempfile.mkdtemp(prefix="overdue-")
+        exports = read_table(spark, folder, EXPORTS).orderBy("exported_at").collect()
+        seen = set()
+        for number, start in enumerate(range(0, len(exports), 10)):
+            spark.createDataFrame(exports[start:start + 10], SCHEMAS[EXPORTS]).coalesce(1).write.parquet(f"{work}/in/part-{number}")
+            # Every start resumes after the one before.
+            streams.start_overdue_exports(parquet_stream(spark, f"{work}/in/*", schema=SCHEMAS[EXPORTS]), f"{work}/store", f"{work}/checkpoint")
+            alerts = {r.period for r in streams.read_overdue_exports(spark, f"{work}/store").collect()}
+            assert seen <= alerts
+            seen = alerts
+        assert_same_rows(streams.read_overdue_exports(spark, f"{work}/store"), duck_views(folder), streams.OVERDUE_EXPORTS_SQL)
+
+
+def test_months_nobody_delivers_are_overdue(spark):
+    def export(number, role, first, last, made):
+        return number, "", role, "", date(*first, 1), date(*last, 1), datetime(*made), True, None
+
+    rows = [export(1, "primary", (2024, 1), (2024, 1), (2024, 2, 10)), export(2, "secondary", (2024, 2), (2024, 3), (2024, 4, 1)),
+            export(3, "primary", (2024, 4), (2024, 4), (2024, 5, 31)), export(4, "primary", (2024, 3), (2024, 3), (2024, 7, 1)),
+            export(5, "primary", (2024, 1), (2024, 1), (2024, 7, 2))]
+    work = tempfile.mkdtemp(prefix="overdue-")
+    spark.createDataFrame(rows, SCHEMAS[EXPORTS]).write.parquet(f"{work}/in")
+    streams.start_overdue_exports(parquet_stream(spark, f"{work}/in", schema=SCHEMAS[EXPORTS]), f"{work}/store", f"{work}/checkpoint")
+    got = sorted((r.period, r.due_at.isoformat()) for r in streams.read_overdue_exports(spark, f"{work}/store").collect())
+    assert got == [("2024-02", "2024-04-30T00:00:00"), ("2024-03", "2024-05-31T00:00:00")]
+
+
 def test_stream_over_single_file_table(spark, small_dir):
     work = tempfile.mkdtemp(prefix="stream-")
     src = parquet_stream(spark, os.path.join(small_dir, "customs_lines.parquet"))

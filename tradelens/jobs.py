@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelens.operators import approx, deliveries, enrich, explain, metrics, models, network, parties, products, quality, rankings, trends
+from tradelens.operators import approx, deliveries, enrich, explain, identities, metrics, models, network
+from tradelens.operators import parties, prices, products, quality, rankings, shifts, trends
 from tradelens.plans import bundle, dashboard, publish, refresh, revisions, upsert
-from tradelens.session import scratch_path
+from tradelens.session import scratch_path, stored
 from tradelens.sources import xlsx
 from tradelens.streaming import jobs as streams
 from tradelens.streaming.sources import parquet_stream
@@ -417,6 +418,35 @@ def importer_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return parties.importer_share_by_state(_lines(spark, data_dir))
 
 
+def importer_identities(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every importer text with the text that stands for its company, typing errors included.
+
+    Stores them in ``<out_dir>/identities``, and in ``<out_dir>/quality`` the share of made-up
+    typing errors found and of right links (default: a new shared folder).
+    """
+    out = out_dir or scratch_path(spark, "importer-identities")
+    names = stored(identities.importer_names(_lines(spark, data_dir)), "importer-rows")
+    identities.identity_quality(names).write.json(f"{out}/quality")
+    found = identities.identities(names)
+    found.write.parquet(f"{out}/identities")
+    return spark.read.schema(found.schema).parquet(f"{out}/identities")
+
+
+def monthly_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the monthly value of a country and category moved to a lastingly different level."""
+    return shifts.monthly_level_shifts(_lines(spark, data_dir))
+
+
+def import_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly price index per category that a changing mix of products does not move."""
+    return prices.import_price_index(_lines(spark, data_dir))
+
+
+def recovered_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing dollar values, recovered from pesos and the exchange rate known at the time."""
+    return prices.recovered_values(_lines(spark, data_dir))
+
+
 def supplier_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose supplier usually ships from another country."""
     return parties.supplier_country_mismatch(_lines(spark, data_dir))
@@ -496,6 +526,14 @@ def stream_late_line_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_late_line_alerts(spark, f"{root}/alerts")
 
 
+def stream_overdue_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One streaming alert per month whose primary export did not arrive within 60 days."""
+    root = scratch_path(spark, "stream-overdue")
+    exports = parquet_stream(spark, table_path(data_dir, EXPORTS), schema=SCHEMAS[EXPORTS])
+    streams.start_overdue_exports(exports, f"{root}/store", f"{root}/checkpoint")
+    return streams.read_overdue_exports(spark, f"{root}/store")
+
+
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streaming ingest of arriving workbooks, each file counted once."""
     root = scratch_path(spark, "stream-workbooks")

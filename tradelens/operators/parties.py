@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.calendar import full_year
-from tradelens.functions.missing import clean_lines
+from tradelens.functions.missing import clean_lines, present_text
 from tradelens.functions.rounding import percent
 from tradelens.functions.text import collapse_spaces, strip_edges
 from tradelens.operators.measures import distinct_count, ops_count, value_sum
@@ -111,15 +111,19 @@ def importer_share_by_state(lines: DataFrame) -> DataFrame:
                          share(value).alias("share"), share(running).alias("cum_share"))
 
 
+def country_key(country: str) -> F.Column:
+    """A country's name without case, accents and edge spaces; null for a missing one."""
+    return F.translate(F.upper(strip_edges(present_text(country))), "ÁÉÍÓÚÜÑ", "AEIOUUN")
+
+
 def supplier_country_mismatch(lines: DataFrame) -> DataFrame:
     """Lines whose origin country is not the one that their supplier usually ships from.
 
     Countries compare without case, accents and edge spaces. A supplier whose
     leading countries tie has no usual one.
     """
-    country = F.translate(F.upper(strip_edges(F.col("origin_country"))), "ÁÉÍÓÚÜÑ", "AEIOUUN")
     rows = clean_lines(lines).where(F.col("supplier_name").isNotNull() & F.col("origin_country").isNotNull()).select(
-        "export_id", "row_no", F.col("supplier_name").alias("supplier"), "origin_country", country.alias("country"))
+        "export_id", "row_no", F.col("supplier_name").alias("supplier"), "origin_country", country_key("origin_country").alias("country"))
     counts = rows.groupBy("supplier", "country").agg(F.count(F.lit(1)).alias("n"))
     leading = F.sort_array(F.collect_list(F.struct("n", "country")), False)  # at most one entry per country
     usual = counts.groupBy(F.col("supplier").alias("of")).agg(leading.alias("c"), F.sum("n").alias("all")).where(

@@ -1,4 +1,4 @@
-"""Streaming versions of the monthly trend, KPI record, late-line alerts and workbook ingest.
+"""Streaming versions of the monthly trend, KPI record, late-line alerts, overdue exports and workbook ingest.
 
 Every job writes through a checkpoint folder, so a stopped job restarted with
 the same folders resumes from the last committed micro-batch. Sinks are
@@ -182,6 +182,63 @@ def read_late_line_alerts(spark: SparkSession, alerts_dir: str) -> DataFrame:
     return spark.read.schema(ALERT_SCHEMA).parquet(alerts_dir)
 
 
+# ---- overdue exports: deliveries per month so far, each alert once ----
+
+DELIVERIES_SCHEMA = "month int, first_at timestamp, last_at timestamp"
+OVERDUE_SCHEMA = "period string, due_at timestamp"
+
+
+def start_overdue_exports(exports_stream: DataFrame, store_dir: str, checkpoint_dir: str, days: int = 60,
+                          trigger_once: bool = True) -> StreamingQuery:
+    """Alert once for every month that no primary export covers within ``days`` after its end.
+
+    Exports arrive in the order in which they were made; those of the same moment
+    belong in one batch. The latest primary one tells the time, so a month that nobody
+    delivers is noticed with the next export. Months are expected from the
+    earliest covered one on. A batch adds its deliveries to those that the batch before
+    left, one row per month, and stores the alerts that no earlier batch raised.
+    """
+    spark = exports_stream.sparkSession
+    deliveries_dir, alerts_dir = f"{store_dir}/deliveries", f"{store_dir}/alerts"
+    start, end = (month_index(F.year(c), F.month(c)) - 1 for c in ("period_from", "period_to"))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # An export that covers no month still tells the time, under a null month.
+        arrived = batch.where("role = 'primary'").select(
+            F.explode_outer(F.when(start <= end, F.sequence(start, end))).alias("month"),
+            F.col("exported_at").alias("first_at"), F.col("exported_at").alias("last_at"))
+        path = _batch_path(deliveries_dir, batch_id)
+        _latest(spark, deliveries_dir, DELIVERIES_SCHEMA, before=batch_id).unionByName(arrived).groupBy("month").agg(
+            F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")).write.parquet(path)
+        deliveries = spark.read.schema(DELIVERIES_SCHEMA).parquet(path)
+        now = deliveries.agg(F.min("month").alias("earliest"), F.max("last_at").alias("now"))
+        this_month = month_index(F.year("now"), F.month("now"))
+        next_month = F.make_date(F.floor((F.col("month") + 1) / 12).cast("int"), (F.col("month") + 1) % 12 + 1, F.lit(1))
+        expected = now.where("earliest is not null").select("now", F.explode(F.sequence("earliest", F.greatest("earliest", this_month))).alias("month")).select(
+            "*", F.timestamp_seconds((F.unix_date(next_month) + days) * 86400).alias("due_at"))
+        overdue = expected.where("due_at <= now").join(deliveries.where("month is not null"), "month", "left").where(
+            "first_at is null or first_at > due_at").select(
+            period_key(F.floor(F.col("month") / 12).cast("int"), F.col("month") % 12 + 1).alias("period"), "due_at")
+        overdue.join(_committed(spark, alerts_dir, OVERDUE_SCHEMA, before=batch_id), "period", "left_anti").write.parquet(
+            _batch_path(alerts_dir, batch_id))
+
+    writer = exports_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint_dir)
+    return _run(writer, trigger_once)
+
+
+def read_overdue_exports(spark: SparkSession, store_dir: str) -> DataFrame:
+    """All alerts raised so far."""
+    return _committed(spark, f"{store_dir}/alerts", OVERDUE_SCHEMA)
+
+
+OVERDUE_EXPORTS_SQL = """WITH p AS (SELECT exported_at AT TIME ZONE 'UTC' AS made, period_from, period_to FROM exports WHERE role = 'primary'),
+m AS (SELECT unnest(generate_series((SELECT MIN(period_from) FROM p WHERE period_from <= period_to), (SELECT MAX(made) FROM p), INTERVAL 1 MONTH)) AS month),
+d AS (SELECT month, month + INTERVAL 1 MONTH + INTERVAL 60 DAY AS due_at FROM m)
+SELECT strftime(month, '%Y-%m') AS period, due_at FROM d
+WHERE due_at <= (SELECT MAX(made) FROM p)
+  AND NOT EXISTS (SELECT 1 FROM p WHERE made <= due_at AND month BETWEEN period_from AND period_to)"""
+
+
 # ---- workbook ingest: decode per batch, each export once ----
 
 QUARANTINE_SCHEMA = "export_id bigint, file_name string, reason string"
