@@ -24,7 +24,7 @@ from tradelens.operators.parties import name_key
 from tradelens.session import stored
 
 SHORTEST = 9  # letters that the longer of two names has at least
-WORD_LENGTH, WORD_NAMES, WORD_SHARE = 4, 3, 100  # see _in_use
+WORD_LENGTH, WORD_NAMES, WORD_SHARE = 4, 3, 20  # see _in_use
 
 # Keys of a name ``s``, under which it meets those that differ from it by one letter.
 _CHANGED = """flatten(transform(filter(sequence(1, length(s)), i -> NOT substr(s, i, 1) RLIKE '[0-9]'), i -> array(
