@@ -73,3 +73,15 @@ def test_groups_of_copies_and_odd_rows(spark):
     distance = (int(found[12][0].fingerprint, 16) ^ int(found[10][0].fingerprint, 16)).bit_count()
     assert found[12][0].component_id == (10 if distance <= 2 else 12)
     assert simhash.near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    copied, own = " ".join(f"word{i}" for i in range(60)), " ".join(f"other{i}" for i in range(60))
+    rows = [(1, copied), (1, copied), (2, copied), (2, own), (3, own), (None, own), (None, "no id but a text"), (4, None), (5, ""), (5, "")]
+    table = documents(spark, rows)
+    kept = simhash.without_near_duplicates(table)
+    assert kept.columns == table.columns
+    # Document 2 has two texts: one repeats document 1, the other is the first of its own group.
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, copied), (2, own), (None, "no id but a text"), (4, None)], key=str)
+    assert simhash.without_near_duplicates(documents(spark, [])).count() == 0

@@ -66,7 +66,8 @@ def fingerprints(documents: DataFrame, shingle_words: int = 3) -> DataFrame:
             found = np.array([fingerprint(text or "", shingle_words) for text in batch.column(1).to_pylist()], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))], ["doc_id", "fp"])
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(compute, "doc_id bigint, fp bigint")
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    return documents.select("doc_id", "text").mapInArrow(compute, f"doc_id {kind}, fp bigint")
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -104,6 +105,16 @@ def fingerprint_links(fps: DataFrame, radius: int = 2) -> DataFrame:
         F.size("all") > 1).select("u", F.explode("all").alias("v")))
 
 
+def _fingerprint_groups(prints: DataFrame, radius: int) -> DataFrame:
+    """(fp, component_id) for every fingerprint; the latter is the least ``doc_id`` of its group."""
+    values = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
+    labels = component_labels(fingerprint_links(values.select("fp"), radius))
+    grouped = values.join(labels, values.fp == labels.node, "left").select(
+        "fp", "least", F.coalesce("label", "fp").alias("label"))
+    named = staged(grouped.groupBy("label").agg(F.min("least").alias("component_id")), "group-names")
+    return staged(grouped.join(named, "label").select("fp", "component_id", "label"), "fingerprint-groups")
+
+
 def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
     """Fingerprint and group of every row of ``documents``.
 
@@ -113,17 +124,30 @@ def near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int =
     link like any other. Repeated rows stay and share their group; a row
     without id is in a group but never names one. An empty table gives an empty result.
     """
-    prints = staged(fingerprints(documents, shingle_words), "fingerprints")
-    values = staged(prints.groupBy("fp").agg(F.min("doc_id").alias("least")), "distinct-fingerprints")
-    labels = component_labels(fingerprint_links(values.select("fp"), radius))
-    grouped = values.join(labels, values.fp == labels.node, "left").select(
-        "fp", "least", F.coalesce("label", "fp").alias("label"))
-    named = staged(grouped.groupBy("label").agg(F.min("least").alias("component_id")), "group-names")
-    groups = staged(grouped.join(named, "label").select("fp", "component_id"), "fingerprint-groups")
-    return prints.join(groups, "fp").select(
+    prints = staged(fingerprints(documents.select(F.col("doc_id").cast("long"), "text"), shingle_words), "fingerprints")
+    return prints.join(_fingerprint_groups(prints, radius), "fp").select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle_words: int = 3, radius: int = 2) -> DataFrame:
+    """One row of each near-duplicate group of ``documents``, with all its columns.
+
+    The one with the least ``doc_id`` stays; rows without id come last. If that id has
+    several texts in the group, one of them stays, and one row of repeated rows.
+    """
+    keys = {"copy_id": F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)), "copy_text": F.xxhash64(F.coalesce("text", F.lit("")))}
+    keyed = documents.withColumns(keys)
+    # A fingerprint follows from its text, so the digest of the text finds the document again.
+    prints = staged(fingerprints(documents.select(F.struct(*[c.alias(n) for n, c in keys.items()]).alias("doc_id"), "text"), shingle_words), "fingerprints")
+    groups = _fingerprint_groups(prints, radius).select("fp", "label")
+    copies = staged(prints.groupBy("fp", "doc_id").agg(F.count(F.lit(1)).alias("rows")).join(groups, "fp"), "copies")
+    first = staged(copies.groupBy("label").agg(F.min("doc_id").alias("first")), "first-copies")
+    # Most documents are neither copied nor repeated, so the joins are with the others.
+    others = staged(copies.join(first, "label").where("doc_id != first or rows > 1").select("doc_id.*", F.expr("doc_id = first").alias("stays")), "other-copies")
+    repeated = keyed.join(others.where("stays").drop("stays"), list(keys), "left_semi").dropDuplicates(list(keys))
+    return keyed.join(others, list(keys), "left_anti").unionByName(repeated).select(documents.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: 3-word shingles, at most 2 differing bits."""
     return near_duplicates(read(spark, data_dir, "documents"))
