@@ -33,9 +33,8 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each near-duplicate group. Texts without words are one group; rows without id stay."""
-    gone = simhash.near_duplicates(docs.select("doc_id", "text")).where("doc_id != component_id").select("doc_id")
-    return docs.join(staged(gone.distinct(), "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    """The document with the least id of each near-duplicate group, one row of it. Texts without words are one group; rows without id come last."""
+    return simhash.without_near_duplicates(docs)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
