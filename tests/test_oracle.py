@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import assert_same_rows, duck_views
-from tradelens.operators import enrich, explain, metrics, parties, prices, products, quality, rankings, trends
+from tradelens.operators import enrich, explain, metrics, parties, prices, products, quality, rankings, schedule, trends
 from tradelens.plans import upsert
 from tradelens.sources.tables import EXPORTS, PRODUCT_RULES, SECONDARY_LINES, TARIFF_SCHEDULE, lines, read_table
 
@@ -71,6 +71,7 @@ TABLE_JOBS = {
                             quality.LINE_QUALITY_REPORT_SQL),
     "unknown_tariff_codes": (lambda s, d: quality.unknown_tariff_codes(lines(s, d), read_table(s, d, TARIFF_SCHEDULE)),
                              quality.UNKNOWN_TARIFF_CODES_SQL),
+    "tariff_in_force": (lambda s, d: schedule.tariff_in_force(lines(s, d), read_table(s, d, TARIFF_SCHEDULE)), schedule.TARIFF_IN_FORCE_SQL),
     "export_overlap_report": (lambda s, d: quality.export_overlap_report(read_table(s, d, SECONDARY_LINES), lines(s, d)),
                               quality.EXPORT_OVERLAP_REPORT_SQL),
     "rule_set_impact": (lambda s, d: products.rule_set_impact(lines(s, d), read_table(s, d, PRODUCT_RULES)), products.RULE_SET_IMPACT_SQL),

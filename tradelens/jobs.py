@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelens.operators import approx, deliveries, enrich, explain, identities, metrics, models, network
-from tradelens.operators import parties, prices, products, quality, rankings, shifts, trends
+from tradelens.operators import parties, prices, products, quality, rankings, schedule, shifts, trends
 from tradelens.plans import bundle, dashboard, publish, refresh, revisions, upsert
 from tradelens.session import scratch_path, stored
 from tradelens.sources import xlsx
@@ -276,6 +276,11 @@ def tariff_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.tariff_coverage(_lines(spark, data_dir))
 
 
+def tariff_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sheet row with the tariff schedule's entry that was in force in its month."""
+    return schedule.tariff_in_force(_lines(spark, data_dir), read_table(spark, data_dir, TARIFF_SCHEDULE))
+
+
 def importer_directory(spark: SparkSession, data_dir: str, search: str = "mar") -> DataFrame:
     """Importer addresses whose name contains a search text, with their figures."""
     return parties.importer_directory(_lines(spark, data_dir), search)
