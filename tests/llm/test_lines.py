@@ -21,7 +21,7 @@ def test_deletion_hashes_tell_variants_apart():
 
 def test_a_line_goes_exactly_if_an_earlier_one_that_stays_is_within_one_edit(spark):
     rng = random.Random(5)
-    stock = ["".join(rng.choice("abé") for _ in range(rng.randint(3, 9))) for _ in range(50)]
+    stock = ["".join(rng.choice("abé") for _ in range(rng.randint(1, 9))) for _ in range(50)]
     rows = []
     for i in range(120):
         text = []
@@ -32,12 +32,12 @@ def test_a_line_goes_exactly_if_an_earlier_one_that_stays_is_within_one_edit(spa
                 line[at:at + rng.randint(0, 1)] = rng.choice(["", "a", "😀", "c"])
             text.append("".join(line))
         rows.append((i, "\n".join(text)))
-    found = {r.doc_id: (r.n_lines, r.repeated) for r in lines.line_report(documents(spark, rows), fewest=2).collect()}
+    found = {r.doc_id: (r.n_lines, r.repeated) for r in lines.line_report(documents(spark, rows)).collect()}
     seen, kept = set(), []
     for i, text in rows:
         repeated = []
         for number, line in enumerate(text.split("\n")):
-            if line in seen or len(line) >= 2 and any(within_one_edit(line, other) for other in kept if len(other) >= 2):
+            if line in seen or line and any(within_one_edit(line, other) for other in kept):
                 repeated.append(number)
             elif line:
                 kept.append(line)
@@ -50,11 +50,12 @@ def test_chains_keep_every_line_that_no_kept_one_resembles(spark):
     assert [r.doc_id for r in lines.line_report(documents(spark, rows)).orderBy("doc_id").collect() if not r.n_repeated] == [0, 2, 4, 6]
 
 
-def test_short_lines_go_only_as_exact_copies(spark):
-    rows = [(1, "Read more\n\ncat"), (2, "Read more\n\ncar\ncat"), (3, "Read more\n \ncat"), (4, "cut")]
+def test_one_edit_makes_a_copy_at_every_length(spark):
+    rows = [(1, "Read more\n\ncat"), (2, "Read more!\n\ncar\ncat\ncure"), (3, "Read more\n \ncut"), (4, "cup")]
     found = {r.doc_id: r.repeated for r in lines.line_report(documents(spark, rows)).collect()}
-    assert found == {1: [], 2: [0, 3], 3: [0, 2], 4: []}
-    assert {r.doc_id for r in lines.without_repeated_lines(documents(spark, rows)).collect()} == {1, 2, 4}  # no stub of a copied text
+    assert found == {1: [], 2: [0, 2, 3], 3: [0, 2], 4: []}
+    assert {r.doc_id: r.text for r in lines.without_repeated_lines(documents(spark, rows)).collect()} == {
+        1: rows[0][1], 2: "\ncure", 4: "cup"}  # no stub of a copied text
 
 
 def test_removal_keeps_columns_and_odd_rows(spark):

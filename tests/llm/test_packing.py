@@ -43,7 +43,7 @@ def test_sequences_respect_every_limit():
 
 
 def test_every_id_of_every_document_lies_in_one_piece(spark, vocabulary):
-    table = documents(spark, ODD + [(i, f"word{i} and more " * i) for i in range(10, 200)])
+    table = documents(spark, ODD + [(i, f"word{i} and more " * i) for i in range(10, 200)] + [(200, "many words " * 5000)])
     rows = packing.pack_documents(table, vocabulary, rows_per_block=60).collect()
     with open(vocabulary, encoding="utf-8") as file:
         tokenizer = WordTokenizer(file.read())
@@ -57,4 +57,5 @@ def test_every_id_of_every_document_lies_in_one_piece(spark, vocabulary):
         assert row.offset == ends.get(row.sequence_id, 0)
         ends[row.sequence_id] = row.offset + row.length
     assert max(ends.values()) <= 2048
+    assert sum(r.length == 2048 for r in rows) >= 4
     assert packing.pack_documents(documents(spark, []), vocabulary).count() == 0

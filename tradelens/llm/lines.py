@@ -41,13 +41,11 @@ def _texts(documents: DataFrame) -> DataFrame:
                             F.xxhash64(F.coalesce("text", F.lit(""))).alias("digest"), "text")
 
 
-def _lines(documents: DataFrame, fewest: int) -> DataFrame:
-    """(place, line, h1, h2) of all lines with a word; places order them. ``line`` is null under ``fewest`` characters."""
-    long = F.char_length("line") >= fewest
+def _lines(documents: DataFrame) -> DataFrame:
+    """(place, line, h1, h2) of all lines with a word; places order them."""
     return _texts(documents).select("owner", "digest", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where(
-        long | F.col("line").rlike(r"\S")).select(
-        F.struct("owner", "digest", "line_no").alias("place"), F.when(long, F.col("line")).alias("line"),
-        F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))
+        F.col("line").rlike(r"\S")).select(
+        F.struct("owner", "digest", "line_no").alias("place"), "line", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))
 
 
 def _outlines(line: Column) -> Column:
@@ -143,17 +141,17 @@ def near_copies(distinct: DataFrame) -> DataFrame:
     return gone
 
 
-def repeated_lines(documents: DataFrame, fewest: int = 20) -> DataFrame:
+def repeated_lines(documents: DataFrame) -> DataFrame:
     """(owner, digest, repeated): per text the numbers of its lines, from 0, that have an earlier copy which stays.
 
-    Texts come in the order of their ids. Lines under ``fewest`` characters are
-    copies only if they are equal: among short lines, different words are often
-    one edit apart. Short lines without a word stay, as they part paragraphs.
+    Texts come in the order of their ids. One edit makes a copy at every length,
+    so of short lines such as "Part 1" and "Part 2" the first stays. Lines
+    without a word stay, as they part paragraphs.
     """
-    lines = _lines(documents, fewest)
+    lines = _lines(documents)
     distinct = staged(lines.groupBy("h1", "h2").agg(F.min(F.struct("place", "line")).alias("first"), F.count(F.lit(1)).alias("n")).select(
-        "h1", "h2", "n", "first.*").where("n > 1 or line is not null"), "distinct-lines")
-    copies = near_copies(distinct.select("place", "line").where("line is not null")).withColumn("near", F.lit(True))
+        "h1", "h2", "n", "first.*"), "distinct-lines")
+    copies = near_copies(distinct.select("place", "line")).withColumn("near", F.lit(True))
     known = staged(distinct.select("h1", "h2", "n", "place").join(copies, "place", "left").where(
         "n > 1 or near").select("h1", "h2", F.col("place").alias("first"), "near"), "repeated-lines")
     return lines.select("place", "h1", "h2").join(known, ["h1", "h2"]).where("near or place != first").select("place.*").groupBy(
@@ -169,12 +167,12 @@ def _without(text: pd.Series, repeated: pd.Series) -> pd.Series:
     return pd.Series([None if t is None else cut(t, r) for t, r in zip(text, repeated)], dtype=object)
 
 
-def without_repeated_lines(documents: DataFrame, fewest: int = 20) -> DataFrame:
+def without_repeated_lines(documents: DataFrame) -> DataFrame:
     """``documents`` without lines that have an earlier copy, and without texts of which no word is left.
 
     Other rows stay as they are, null and empty texts included, and so do all columns.
     """
-    found = repeated_lines(documents, fewest).selectExpr("owner line_owner", "digest line_digest", "repeated line_repeated")
+    found = repeated_lines(documents).selectExpr("owner line_owner", "digest line_digest", "repeated line_repeated")
     keyed = documents.withColumns({"line_owner": F.coalesce(F.col("doc_id").cast("long"), F.lit(-1 << 63)),
                                    "line_digest": F.xxhash64(F.coalesce("text", F.lit("")))})
     changed = F.col("line_repeated").isNotNull()
@@ -183,7 +181,7 @@ def without_repeated_lines(documents: DataFrame, fewest: int = 20) -> DataFrame:
         documents.columns)
 
 
-def line_report(documents: DataFrame, fewest: int = 20) -> DataFrame:
+def line_report(documents: DataFrame) -> DataFrame:
     """Which lines of every row of ``documents`` repeat an earlier line within one edit.
 
     Returns ``doc_id``, ``n_lines``, ``n_repeated`` and ``repeated``, the numbers
@@ -192,7 +190,7 @@ def line_report(documents: DataFrame, fewest: int = 20) -> DataFrame:
     lines; a null id comes before all others. Other columns are ignored.
     """
     rows = _texts(documents).select("owner", "digest", F.coalesce(F.size(F.split("text", "\n")), F.lit(0)).cast("long").alias("n_lines"))
-    return rows.join(repeated_lines(documents, fewest), ["owner", "digest"], "left").select(
+    return rows.join(repeated_lines(documents), ["owner", "digest"], "left").select(
         F.when(F.col("owner") != -1 << 63, F.col("owner")).alias("doc_id"), "n_lines",
         F.coalesce(F.size("repeated"), F.lit(0)).cast("long").alias("n_repeated"),
         F.coalesce("repeated", F.array().cast("array<int>")).alias("repeated"))

@@ -7,8 +7,9 @@ Packing", 2011): the open sequence takes the piece that fits and whose demand
 has the largest dot product with what is left, so that scarce capacity goes to
 the pieces that need it.
 
-Texts are cut at the sequence length, so only the rests have to be matched.
-Pieces are dealt to blocks by a hash and every block packs on its own; a block
+Texts are cut at the sequence length. A piece of that length fills a sequence by
+itself, so only the rests have to be matched, at most one of each text.
+They are dealt to blocks by a hash and every block packs on its own; a block
 costs at most a few sequences with padding.
 """
 
@@ -24,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.common import read
+from tradelens.llm.common import read, staged
 from tradelens.llm.word_bpe import WordTokenizer
 
 VOCABULARY = "word_bpe_49k.json"
@@ -117,9 +118,14 @@ def pack_documents(documents: DataFrame, vocabulary: str, limits: Limits = Limit
     table gives an empty result. ``vocabulary`` is a ``tokenizers`` file on the
     machine that starts the job.
     """
-    blocks = max(1, -(-documents.count() // rows_per_block))
-    pieces = token_pieces(documents, vocabulary, min(limits.tokens, limits.loss_tokens))
-    return pack(pieces.withColumn("loss_length", F.col("length")), limits, blocks)
+    longest = min(limits.tokens, limits.loss_tokens)
+    # Stored, so that texts are encoded once and a repeated task numbers the full pieces alike.
+    pieces = staged(token_pieces(documents, vocabulary, longest), "token-pieces")
+    rests = pieces.where(F.col("length") < longest)
+    blocks = max(1, -(-rests.count() // rows_per_block))
+    full = pieces.where(F.col("length") == longest).withColumns(
+        {"sequence_id": F.lit(1 << 62) + F.monotonically_increasing_id(), "offset": F.lit(0).cast("long")})  # above all blocks' ids
+    return pack(rests.withColumn("loss_length", F.col("length")), limits, blocks).select(full.columns).unionByName(full)
 
 
 def document_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
