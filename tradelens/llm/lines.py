@@ -48,19 +48,21 @@ def _lines(documents: DataFrame) -> DataFrame:
         F.struct("owner", "digest", "line_no").alias("place"), "line", F.xxhash64("line").alias("h1"), F.hash("line").alias("h2"))
 
 
-def _outlines(line: Column) -> Column:
-    """The line without each of its segments, hashed, in both roles it can play.
+def _outlined(distinct: DataFrame) -> DataFrame:
+    """(place, line, outline, extra, start, end): each line without each of its segments, hashed, in both roles it can play.
 
     As the shorter or equal line its segments follow its own length; as the
     longer one they follow the length without the character that the other lacks.
     """
-    size, found = F.char_length(line), []
+    line, size, found = F.col("line"), F.col("size"), []
     for extra in (0, 1):
         for number in range(SEGMENTS):
-            start, end = (F.floor((size - extra) * k / SEGMENTS).cast("int") for k in (number, number + 1))
+            start, end = (F.expr(f"int((size - {extra}) * {k} div {SEGMENTS})") for k in (number, number + 1))
             key = F.xxhash64(size - extra, F.lit(number), line.substr(F.lit(1), start), line.substr(end + 1 + extra, size))
             found.append(F.struct(key.alias("outline"), F.lit(extra).alias("extra"), start.alias("start"), (end + extra).alias("end")))
-    return F.array(*found)
+    # The length is a column of its own, so that it is counted once a line.
+    return distinct.select("place", "line", F.char_length("line").alias("size")).select("place", "line", F.explode(F.array(*found)).alias("o")).select(
+        "place", "line", "o.*")
 
 
 def deletions(text: str) -> np.ndarray:
@@ -126,10 +128,8 @@ def near_copies(distinct: DataFrame) -> DataFrame:
     stay, their copies go, and the others are looked at again. There are as many rounds
     as there are lines that stay in the longest chain of copies.
     """
-    outlines = distinct.select("place", F.explode(_outlines(F.col("line"))).alias("o")).select("place", "o.outline")
-    shared = staged(outlines.groupBy("outline").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "line-outlines")
-    met = staged(distinct.select("place", "line", F.explode(_outlines(F.col("line"))).alias("o")).select(
-        "place", "line", "o.*").join(shared, "outline", "left_semi"), "lines-met")
+    shared = staged(_outlined(distinct).groupBy("outline").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "line-outlines")
+    met = staged(_outlined(distinct).join(shared, "outline", "left_semi"), "lines-met")
     variants = staged(_variants(met), "line-variants")
     joined = staged(variants.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"), "shared-variants")
     waiting, texts = staged(variants.join(joined, "key", "left_semi"), "lines-waiting"), staged(met.select("place", "line").distinct(), "line-texts")
