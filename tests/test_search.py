@@ -34,6 +34,21 @@ def test_frequent_words_form_no_large_groups(spark):
         assert keys.groupBy("key").count().agg({"count": "max"}).first()[0] <= 3
 
 
+@pytest.mark.parametrize("rare", [0, 4, 100])
+def test_long_texts_meet_on_few_keys_and_lose_no_pair(spark, monkeypatch, rare):
+    monkeypatch.setattr(overlap, "RARE", rare)
+    rng = random.Random(11)
+    # Made-up texts of up to 70 words, half of them frequent, and copies that lack or add some.
+    texts = [[*rng.sample(range(40), n // 2), *rng.sample(range(40, 4000), n - n // 2)] for n in rng.choices(range(14, 70), k=60)]
+    texts += [rng.sample(t, len(t) - rng.randint(0, len(t) // 5)) + rng.sample(range(4000, 5000), rng.randint(0, 4)) for t in texts for _ in range(3)]
+    bags = {" ".join(f"L{w}" for w in t): set(t) for t in texts}
+    expected = {(a, b) for a, b in combinations(sorted(bags), 2) if 5 * len(bags[a] & bags[b]) >= 4 * len(bags[a] | bags[b])}
+    pairs = overlap.similar_pairs(spark.createDataFrame([(t,) for t in bags], "text string"))
+    assert "BroadcastHashJoin [key" not in pairs._jdf.queryExecution().executedPlan().toString()  # keys are many, whatever the texts' size
+    found = [(r.text_a, r.text_b) for r in pairs.collect()]
+    assert len(found) == len(set(found)) and set(found) == expected and expected
+
+
 def test_planted_cause_is_found_like_by_trying_all(spark):
     rng = random.Random(8)
     names = {"origin_country": ["ITALIA", "CHILE", "PERU", None], "customs_office": ["A", "B", "NULL"], "tariff_code": ["22060091", "22089003"],

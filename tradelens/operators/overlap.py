@@ -2,13 +2,16 @@
 
 Similarity is the number of words in both texts over the number in either. For
 two given sizes it fixes how many words must be shared, and so how many each text
-can lack. With the words of every text in one order, rarest first, two similar
-texts must then agree on two words among the first few of both. So texts
-meet on pairs of their rare words, separately for each combination of sizes, and
-only texts that meet are compared.
-
-Texts made of frequent words meet few others this way: they meet on their rarest
-ones, in pairs, and only with texts of a size that allows the similarity.
+can lack. With the words of every text in one order, rarest first, the first word
+that two similar texts share must then be among the first few of both, and the
+second one among one more. So texts meet on their rare words. On a frequent word
+too many would meet: there a second word must agree as well, and the sizes must
+allow the similarity.
+
+What meets are small rows of numbers. Each has a bit pattern in which every word
+of its text flips one bit: two texts differ in at least as many words as their
+patterns do in bits, which rules out most chance meetings. Only the pairs left are
+compared word by word.
 """
 
 from __future__ import annotations
@@ -22,6 +25,8 @@ from tradelens.session import stored
 
 #: A word is a run of letters and digits.
 NO_WORD = r"[^\p{L}\p{Nd}]+"
+#: Texts meet on a single word if at most so many have it.
+RARE = 100
 
 
 def words(text: Column | str) -> Column:
@@ -29,25 +34,34 @@ def words(text: Column | str) -> Column:
     return F.array_distinct(F.array_remove(F.split(text, NO_WORD), ""))
 
 
-def _rarest_first(texts: DataFrame) -> DataFrame:
-    """(text, words) with the words of fewest texts first; equal ones in alphabetical order."""
-    each = texts.select("text", F.explode("words").alias("word"))
-    counts = stored(each.groupBy(F.col("word").alias("of")).agg(F.count(F.lit(1)).alias("n")), "word-counts")
-    return each.join(counts, F.col("word") == F.col("of")).groupBy("text").agg(
-        F.transform(F.sort_array(F.collect_list(F.struct("n", "word"))), lambda w: w.word).alias("words"))
+def _ranked(texts: DataFrame) -> DataFrame:
+    """(id, text, words, n, rare, bits): words as numbers, those of fewest texts first; ``rare`` of the ``n`` words are rare."""
+    each = texts.select("text", F.explode(words("text")).alias("word"))
+    counts = each.groupBy(F.col("word").alias("of")).agg(F.count(F.lit(1)).alias("texts"))
+    ranks = stored(counts.orderBy("texts", "of").select("of", (F.col("texts") <= RARE).alias("is_rare"), F.monotonically_increasing_id().alias("rank")), "word-ranks")
+    ranked = each.join(ranks, F.col("word") == F.col("of")).groupBy("text").agg(
+        F.sort_array(F.collect_list("rank")).alias("words"), F.count(F.lit(1)).cast("int").alias("n"), F.count_if("is_rare").cast("int").alias("rare"))
+    bits = F.expr("aggregate(words, 0L, (b, x) -> b ^ shiftleft(1L, int(x % 64)))")
+    return stored(ranked.select(F.monotonically_increasing_id().alias("id"), "*", bits.alias("bits")), "ranked-words")
 
 
-def _meetings(least: Fraction, shorter: bool) -> str:
+def _meetings(least: Fraction, shorter: bool, rare: str = "0") -> str:
     """SQL for the keys under which a text meets longer (``shorter``) or shorter ones, or those of its own size.
 
-    ``w`` holds its words and, last, an empty one that all texts have, so that texts of one word form a pair too.
+    ``w`` holds its ``n`` words, the ``rare`` ones first, and last one that all texts have, so that texts of one word
+    form a pair too. On frequent words, texts meet by bands of sizes, which are wider for long texts.
     """
     p, q = least.numerator, least.denominator
-    other = f"sequence(n, int(n * {q} div {p}))" if shorter else f"sequence(int((n * {p} + {q - 1}) div {q}), n)"
-    sizes = "n, m" if shorter else "m, n"
-    shared = f"int(((n + m) * {p} + {p + q - 1}) div {p + q})"
-    return f"""flatten(transform({other}, m -> flatten(transform(slice(w, 1, n - {shared} + 2), (x, i) ->
-        transform(slice(w, i + 2, greatest(n - {shared} + 1 - i, 0)), y -> xxhash64({sizes}, x, y))))))"""
+    low, high = ("n", f"int(n * {q} div {p})") if shorter else (f"int((n * {p} + {q - 1}) div {q})", "n")
+    band = "({0} - {0} % shiftleft(1, greatest(length(bin({0})) - 4, 0)))".format
+    sizes = f"{band('n')}, m" if shorter else f"m, {band('n')}"
+    # The first shared word is among so many, if the other text has m words or more.
+    first = f"(n + 1 - int(((n + greatest(m, {low})) * {p} + {p + q - 1}) div {p + q}))"
+    return f"""concat(
+        flatten(transform(array({low}), m -> transform(slice(w, 1, least({rare}, {first})), x -> xxhash64(x)))),
+        flatten(transform(array_distinct(transform(sequence({low}, {high}), m -> {band('m')})), m -> flatten(
+            transform(slice(w, {rare} + 1, greatest({first} - {rare}, 0)), (x, i) ->
+                transform(slice(w, {rare} + i + 2, {first} - {rare} - i), y -> xxhash64({sizes}, x, y)))))))"""
 
 
 def similar_pairs(texts: DataFrame, least: str = "0.8") -> DataFrame:
@@ -59,13 +73,19 @@ def similar_pairs(texts: DataFrame, least: str = "0.8") -> DataFrame:
     ratio = Fraction(least)
     if not 0 < ratio <= 1:
         raise ValueError("the least similarity must be above 0 and at most 1")
-    ranked = stored(_rarest_first(texts.select("text", words("text").alias("words"))), "ranked-words")
-    sized = ranked.select("text", "words", F.size("words").alias("n"), F.concat("words", F.array(F.lit(""))).alias("w"))
-    short, long = (sized.select(F.explode(F.expr(_meetings(ratio, shorter))).alias("key"), F.col("text").alias(side), F.col("words").alias(f"words_{side}"))
+    p, q = ratio.numerator, ratio.denominator
+    ranked = _ranked(texts)
+    padded = ranked.withColumn("w", F.concat("words", F.array(F.lit(-1).cast("long"))))
+    short, long = (padded.select(F.explode(F.expr(_meetings(ratio, shorter, "rare"))).alias("key"), *[F.col(c).alias(f"{c}_{side}") for c in ("id", "n", "bits")])
                    for side, shorter in (("a", True), ("b", False)))
-    shared, either = F.size(F.array_intersect("words_a", "words_b")), F.size("words_a") + F.size("words_b")
     # A pair of equal size meets in both roles; one of them is enough.
-    met = short.join(long, "key").where((F.col("a") != F.col("b")) & ((F.size("words_a") < F.size("words_b")) | (F.col("a") < F.col("b"))))
-    found = met.withColumn("shared", shared).where(F.col("shared") * (ratio.numerator + ratio.denominator) >= either * ratio.numerator)
-    return found.select(F.least("a", "b").alias("text_a"), F.greatest("a", "b").alias("text_b"),
-                        (F.col("shared") / (either - F.col("shared"))).alias("similarity")).distinct()
+    once = (F.col("n_a") < F.col("n_b")) | ((F.col("n_a") == F.col("n_b")) & (F.col("id_a") < F.col("id_b")))
+    either, apart = F.col("n_a") + F.col("n_b"), F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b")))
+    # A text has many keys, so neither side is a small table, though what it comes from may be.
+    met = short.hint("merge").join(long, "key").where(once & ((either - apart) * (p + q) >= either * 2 * p)).select("id_a", "id_b").distinct()
+    for side in ("a", "b"):
+        met = met.join(ranked.select(*[F.col(c).alias(f"{c}_{side}") for c in ("id", "text", "words")]), f"id_{side}")
+    shared, either = F.size(F.array_intersect("words_a", "words_b")), F.size("words_a") + F.size("words_b")
+    found = met.withColumn("shared", shared).where(F.col("shared") * (p + q) >= either * p)
+    return found.select(F.least("text_a", "text_b").alias("text_a"), F.greatest("text_a", "text_b").alias("text_b"),
+                        (F.col("shared") / (either - F.col("shared"))).alias("similarity"))

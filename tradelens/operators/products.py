@@ -113,7 +113,8 @@ def similar_descriptions(lines: DataFrame, rules=DEFAULT_RULES, least: str = "0.
     Of descriptions ``a`` and ``b`` a share of ``least`` or more of all their
     words is in both. Order and repetition of words don't matter.
     """
-    described = _distinct_descriptions(lines.where(present_text("product_raw").isNotNull())).select(
+    # Stored first, so that the rules are tried once for each description instead of once for each line.
+    described = stored(_distinct_descriptions(lines.where(present_text("product_raw").isNotNull())), "descriptions").select(
         normalize_text("product_raw").alias("text"), "rows")
     texts = stored(described.where(first_rule("text", rules).isNull()).groupBy("text").agg(F.sum("rows").alias("rows")), "unruled-texts")
     pairs = similar_pairs(texts.select("text"), least)
