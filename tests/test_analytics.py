@@ -4,6 +4,7 @@ import os
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tests.lines import make_lines
@@ -187,3 +188,14 @@ def test_models_refuse_to_train_without_labels(spark):
     src = make_lines(spark, [{"product_raw": "licor de prueba", "tariff_code": "22030001"}])
     with pytest.raises(ValueError):
         models.train_category_model(src)
+
+
+def test_category_model_works_in_a_session_that_was_used_before(spark, tmp_path):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count(F.lit(1)).alias("n")).collect()
+    assert observed.get == {"n": 3}
+    # Made-up descriptions.
+    src = make_lines(spark, [{"product_raw": f"{kind} {i}", "tariff_code": code} for i in range(30) for kind, code in (("SIDRA", "22060091"), ("RON", "22089003"))])
+    predictions, accuracy = models.product_category_model(src)
+    assert {r.predicted for r in predictions.collect()} == {"Fermentadas (22.06)", "Destilados (22.08)"}
+    assert {r.split: r.accuracy for r in accuracy.collect()} == {"held_out": 1.0, "training": 1.0}

@@ -12,8 +12,8 @@ hash of the raw text, so every copy of a held-out text stays out of training.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, IDF, NGram, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
@@ -68,7 +68,10 @@ def _fit(train: DataFrame):
         model = Pipeline(stages=_text_features() + [lr]).fit(indexer.transform(train))
     finally:
         train.unpersist()
-    return model, list(indexer.labels)
+    # A fitted classifier holds on to its session, which tasks can't always be sent; a stored one doesn't.
+    path = scratch_path(train.sparkSession, "classifier")
+    model.stages[-1].save(path)
+    return PipelineModel([*model.stages[:-1], LogisticRegressionModel.load(path)]), list(indexer.labels)
 
 
 def _predicted_text(fitted, frame: DataFrame) -> DataFrame:
