@@ -2,6 +2,7 @@
 
 import pytest
 
+from tradelens import jobs
 from tradelens.operators import enrich, metrics, rankings, trends
 from tradelens.sources.tables import lines
 
@@ -49,3 +50,9 @@ def test_per_category_top_k_is_limited_before_the_shuffle(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert "WindowGroupLimit" in text
+
+
+def test_overlap_report_counts_rows_only_where_equal_ones_meet(spark, small_dir):
+    plan = plan_text(jobs.export_overlap_report(spark, small_dir))
+    assert "hashpartitioning(_h" in plan
+    assert "hashpartitioning(year_raw" not in plan  # no adding up of mostly distinct rows before the shuffle

@@ -157,12 +157,15 @@ def tariff_coverage(lines: DataFrame) -> DataFrame:
 def export_overlap_report(secondary: DataFrame, primary: DataFrame) -> DataFrame:
     """Secondary-export rows not accounted for by an equal primary row (multiset difference).
 
-    Both tables are tagged and aggregated together on the 16 data columns in
-    one shuffle; null equals null and NaN equals NaN in Spark's grouping.
+    Only primary rows with the hash of some secondary row can account for one, so
+    the others go first. Most rows occur once: adding them up before they are
+    shuffled would only fill the tasks' memory, so those left are brought together
+    by hash and then counted on the 16 data columns. Null equals null and NaN equals
+    NaN in Spark's grouping and hashes.
     """
-    s = secondary.select(*DATA_COLUMNS, F.lit(1).alias("_s"), F.lit(0).alias("_p"))
-    p = primary.select(*DATA_COLUMNS, F.lit(0).alias("_s"), F.lit(1).alias("_p"))
-    agg = s.unionByName(p).groupBy(*DATA_COLUMNS).agg(F.sum("_s").alias("_sn"), F.sum("_p").alias("_pn"))
+    s, p = (t.select(*DATA_COLUMNS, F.xxhash64(*DATA_COLUMNS).alias("_h"), F.lit(n).alias("_s"), F.lit(1 - n).alias("_p")) for t, n in ((secondary, 1), (primary, 0)))
+    both = s.unionByName(p.join(s.select("_h").distinct(), "_h", "left_semi")).repartition("_h")
+    agg = both.groupBy("_h", *DATA_COLUMNS).agg(F.sum("_s").alias("_sn"), F.sum("_p").alias("_pn"))
     return agg.where(F.col("_sn") > F.col("_pn")).select(
         *DATA_COLUMNS, (F.col("_sn") - F.col("_pn")).cast("long").alias("extra_rows"))
 
