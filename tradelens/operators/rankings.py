@@ -21,8 +21,7 @@ def top_groups(frame: DataFrame, keys: dict[str, Column | str], n: int,
                extra: dict[str, Column] | None = None, never_missing: tuple[str, ...] = ()) -> DataFrame:
     """Keep the n groups of greatest value; rows with any missing key join no group.
 
-    ``frame`` holds cleaned lines, or lines added up with their ``ops``. Output: the keys, value, ops, any extra
-    aggregates, and rank 1..n. Keys listed in ``never_missing`` are derived
+    ``frame`` holds cleaned lines. Output: the keys, value, ops, any extra aggregates, and rank 1..n. Keys listed in ``never_missing`` are derived
     columns that are never null and need no filter.
     """
     cols = {name: (F.col(c) if isinstance(c, str) else c) for name, c in keys.items()}
@@ -31,7 +30,7 @@ def top_groups(frame: DataFrame, keys: dict[str, Column | str], n: int,
     grouped = frame.withColumns(cols)
     if nullable:
         grouped = grouped.dropna(subset=nullable)
-    aggs = [value_sum("fob_usd").alias("value"), (F.sum("ops") if "ops" in frame.columns else ops_count("doc_no")).alias("ops")]
+    aggs = [value_sum("fob_usd").alias("value"), ops_count("doc_no").alias("ops")]
     aggs += [agg.alias(name) for name, agg in (extra or {}).items()]
     agg = grouped.groupBy(*names).agg(*aggs)
     order = [compared().desc()] + [F.col(k).asc_nulls_last() for k in names]
